@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from warbler.operators import approx as A
 from warbler.operators import text as X
 from warbler.operators import tweets as W
+from warbler.plans import capture_sql as S
 from warbler.plans.tweet_queries import original_tweets
 
 
@@ -42,3 +43,36 @@ def approx_top_bigrams(
     """Estimated top-k bigrams of one language, each count within ``epsilon`` x occurrences."""
     occurrences = X.bigrams(_language_originals(spark, data_dir, language))
     return A.approx_top_counts(occurrences, "bigram", k, epsilon)
+
+
+# Reference SQL (DuckDB) stating what each query above returns.
+_BIGRAMS = (S.PARSED, S.TWEETS_EXT, S.TOKENS, S.BIGRAMS)
+
+BIGRAM_COUNTS_ES_SQL = S.with_ctes(
+    *_BIGRAMS,
+    body="""
+SELECT bigram, count(*) AS bigram_count FROM bigrams WHERE language = 'es' GROUP BY bigram""",
+)
+
+TOP_BIGRAMS_ES_SQL = S.with_ctes(
+    *_BIGRAMS,
+    body="""
+SELECT bigram, count(*) AS bigram_count FROM bigrams WHERE language = 'es'
+GROUP BY bigram ORDER BY bigram_count DESC, bigram LIMIT 10""",
+)
+
+BIGRAM_COUNTS_BY_LANGUAGE_SQL = S.with_ctes(
+    *_BIGRAMS,
+    body="""
+SELECT language, bigram, count(*) AS bigram_count FROM bigrams GROUP BY language, bigram""",
+)
+
+TOP_BIGRAMS_PER_LANGUAGE_SQL = S.with_ctes(
+    *_BIGRAMS,
+    body="""
+SELECT language, rank::INTEGER AS rank, bigram, bigram_count FROM (
+  SELECT language, bigram, count(*) AS bigram_count,
+         row_number() OVER (PARTITION BY language ORDER BY count(*) DESC, bigram) AS rank
+  FROM bigrams GROUP BY language, bigram
+) WHERE rank <= 10""",
+)

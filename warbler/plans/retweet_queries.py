@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from warbler.operators import approx as A
 from warbler.operators import retweets as R
 from warbler.operators import tweets as W
+from warbler.plans import capture_sql as S
 from warbler.plans.tweet_queries import dedup_tweets_ext, retweets
 
 
@@ -78,3 +79,115 @@ def approx_top_retweeted_users(
     """Estimated top-k authors by retweets, each count within ``epsilon`` x retweet rows."""
     top = A.approx_top_counts(_retweet_keys(spark, data_dir), R.AUTHOR, k, epsilon)
     return top.select(R.AUTHOR, F.col("estimated_count"))
+
+
+# Reference SQL (DuckDB) stating what each query above returns.
+_RETWEETS = (S.PARSED, S.TWEETS_EXT, S.RETWEETS)
+
+RETWEETS_PER_USER_SQL = S.with_ctes(
+    *_RETWEETS,
+    body="""
+SELECT retweeted_user_id, count(*) AS retweet_count FROM retweets GROUP BY retweeted_user_id""",
+)
+
+RETWEETS_PER_TWEET_SQL = S.with_ctes(
+    *_RETWEETS,
+    body="""
+SELECT retweeted_tweet_id, count(*) AS retweet_count FROM retweets GROUP BY retweeted_tweet_id""",
+)
+
+TWEET_AUTHORS_SQL = S.with_ctes(
+    *_RETWEETS, body="SELECT DISTINCT retweeted_tweet_id, retweeted_user_id FROM retweets"
+)
+
+ATTACH_AUTHORS_SQL = S.with_ctes(
+    *_RETWEETS,
+    body="""
+SELECT a.retweeted_tweet_id, a.retweeted_user_id, c.retweet_count
+FROM (SELECT DISTINCT retweeted_tweet_id, retweeted_user_id FROM retweets) a
+JOIN (SELECT retweeted_tweet_id, count(*) AS retweet_count
+      FROM retweets GROUP BY retweeted_tweet_id) c USING (retweeted_tweet_id)""",
+)
+
+BEST_TWEET_PER_USER_SQL = S.with_ctes(
+    *_RETWEETS,
+    body="""
+SELECT a.retweeted_user_id, a.retweeted_tweet_id, c.retweet_count
+FROM (SELECT DISTINCT retweeted_tweet_id, retweeted_user_id FROM retweets) a
+JOIN (SELECT retweeted_tweet_id, count(*) AS retweet_count
+      FROM retweets GROUP BY retweeted_tweet_id) c USING (retweeted_tweet_id)
+QUALIFY row_number() OVER (
+  PARTITION BY a.retweeted_user_id ORDER BY c.retweet_count DESC, a.retweeted_tweet_id) = 1""",
+)
+
+TOP_RETWEETED_USERS_SQL = S.with_ctes(
+    *_RETWEETS,
+    body="""
+SELECT retweeted_user_id, count(*) AS retweet_count FROM retweets
+GROUP BY retweeted_user_id ORDER BY retweet_count DESC, retweeted_user_id LIMIT 10""",
+)
+
+RANK_RETWEETED_TWEETS_SQL = S.with_ctes(
+    *_RETWEETS,
+    body="""
+SELECT retweeted_tweet_id, count(*) AS retweet_count,
+       row_number() OVER (ORDER BY count(*) DESC, retweeted_tweet_id) AS rank
+FROM retweets GROUP BY retweeted_tweet_id""",
+)
+
+MOST_RETWEETED_SQL = S.with_ctes(
+    *_RETWEETS,
+    "rt AS (SELECT retweeted_tweet_id, retweeted_user_id FROM retweets)",
+    S.MOST_RETWEETED_CTES,
+    body=S.MOST_RETWEETED_SELECT,
+)
+
+MOST_RETWEETED_DEDUP_SQL = S.with_ctes(
+    S.PARSED,
+    S.TWEETS_EXT,
+    """
+rt AS (
+  SELECT retweeted_tweet_id, retweeted_user_id FROM (
+    SELECT * FROM tweets_ext
+    QUALIFY row_number() OVER (
+      PARTITION BY tweet_id ORDER BY received_at, file_name, line_no) = 1
+  ) WHERE is_retweet
+)""",
+    S.MOST_RETWEETED_CTES,
+    body=S.MOST_RETWEETED_SELECT,
+)
+
+MOST_RETWEETED_PER_LANGUAGE_SQL = S.with_ctes(
+    *_RETWEETS,
+    """
+totals AS (
+  SELECT language, retweeted_user_id, count(*) AS total
+  FROM retweets GROUP BY language, retweeted_user_id
+),
+top_users AS (
+  SELECT language, retweeted_user_id FROM totals
+  QUALIFY row_number() OVER (
+    PARTITION BY language ORDER BY total DESC, retweeted_user_id) <= 10
+),
+tweet_counts AS (
+  SELECT language, retweeted_tweet_id, count(*) AS retweet_count
+  FROM retweets GROUP BY language, retweeted_tweet_id
+),
+pairs AS (SELECT DISTINCT language, retweeted_tweet_id, retweeted_user_id FROM retweets)""",
+    body="""
+SELECT p.language, p.retweeted_user_id, p.retweeted_tweet_id, c.retweet_count
+FROM pairs p JOIN tweet_counts c USING (language, retweeted_tweet_id)
+SEMI JOIN top_users t USING (language, retweeted_user_id)
+QUALIFY row_number() OVER (
+  PARTITION BY p.language, p.retweeted_user_id
+  ORDER BY c.retweet_count DESC, p.retweeted_tweet_id) = 1""",
+)
+
+CONFLICTING_TWEET_AUTHORS_SQL = S.with_ctes(
+    *_RETWEETS,
+    body="""
+SELECT retweeted_tweet_id, list_sort(list(DISTINCT retweeted_user_id)) AS authors,
+       count(*) AS retweet_count
+FROM retweets GROUP BY retweeted_tweet_id
+HAVING count(DISTINCT retweeted_user_id) >= 2""",
+)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from warbler.functions.text import words
 from warbler.operators import approx as A
 from warbler.operators import text as X
+from warbler.plans import capture_sql as S
 from warbler.sources.tables import read_text_lines
 
 
@@ -35,3 +36,25 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str, rsd: float = 0.01
     """Estimated number of distinct words (HyperLogLog++, relative std. deviation ``rsd``)."""
     occurrences = read_text_lines(spark, data_dir).select(F.explode(words("value")).alias("word"))
     return A.approx_distinct(occurrences, "word", "distinct_words", rsd)
+
+
+# Reference SQL (DuckDB) stating what each query above returns.
+WORD_COUNTS_SQL = S.with_ctes(
+    S.WORDS, body="SELECT word, count(*) AS word_count FROM words GROUP BY word"
+)
+
+TEXT_WORDS_SQL = S.with_ctes(
+    S.WORDS, body="SELECT file_name, line_no, position::INTEGER AS position, word FROM words"
+)
+
+VOCABULARY_SIZE_SQL = S.with_ctes(
+    S.WORDS,
+    body="SELECT count(DISTINCT word) AS distinct_words, count(*) AS total_words FROM words",
+)
+
+TOP_WORDS_SQL = S.with_ctes(
+    S.WORDS,
+    body="""
+SELECT word, count(*) AS word_count FROM words
+GROUP BY word ORDER BY word_count DESC, word LIMIT 10""",
+)

@@ -13,6 +13,7 @@ from warbler.functions.json import export_json
 from warbler.operators import capture as C
 from warbler.operators import text as X
 from warbler.operators import tweets as W
+from warbler.plans import capture_sql as S
 from warbler.sources.tables import read_capture, read_lang_tags
 
 
@@ -101,3 +102,86 @@ def tweet_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def tweet_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bigram occurrence of the original tweets with tweet, language and position."""
     return X.tweet_bigrams(original_tweets(spark, data_dir))
+
+
+# Reference SQL (DuckDB) stating what each query above returns.
+_TWEETS = (S.PARSED, S.TWEETS)
+_TWEETS_EXT = (S.PARSED, S.TWEETS_EXT)
+_SIX = "tweet_id, text, user_id, user_name, language, timestamp_ms"
+_TEN = (
+    "tweet_id, text, user_id, user_name, followers_count, language, is_retweet,"
+    " retweeted_user_id, retweeted_tweet_id, timestamp_ms"
+)
+
+INGEST_TWEETS_SQL = S.with_ctes(*_TWEETS, body=f"SELECT {_SIX} FROM tweets")
+
+INGEST_TWEETS_EXT_SQL = S.with_ctes(*_TWEETS_EXT, body=f"SELECT {_TEN} FROM tweets_ext")
+
+REJECTED_LINES_SQL = S.with_ctes(
+    S.PARSED, body=f"SELECT file_name, line_no, value FROM parsed WHERE NOT {S.VALID_TWEET}"
+)
+
+CAPTURE_QUALITY_BY_FILE_SQL = S.with_ctes(
+    S.PARSED,
+    body=f"""
+SELECT file_name, count(*) AS lines,
+       count(*) FILTER (WHERE {S.VALID_TWEET}) AS valid_tweets,
+       count(*) FILTER (WHERE {S.VALID_TWEET_EXT}) AS valid_ext,
+       count(*) FILTER (WHERE {S.VALID_TWEET_EXT}
+                        AND rt_tweet_id IS NOT NULL AND rt_user_id IS NOT NULL) AS retweets,
+       count(*) - count(*) FILTER (WHERE {S.VALID_TWEET}) AS rejected,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM parsed GROUP BY file_name""",
+)
+
+DUPLICATE_TWEET_IDS_SQL = S.with_ctes(
+    *_TWEETS,
+    body="""
+SELECT tweet_id, count(*) AS copies, min(received_at) AS first_received,
+       max(received_at) AS last_received
+FROM tweets GROUP BY tweet_id HAVING count(*) >= 2""",
+)
+
+DEDUP_TWEETS_EXT_SQL = S.with_ctes(
+    *_TWEETS_EXT,
+    body=f"""
+SELECT {_TEN} FROM tweets_ext
+QUALIFY row_number() OVER (
+  PARTITION BY tweet_id ORDER BY received_at, file_name, line_no) = 1""",
+)
+
+LANGUAGE_COUNTS_SQL = S.with_ctes(
+    *_TWEETS,
+    body="""
+SELECT c.language, c.tweet_count, t.lang_name
+FROM (SELECT language, count(*) AS tweet_count FROM tweets GROUP BY language) c
+LEFT JOIN lang_tags t ON t.lang = c.language""",
+)
+
+ORIGINAL_TWEETS_SQL = S.with_ctes(
+    *_TWEETS_EXT, body=f"SELECT {_TEN} FROM tweets_ext WHERE NOT is_retweet"
+)
+
+RETWEETS_SQL = S.with_ctes(*_TWEETS_EXT, body=f"SELECT {_TEN} FROM tweets_ext WHERE is_retweet")
+
+LANGUAGE_FILTER_ES_SQL = S.with_ctes(
+    *_TWEETS, body=f"SELECT {_SIX} FROM tweets WHERE language = 'es'"
+)
+
+REQUESTED_TWEETS_SQL = S.with_ctes(
+    *_TWEETS,
+    body=f"""
+SELECT {_SIX} FROM tweets
+WHERE language IN (SELECT lang FROM lang_tags WHERE requested)""",
+)
+
+TWEET_TOKENS_SQL = S.with_ctes(
+    *_TWEETS_EXT, S.TOKENS, body="SELECT tweet_id, language, tokens FROM tokens"
+)
+
+TWEET_BIGRAMS_SQL = S.with_ctes(
+    *_TWEETS_EXT,
+    S.TOKENS,
+    S.BIGRAMS,
+    body="SELECT tweet_id, language, position::INTEGER AS position, bigram FROM bigrams",
+)
