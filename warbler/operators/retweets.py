@@ -107,7 +107,11 @@ def most_retweeted(retweets: DataFrame, k: int = 10) -> DataFrame:
     top k) and the per-tweet window; the top-k list is at most k rows, so the
     semi-join broadcasts it.
     """
-    pairs = retweet_pairs(retweets)
+    return most_retweeted_from_pairs(retweet_pairs(retweets), k)
+
+
+def most_retweeted_from_pairs(pairs: DataFrame, k: int = 10) -> DataFrame:
+    """``most_retweeted`` from ``(retweeted_tweet_id, retweeted_user_id, n)`` pair counts."""
     totals = pairs.groupBy(AUTHOR).agg(F.sum("n").alias("retweet_count"))
     top = top_retweeted_users(totals, k)
     counted = pairs_with_tweet_counts(pairs)
