@@ -67,13 +67,13 @@ def requested_languages_job(
 ) -> JobReport:
     """One pass: write the tweets of every requested tag, one sub-folder per tag.
 
-    Sub-folders are named ``_language=<tag>``; each line holds all six keys,
+    Sub-folders are named ``tag=<language>``; each line holds all six keys,
     ``language`` included.
     """
     start = time.monotonic()
     tags = lang_tags.where(F.col("requested")).select(F.col("lang").alias("language"))
     tweets = W.ingest_tweets(read_lines(spark, inputs)).join(tags, "language", "left_semi")
-    write_tweets_json(tweets.select(*W.TWEET_COLUMNS), output, partition_by="language")
+    write_tweets_json(tweets.select(*W.TWEET_COLUMNS), output, folder_per_language=True)
     return JobReport(output, time.monotonic() - start)
 
 

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from warbler.functions.json import EXPORT_KEYS, export_json
 
+# Partition key of per-language export folders.
+LANGUAGE_FOLDER = "tag"
+
 # Line templates of the tuple outputs.
 WORD_COUNT_LINE = "(%s,%s)"
 BIGRAM_LINE = "(%s,%s)"
@@ -33,26 +36,23 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 
 def write_tweets_json(
-    tweets: DataFrame, path: str, html_safe: bool = False, partition_by: str | None = None
+    tweets: DataFrame, path: str, html_safe: bool = False, folder_per_language: bool = False
 ) -> None:
     """Write six-column tweets as JSON lines under their export keys.
 
     With ``html_safe`` the lines are rendered with ``< > & = '`` and U+2028/U+2029
-    escaped. ``partition_by`` names a column whose value picks a sub-folder
-    (``<column>=<value>``); the column is still written inside each object.
+    escaped. With ``folder_per_language`` each language tag gets its own
+    sub-folder ``tag=<language>``; every object still holds its ``language`` key.
     """
-    extra = [F.col(partition_by).alias(f"_{partition_by}")] if partition_by else []
+    folder = [F.col("language").alias(LANGUAGE_FOLDER)] if folder_per_language else []
+    if html_safe:
+        out = tweets.select(export_json(html=True).alias("value"), *folder)
+    else:
+        out = tweets.select(*[F.col(c).alias(k) for k, c in EXPORT_KEYS], *folder)
+    writer = out.write.partitionBy(LANGUAGE_FOLDER) if folder_per_language else out.write
     if html_safe:
-        out = tweets.select(export_json(html=True).alias("value"), *extra)
-        writer = out.write
-        if partition_by:
-            writer = writer.partitionBy(f"_{partition_by}")
         writer.text(path)
     else:
-        out = tweets.select(*[F.col(c).alias(k) for k, c in EXPORT_KEYS], *extra)
-        writer = out.write
-        if partition_by:
-            writer = writer.partitionBy(f"_{partition_by}")
         writer.json(path)
 
 
