@@ -3,6 +3,13 @@
 ``data_dir`` is any folder or URI Spark can read (local path, ``hdfs://``,
 ``s3a://`` ...); each table is ``<data_dir>/<name>.parquet``. Readers select only
 the columns the workload uses, so the scan's ``ReadSchema`` stays narrow.
+
+Parsing a JSON line costs far more than reading it. A table stored as few large
+row groups scans as fewer tasks than the cluster has cores, and the parse would
+then run on a handful of cores; such a scan is spread round-robin over the
+session's default parallelism first. A scan that already has that many tasks
+(any large, multi-file input) is left as it is, so this never adds a shuffle at
+scale.
 """
 
 from __future__ import annotations
@@ -18,17 +25,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism if its scan has fewer tasks."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """``tweet_capture``: ``value`` (one raw received line), ``file_name``, ``line_no``,
     ``received_at``."""
-    return read_table(spark, data_dir, "tweet_capture").select(
-        "value", "file_name", "line_no", "received_at"
+    return spread_small_scan(
+        read_table(spark, data_dir, "tweet_capture").select(
+            "value", "file_name", "line_no", "received_at"
+        )
     )
 
 
 def read_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``text_lines``: ``value`` (one line of text), ``file_name``, ``line_no``."""
-    return read_table(spark, data_dir, "text_lines").select("value", "file_name", "line_no")
+    return spread_small_scan(
+        read_table(spark, data_dir, "text_lines").select("value", "file_name", "line_no")
+    )
 
 
 def read_lang_tags(spark: SparkSession, data_dir: str) -> DataFrame:
