@@ -1,4 +1,4 @@
-"""Every query with an exact result equals its DuckDB reference SQL, row for row."""
+"""Every query with an exact result equals its equivalent DuckDB SQL, row for row."""
 
 from __future__ import annotations
 
@@ -81,7 +81,7 @@ def dataset(request, data_root):
 
 
 @pytest.mark.parametrize("query, sql", CASES, ids=[f.__name__ for f, _ in CASES])
-def test_query_equals_reference_sql(spark, dataset, query, sql):
+def test_query_equals_equivalent_sql(spark, dataset, query, sql):
     folder, con = dataset
     got = query(spark, folder)
     expected = _bag(con.execute(sql).fetchall())

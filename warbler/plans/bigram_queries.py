@@ -45,7 +45,7 @@ def approx_top_bigrams(
     return A.approx_top_counts(occurrences, "bigram", k, epsilon)
 
 
-# Reference SQL (DuckDB) stating what each query above returns.
+# Equivalent DuckDB SQL stating what each query above returns; the tests compare.
 _BIGRAMS = (S.PARSED, S.TWEETS_EXT, S.TOKENS, S.BIGRAMS)
 
 BIGRAM_COUNTS_ES_SQL = S.with_ctes(

@@ -1,6 +1,6 @@
-"""Shared building blocks of the DuckDB reference SQL for the queries.
+"""Shared building blocks of the equivalent DuckDB SQL for the queries.
 
-The reference SQL restates each query's result in another engine (DuckDB over
+The equivalent SQL restates each query's result in another engine (DuckDB over
 the same Parquet tables, registered as views named ``tweet_capture``,
 ``text_lines`` and ``lang_tags``), so the tests can compare the Spark plans with
 an independent formulation. It shares no parsing code with the Spark side: JSON is

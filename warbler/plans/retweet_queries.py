@@ -81,7 +81,7 @@ def approx_top_retweeted_users(
     return top.select(R.AUTHOR, F.col("estimated_count"))
 
 
-# Reference SQL (DuckDB) stating what each query above returns.
+# Equivalent DuckDB SQL stating what each query above returns; the tests compare.
 _RETWEETS = (S.PARSED, S.TWEETS_EXT, S.RETWEETS)
 
 RETWEETS_PER_USER_SQL = S.with_ctes(

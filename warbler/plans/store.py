@@ -108,7 +108,7 @@ def tweet_store_merge(spark: SparkSession, data_dir: str, batches: int = 4) -> D
     return store.read()
 
 
-# Reference SQL (DuckDB): the store after merging every capture file.
+# Equivalent DuckDB SQL: the store after merging every capture file.
 TWEET_STORE_SQL = S.with_ctes(
     S.PARSED,
     S.TWEETS_EXT,

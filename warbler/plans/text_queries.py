@@ -38,7 +38,7 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str, rsd: float = 0.01
     return A.approx_distinct(occurrences, "word", "distinct_words", rsd)
 
 
-# Reference SQL (DuckDB) stating what each query above returns.
+# Equivalent DuckDB SQL stating what each query above returns; the tests compare.
 WORD_COUNTS_SQL = S.with_ctes(
     S.WORDS, body="SELECT word, count(*) AS word_count FROM words GROUP BY word"
 )

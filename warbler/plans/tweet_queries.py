@@ -104,7 +104,7 @@ def tweet_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.tweet_bigrams(original_tweets(spark, data_dir))
 
 
-# Reference SQL (DuckDB) stating what each query above returns.
+# Equivalent DuckDB SQL stating what each query above returns; the tests compare.
 _TWEETS = (S.PARSED, S.TWEETS)
 _TWEETS_EXT = (S.PARSED, S.TWEETS_EXT)
 _SIX = "tweet_id, text, user_id, user_name, language, timestamp_ms"
