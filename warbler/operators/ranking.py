@@ -7,8 +7,8 @@
   per map task, not all of its rows.
 * ``global_position``: consecutive 1-based positions over a total order. A
   window with no partition would pull every row into one task; instead the rows
-  are range-partitioned by the sort, numbered inside each partition, and shifted
-  by the sizes of the partitions before them. The offsets table has one row per
+  are range-partitioned, numbered inside each sorted partition, and shifted by
+  the sizes of the partitions before them. The offsets table has one row per
   partition, so broadcasting it is bounded by the partition count.
 """
 
@@ -43,17 +43,17 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "rank")
     """Add ``name``: the 1-based position of each row when sorted by ``order``.
 
     ``order`` must be a total order (ties broken down to a unique key) for the
-    positions to be deterministic. After the range-partitioned sort,
-    ``monotonically_increasing_id`` holds the partition index in its upper bits
-    and the row's place within the sorted partition in its lower 33 bits.
+    positions to be deterministic. Rows are range-partitioned into a fixed
+    number of partitions (``spark.sql.shuffle.partitions``; a fixed count is
+    never coalesced, so partition ids mean the same in both branches below).
+    Partition sizes are counted without sorting; each partition is sorted once,
+    and ``monotonically_increasing_id`` then gives a row's place within it in
+    its lower 33 bits.
     """
-    sorted_df = df.orderBy(*order).select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias("_pos"),
-    )
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
     # One row per partition: the number of rows in all earlier partitions.
-    sizes = sorted_df.groupBy("_part").agg(F.max("_pos").alias("_n"))
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
         F.coalesce(
@@ -61,8 +61,11 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "rank")
             F.lit(0),
         ).alias("_before"),
     )
+    numbered = ranged.sortWithinPartitions(*order).withColumn(
+        "_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    )
     return (
-        sorted_df.join(F.broadcast(offsets), "_part")
+        numbered.join(F.broadcast(offsets), "_part")
         .withColumn(name, F.col("_before") + F.col("_pos"))
         .drop("_part", "_pos", "_before")
     )

@@ -188,13 +188,19 @@ def _first_copy_emitter(columns: list[str]):
         key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
         # Emit the id's earliest copy in this batch unless the id was emitted before.
-        rows = pd.concat(list(batches))
-        if state.exists:
-            return
+        # Chunks are folded into a running minimum, so a hot id never has all of
+        # its rows in memory at once.
         order = ["received_at", "file_name", "line_no"]
-        first = rows.sort_values(order, kind="mergesort").head(1)
+        best = None
+        for chunk in batches:
+            if state.exists or chunk.empty:
+                continue
+            candidates = chunk if best is None else pd.concat([best, chunk])
+            best = candidates.sort_values(order, kind="mergesort").head(1)
+        if best is None:
+            return
         state.update((True,))
-        yield first[columns]
+        yield best[columns]
 
     return emit
 
