@@ -2,19 +2,26 @@
 
 Layout under the store folder:
 
-* ``snapshots/<id>/``: one complete Parquet snapshot per merge.
-* ``commits/``: an append-only Parquet table, one row per successful merge
-  (``version``, ``snapshot``, ``committed_at``). The store's content is the
-  snapshot of the highest committed version.
-
-A merge reads the current snapshot, adds the batch's valid ten-column tweets and
-keeps, per tweet id, the copy received first (then smaller file name, then line
-number). It writes a new snapshot and only then appends its commit row, so a
-merge that fails part-way leaves the store as it was; its unfinished snapshot
-folder is never read. Keeping the first-received copy is idempotent and
-order-independent: merging a file again, or files in another grouping or order,
-gives the same store. Each merge reads the previous snapshot from storage, so no
-lineage builds up across merges. One writer at a time is assumed.
+* ``parts/<id>/``: Parquet parts. A *base* part holds one row per tweet id; a
+  *delta* part holds only the rows one merge changed (new ids, or copies
+  received earlier than the stored one).
+* ``commits/``: an append-only Parquet table, one row per committed part
+  (``version``, ``part``, ``kind``, ``committed_at``). The store's content is the
+  latest base plus every later delta, reduced to the first-received copy per id.
+
+A merge reads the batch's valid ten-column tweets, keeps each id's first copy in
+the batch, and compares it with the stored copy using only the store's key
+columns (id, receipt time, file, line). Only rows that win are written, so a
+merge costs the batch plus a narrow read of the store, never a rewrite. Every
+``compact_every`` deltas the live rows are rewritten as a new base, which bounds
+the work of reads.
+
+A part is committed only after it is fully written, so a merge that fails
+part-way leaves the store as it was; its unfinished folder is never read.
+Keeping the first-received copy is idempotent and order-independent: merging a
+file again, or files in another grouping or order, gives the same store. Each
+merge reads the store from storage, so no lineage builds up. One writer at a time
+is assumed.
 """
 
 from __future__ import annotations
@@ -31,15 +38,17 @@ from warbler.session import work_dir
 from warbler.sources.tables import read_capture
 
 STORE_COLUMNS = (*TWEET_EXT_COLUMNS, "received_at")
-_SNAPSHOT_COLUMNS = (*STORE_COLUMNS, "file_name", "line_no")
+_RECEIPT = ("received_at", "file_name", "line_no")
+_PART_COLUMNS = (*STORE_COLUMNS, "file_name", "line_no")
 
 
 class TweetStore:
     """Handle on a tweet store folder."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 8):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.compact_every = compact_every
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -49,42 +58,69 @@ class TweetStore:
                 return None
             raise
 
-    def head(self) -> tuple[int, str] | None:
-        """(version, snapshot folder) of the latest commit, or None for an empty store."""
+    def _live_commits(self) -> list:
+        """Commit rows of the latest base and the deltas after it, oldest first.
+
+        One small row per merge since the last compaction reaches the driver.
+        """
         commits = self._commits()
         if commits is None:
-            return None
-        latest = commits.orderBy(F.desc("version")).select("version", "snapshot").take(1)
-        return (latest[0].version, latest[0].snapshot) if latest else None
+            return []
+        bases = commits.where(F.col("kind") == "base").agg(F.max("version")).first()[0]
+        live = commits if bases is None else commits.where(F.col("version") >= bases)
+        return live.orderBy("version").select("version", "part", "kind").collect()
 
-    def _snapshot(self) -> DataFrame | None:
-        head = self.head()
-        if head is None:
-            return None
-        return self.spark.read.parquet(f"{self.path}/snapshots/{head[1]}")
+    def head(self) -> tuple[int, str] | None:
+        """(version, part folder) of the latest commit, or None for an empty store."""
+        live = self._live_commits()
+        return (live[-1].version, live[-1].part) if live else None
+
+    def _live_rows(self) -> tuple[DataFrame | None, list]:
+        live = self._live_commits()
+        if not live:
+            return None, live
+        paths = [f"{self.path}/parts/{c.part}" for c in live]
+        return self.spark.read.parquet(*paths).select(*_PART_COLUMNS), live
 
     def read(self) -> DataFrame:
         """The stored tweets: one row per tweet id with its ``received_at``."""
-        snapshot = self._snapshot()
-        if snapshot is None:
+        rows, _ = self._live_rows()
+        if rows is None:
             raise ValueError(f"tweet store {self.path} has no committed version")
-        return snapshot.select(*STORE_COLUMNS)
+        return first_received(rows).select(*STORE_COLUMNS)
 
-    def merge(self, capture_rows: DataFrame) -> int:
-        """Upsert the valid tweets of ``capture_rows`` and commit; returns the new version."""
-        incoming = tweets_ext_with_receipt(capture_rows).select(*_SNAPSHOT_COLUMNS)
-        current = self._snapshot()
-        combined = incoming if current is None else current.unionByName(incoming)
-        merged = first_received(combined).select(*_SNAPSHOT_COLUMNS)
-
-        snapshot_id = uuid.uuid4().hex
-        merged.write.parquet(f"{self.path}/snapshots/{snapshot_id}")
-        head = self.head()
-        version = 1 if head is None else head[0] + 1
+    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
+        part = uuid.uuid4().hex
+        rows.write.parquet(f"{self.path}/parts/{part}")
         commit = self.spark.createDataFrame(
-            [(version, snapshot_id)], "version bigint, snapshot string"
+            [(version, part, kind)], "version bigint, part string, kind string"
         ).withColumn("committed_at", F.current_timestamp())
         commit.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
+
+    def merge(self, capture_rows: DataFrame) -> int:
+        """Upsert the valid tweets of ``capture_rows`` and commit; returns the new version."""
+        incoming = first_received(
+            tweets_ext_with_receipt(capture_rows).select(*_PART_COLUMNS)
+        )
+        current, live = self._live_rows()
+        version = live[-1].version + 1 if live else 1
+        if current is None:
+            self._commit(incoming, version, "base")
+            return version
+        stored = first_received(current.select("tweet_id", *_RECEIPT)).select(
+            "tweet_id", F.struct(*_RECEIPT).alias("_stored")
+        )
+        changes = (
+            incoming.join(stored, "tweet_id", "left")
+            .where(F.col("_stored").isNull() | (F.struct(*_RECEIPT) < F.col("_stored")))
+            .select(*_PART_COLUMNS)
+        )
+        self._commit(changes, version, "delta")
+        deltas = sum(1 for c in live if c.kind == "delta") + 1
+        if deltas >= self.compact_every:
+            version += 1
+            rows, _ = self._live_rows()
+            self._commit(first_received(rows).select(*_PART_COLUMNS), version, "base")
         return version
 
 
