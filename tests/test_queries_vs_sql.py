@@ -26,6 +26,7 @@ CASES = [
     (TQ.retweets, TQ.RETWEETS_SQL),
     (TQ.language_filter, TQ.LANGUAGE_FILTER_ES_SQL),
     (TQ.requested_tweets, TQ.REQUESTED_TWEETS_SQL),
+    (TQ.language_filter_html_safe, TQ.LANGUAGE_FILTER_HTML_SAFE_EN_SQL),
     (TQ.tweet_tokens, TQ.TWEET_TOKENS_SQL),
     (TQ.tweet_bigrams, TQ.TWEET_BIGRAMS_SQL),
     (BQ.bigram_counts, BQ.BIGRAM_COUNTS_ES_SQL),

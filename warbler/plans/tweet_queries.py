@@ -185,3 +185,31 @@ TWEET_BIGRAMS_SQL = S.with_ctes(
     S.BIGRAMS,
     body="SELECT tweet_id, language, position::INTEGER AS position, bigram FROM bigrams",
 )
+
+
+def _json_string_sql(column: str) -> str:
+    """DuckDB expression writing ``column`` as an HTML-safe JSON string body.
+
+    Backslash and quote get a backslash; line feed, carriage return, tab,
+    backspace and form feed their short escapes; every other character below
+    U+0020 and ``< > & = '`` U+2028 U+2029 a ``\\u`` escape in lower-case hex.
+    """
+    short = {"\\": "\\\\", '"': '\\"', "\n": "\\n", "\r": "\\r", "\t": "\\t", "\b": "\\b", "\f": "\\f"}
+    escaped = [*short] + [chr(c) for c in range(0x20) if chr(c) not in short]
+    escaped += ["<", ">", "&", "=", "'", "\u2028", "\u2029"]
+    expr = column
+    for ch in escaped:
+        escape = short.get(ch, f"\\u{ord(ch):04x}")
+        expr = f"replace({expr}, chr({ord(ch)}), '{escape}')"
+    return expr
+
+
+LANGUAGE_FILTER_HTML_SAFE_EN_SQL = S.with_ctes(
+    *_TWEETS,
+    body=f"""
+SELECT '{{"tweetId":' || tweet_id || ',"text":"' || {_json_string_sql('text')}
+       || '","userId":' || user_id || ',"userName":"' || {_json_string_sql('user_name')}
+       || '","language":"' || {_json_string_sql('language')}
+       || '","timestampMs":' || timestamp_ms || '}}' AS json
+FROM tweets WHERE language = 'en'""",
+)
