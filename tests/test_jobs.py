@@ -114,3 +114,29 @@ def test_requested_languages_job_writes_one_folder_per_tag(spark, capture_files)
 
 def test_read_lines_keeps_blank_lines(spark, capture_files):
     assert read_lines(spark, str(capture_files / "in")).count() == len(LINES)
+
+
+def test_ingest_job_writes_a_language_partitioned_table(spark, capture_files):
+    from warbler.operators import tweets as W
+
+    out = str(capture_files / "tweets_ext")
+    jobs.ingest_job(spark, out, [str(capture_files / "in")], extended=True)
+    written = spark.read.parquet(out).select(*W.TWEET_EXT_COLUMNS)
+    expected = W.ingest_tweets_ext(read_lines(spark, str(capture_files / "in")))
+    assert Counter(tuple(r) for r in written.collect()) == Counter(
+        tuple(r) for r in expected.collect()
+    )
+    assert sorted(p.name for p in Path(out).iterdir() if p.is_dir()) == [
+        "language=ES",
+        "language=ca",
+        "language=en",
+        "language=es",
+    ]
+
+
+def test_quarantine_job_writes_rejected_lines_with_their_file(spark, capture_files):
+    out = str(capture_files / "quarantine")
+    jobs.quarantine_job(spark, out, [str(capture_files / "in")])
+    rows = spark.read.parquet(out).collect()
+    assert Counter(r.value for r in rows) == Counter(LINES[12:])
+    assert all(r.file_name.endswith((".jsonl")) for r in rows)

@@ -11,6 +11,8 @@ Command line (argument order as listed)::
     python -m warbler.plans.jobs most-retweeted OUTPUT INPUT [INPUT ...]
     python -m warbler.plans.jobs word-count INPUT [INPUT ...] OUTPUT
     python -m warbler.plans.jobs requested-languages LANG_TAGS_PARQUET OUTPUT INPUT [...]
+    python -m warbler.plans.jobs ingest [--extended] OUTPUT INPUT [INPUT ...]
+    python -m warbler.plans.jobs quarantine OUTPUT INPUT [INPUT ...]
 """
 
 from __future__ import annotations
@@ -77,6 +79,30 @@ def requested_languages_job(
     return JobReport(output, time.monotonic() - start)
 
 
+def ingest_job(
+    spark: SparkSession, output: str, inputs: Sequence[str] | str, extended: bool = False
+) -> JobReport:
+    """Write the validated tweet table as Parquet, one folder per language tag.
+
+    ``extended`` selects the ten-column table (follower count, normalised text,
+    retweet lineage) instead of the six-column one.
+    """
+    start = time.monotonic()
+    lines = read_lines(spark, inputs)
+    tweets = W.ingest_tweets_ext(lines) if extended else W.ingest_tweets(lines)
+    tweets.write.partitionBy("language").parquet(output)
+    return JobReport(output, time.monotonic() - start)
+
+
+def quarantine_job(spark: SparkSession, output: str, inputs: Sequence[str] | str) -> JobReport:
+    """Write every line the six-column ingest rejects, with the file it came from."""
+    start = time.monotonic()
+    lines = read_lines(spark, inputs).withColumn("file_name", F.input_file_name())
+    parsed = W.parse_lines(lines, keep=("file_name", "value"))
+    parsed.where(~W.is_valid_tweet()).select("file_name", "value").write.parquet(output)
+    return JobReport(output, time.monotonic() - start)
+
+
 def top_bigrams_job(
     spark: SparkSession, language: str, output: str, inputs: Sequence[str] | str, k: int = 10
 ) -> JobReport:
@@ -138,6 +164,13 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("lang_tags")
     p.add_argument("output")
     p.add_argument("inputs", nargs="+")
+    p = sub.add_parser("ingest")
+    p.add_argument("--extended", action="store_true")
+    p.add_argument("output")
+    p.add_argument("inputs", nargs="+")
+    p = sub.add_parser("quarantine")
+    p.add_argument("output")
+    p.add_argument("inputs", nargs="+")
     return parser
 
 
@@ -157,6 +190,10 @@ def main(argv: Sequence[str] | None = None) -> int:
             raise SystemExit("word-count needs at least one input and an output folder")
         report = word_count_job(spark, args.paths[:-1], args.paths[-1])
         print(f"Distinct words: {report.distinct_words}")
+    elif args.job == "ingest":
+        report = ingest_job(spark, args.output, args.inputs, extended=args.extended)
+    elif args.job == "quarantine":
+        report = quarantine_job(spark, args.output, args.inputs)
     else:
         tags = spark.read.parquet(args.lang_tags)
         report = requested_languages_job(spark, tags, args.output, args.inputs)
