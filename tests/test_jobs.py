@@ -127,10 +127,10 @@ def test_ingest_job_writes_a_language_partitioned_table(spark, capture_files):
         tuple(r) for r in expected.collect()
     )
     assert sorted(p.name for p in Path(out).iterdir() if p.is_dir()) == [
-        "language=ES",
-        "language=ca",
-        "language=en",
-        "language=es",
+        "tag=ES",
+        "tag=ca",
+        "tag=en",
+        "tag=es",
     ]
 
 

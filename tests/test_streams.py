@@ -80,18 +80,20 @@ def test_language_filter_stream_restarts_without_loss_or_repeats(spark, scratch,
 
 def test_ingest_stream_fills_table_and_quarantine(spark, scratch, odd, arriving):
     source, rest = arriving
-    tweets, quarantine, ck = str(scratch / "t"), str(scratch / "q"), str(scratch / "ck")
-    _run_twice(
-        spark, source, rest, lambda c: CS.ingest_stream(c, tweets, quarantine, ck, UNTIL_DONE)
-    )
-    assert _bag(CS.read_ingested_tweets(spark, tweets)) == _bag(
-        TQ.ingest_tweets_ext(spark, str(odd))
-    )
-    total = spark.read.parquet(str(odd / "tweet_capture.parquet")).count()
-    assert CS.read_quarantine(spark, quarantine).count() + sum(
-        _bag(CS.read_ingested_tweets(spark, tweets)).values()
-    ) == total
-    assert any(p.name.startswith("language=") for p in Path(tweets).iterdir())
+    out, ck = str(scratch / "ingest"), str(scratch / "ck")
+    _run_twice(spark, source, rest, lambda c: CS.ingest_stream(c, out, ck, UNTIL_DONE))
+    tweets = _bag(CS.read_ingested_tweets(spark, out))
+    assert tweets == _bag(TQ.ingest_tweets_ext(spark, str(odd)))
+    capture = read_capture(spark, str(odd))
+    quarantine = _bag(CS.read_quarantine(spark, out))
+    total = capture.count()
+    assert sum(quarantine.values()) + sum(tweets.values()) == total
+    ext_lines = {
+        (r.file_name, r.line_no)
+        for r in tweets_ext_with_receipt(capture).select("file_name", "line_no").collect()
+    }
+    assert all((f, n) not in ext_lines for f, n, _ in quarantine)
+    assert any(p.name.startswith("tag=") for p in (Path(out) / "kind=tweet").iterdir())
 
 
 def test_dedup_stream_emits_each_id_once(spark, scratch, odd, arriving):

@@ -114,22 +114,26 @@ def tweets_from_parsed(parsed: DataFrame, keep: Iterable[str] = ()) -> DataFrame
     )
 
 
+def tweet_ext_columns() -> dict[str, Column]:
+    """The ten columns of ``tweets_ext`` as expressions over ``retweet_lineage`` output."""
+    return {
+        "tweet_id": F.col("tweet_id"),
+        "text": normalize("raw_text"),
+        "user_id": F.col("user_id"),
+        "user_name": F.col("user_name"),
+        "followers_count": F.col("followers_count"),
+        "language": F.col("language"),
+        "is_retweet": F.col("is_retweet"),
+        "retweeted_user_id": F.col("retweeted_user_id"),
+        "retweeted_tweet_id": F.col("retweeted_tweet_id"),
+        "timestamp_ms": F.col("timestamp_ms"),
+    }
+
+
 def tweets_ext_from_parsed(parsed: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """The ten-column table (text trimmed and lower-cased, with lineage)."""
     valid = retweet_lineage(parsed.where(is_valid_tweet_ext()))
-    return valid.select(
-        *keep,
-        "tweet_id",
-        normalize("raw_text").alias("text"),
-        "user_id",
-        "user_name",
-        "followers_count",
-        "language",
-        "is_retweet",
-        "retweeted_user_id",
-        "retweeted_tweet_id",
-        "timestamp_ms",
-    )
+    return valid.select(*keep, *[e.alias(n) for n, e in tweet_ext_columns().items()])
 
 
 def ingest_tweets(lines: DataFrame, keep: Iterable[str] = (), value: str = "value") -> DataFrame:

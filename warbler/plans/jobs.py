@@ -33,6 +33,7 @@ from warbler.operators import tweets as W
 from warbler.session import build_session
 from warbler.sources.files import (
     BIGRAM_LINE,
+    LANGUAGE_FOLDER,
     MOST_RETWEETED_LINE,
     WORD_COUNT_LINE,
     read_lines,
@@ -82,15 +83,18 @@ def requested_languages_job(
 def ingest_job(
     spark: SparkSession, output: str, inputs: Sequence[str] | str, extended: bool = False
 ) -> JobReport:
-    """Write the validated tweet table as Parquet, one folder per language tag.
+    """Write the validated tweet table as Parquet, one folder ``tag=<language>`` per tag.
 
     ``extended`` selects the ten-column table (follower count, normalised text,
-    retweet lineage) instead of the six-column one.
+    retweet lineage) instead of the six-column one. The exact ``language`` stays
+    inside the files; the folder key is a copy.
     """
     start = time.monotonic()
     lines = read_lines(spark, inputs)
     tweets = W.ingest_tweets_ext(lines) if extended else W.ingest_tweets(lines)
-    tweets.write.partitionBy("language").parquet(output)
+    tweets.withColumn(LANGUAGE_FOLDER, F.col("language")).write.partitionBy(
+        LANGUAGE_FOLDER
+    ).parquet(output)
     return JobReport(output, time.monotonic() - start)
 
 

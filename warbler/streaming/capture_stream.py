@@ -138,46 +138,66 @@ def read_exported_tweets(spark: SparkSession, output: str) -> DataFrame:
     return exported.select(*[F.col(k).alias(c) for k, c in EXPORT_KEYS])
 
 
-def ingest_stream(
-    capture: DataFrame,
-    tweets_out: str,
-    quarantine_out: str,
-    checkpoint_root: str,
-    trigger: dict | None = None,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Append valid ten-column tweets (partitioned by language) and quarantine the rest.
+INGEST_SCHEMA = StructType(
+    [
+        *TWEET_EXT_SCHEMA.fields,
+        StructField("file_name", StringType()),
+        StructField("line_no", LongType()),
+        StructField("value", StringType()),
+        StructField("kind", StringType()),
+        StructField("tag", StringType()),
+    ]
+)
+
 
-    Two queries over the same source, each with its own checkpoint, so each sink
-    is exactly-once on its own.
+def ingest_stream(
+    capture: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append every arriving line to the tweet table or the quarantine, parsing it once.
+
+    Both tables live in one exactly-once file sink, partitioned by ``kind``
+    (``tweet`` or ``quarantine``) and, for tweets, by ``tag``, a copy of the
+    language (the exact ``language`` stays inside the files: a folder name cannot
+    tell an empty tag from a missing one). Tweet rows keep
+    the file and line they came from; quarantine rows keep the raw line. Read them
+    with ``read_ingested_tweets`` and ``read_quarantine``, which go through the
+    sink's commit log and prune to their ``kind``.
     """
-    parsed = W.parse_lines(capture, keep=("file_name", "line_no", "value"))
-    tweets = W.tweets_ext_from_parsed(parsed)
-    rejected = parsed.where(~W.is_valid_tweet_ext()).select("file_name", "line_no", "value")
-    tweet_writer = (
-        tweets.writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy("language")
-        .option("path", tweets_out)
-        .option("checkpointLocation", f"{checkpoint_root}/tweets")
+    parsed = W.retweet_lineage(W.parse_lines(capture, keep=("file_name", "line_no", "value")))
+    valid = W.is_valid_tweet_ext()
+    tweet_columns = [
+        F.when(valid, expr).alias(name) for name, expr in W.tweet_ext_columns().items()
+    ]
+    rows = parsed.select(
+        *tweet_columns,
+        "file_name",
+        "line_no",
+        F.when(~valid, F.col("value")).alias("value"),
+        F.when(valid, F.lit("tweet")).otherwise(F.lit("quarantine")).alias("kind"),
+        F.when(valid, F.col("language")).alias("tag"),
     )
-    quarantine_writer = (
-        rejected.writeStream.format("parquet")
+    writer = (
+        rows.writeStream.format("parquet")
         .outputMode("append")
-        .option("path", quarantine_out)
-        .option("checkpointLocation", f"{checkpoint_root}/quarantine")
+        .partitionBy("kind", "tag")
+        .option("path", output)
+        .option("checkpointLocation", checkpoint)
     )
-    return _start(tweet_writer, trigger), _start(quarantine_writer, trigger)
+    return _start(writer, trigger)
 
 
-def read_ingested_tweets(spark: SparkSession, tweets_out: str) -> DataFrame:
-    """The ten-column table written by ``ingest_stream``."""
-    return spark.read.schema(TWEET_EXT_SCHEMA).parquet(tweets_out).select(*W.TWEET_EXT_COLUMNS)
+def _ingested(spark: SparkSession, output: str, kind: str) -> DataFrame:
+    return spark.read.schema(INGEST_SCHEMA).parquet(output).where(F.col("kind") == kind)
 
 
-def read_quarantine(spark: SparkSession, quarantine_out: str) -> DataFrame:
-    return spark.read.schema("file_name string, line_no bigint, value string").parquet(
-        quarantine_out
-    )
+def read_ingested_tweets(spark: SparkSession, output: str) -> DataFrame:
+    """The ten-column tweet table written by ``ingest_stream``."""
+    return _ingested(spark, output, "tweet").select(*W.TWEET_EXT_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """The quarantined lines written by ``ingest_stream``."""
+    return _ingested(spark, output, "quarantine").select("file_name", "line_no", "value")
 
 
 def _first_copy_emitter(columns: list[str]):

@@ -34,16 +34,11 @@ def language_filter_stream(spark: SparkSession, data_dir: str, language: str = "
 def tweet_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest arriving lines into the tweet table and quarantine; returns the tweet table."""
     root = work_dir(spark, "tweet_ingest_stream")
-    queries = CS.ingest_stream(
-        _capture(spark, data_dir),
-        f"{root}/tweets",
-        f"{root}/quarantine",
-        f"{root}/checkpoint",
-        _UNTIL_DONE,
+    query = CS.ingest_stream(
+        _capture(spark, data_dir), f"{root}/ingest", f"{root}/checkpoint", _UNTIL_DONE
     )
-    for query in queries:
-        query.awaitTermination()
-    return CS.read_ingested_tweets(spark, f"{root}/tweets")
+    query.awaitTermination()
+    return CS.read_ingested_tweets(spark, f"{root}/ingest")
 
 
 def tweet_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
