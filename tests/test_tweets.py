@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 
 import pytest
@@ -139,3 +140,69 @@ def test_best_tweet_per_user_matches_brute_force(spark):
     }
     expected = {(a, t, tweet_count[t]) for a, t, _ in expected}
     assert got == expected
+
+
+# Made up for the test: odd but plausible capture lines, one per rule.
+def _tweet(**fields) -> str:
+    base = {
+        "id": 1,
+        "text": "x",
+        "user": {"id": 1, "name": "n", "followers_count": 3},
+        "lang": "es",
+        "timestamp_ms": "5",
+    }
+    base.update(fields)
+    return json.dumps(base, ensure_ascii=False)
+
+
+ODD_CASES = [
+    # (line, valid for the six-column table, valid for the ten-column table)
+    (_tweet(id="9223372036854775807"), True, True),
+    (_tweet(id="9223372036854775808"), False, False),
+    (_tweet(id=-5), True, True),
+    (_tweet(id=True), False, False),
+    (_tweet(timestamp_ms=None), False, False),
+    (_tweet(user={"id": 1, "name": "n", "followers_count": None}), True, False),
+    (_tweet(user={"id": "1", "name": "n", "followers_count": "7"}), True, True),
+    (_tweet(user="someone"), False, False),
+    (_tweet(lang=None), False, False),
+    (_tweet(text=""), True, True),
+    (_tweet() + "\r", True, True),
+    ("  " + _tweet() + "  ", True, True),
+    (_tweet() + " trailing", True, True),
+    ("\x00\x00", False, False),
+    ("<html>503</html>", False, False),
+]
+
+
+@pytest.mark.parametrize("line, six, ten", ODD_CASES)
+def test_odd_lines_follow_the_validity_rules(spark, line, six, ten):
+    df = spark.createDataFrame([(line,)], "value string")
+    assert W.ingest_tweets(df).count() == int(six)
+    assert W.ingest_tweets_ext(df).count() == int(ten)
+
+
+def test_escaped_text_is_decoded_and_ids_stay_exact(spark):
+    line = '{"id":"2055730808508907520","text":"\\u00e9t\\u00e9 \\ud83d\\ude02","user":{"id":700000006543210007,"name":"n","followers_count":1},"lang":"ca","timestamp_ms":1778960495500}'
+    row = W.ingest_tweets(spark.createDataFrame([(line,)], "value string")).first()
+    assert row.tweet_id == 2055730808508907520
+    assert row.user_id == 700000006543210007
+    assert row.text == "été 😂"
+    assert row.timestamp_ms == 1778960495500
+
+
+@pytest.mark.parametrize(
+    "status, lineage",
+    [
+        ({"id": "100", "user": {"id": "10"}}, (True, 10, 100)),
+        ({"id": 100, "user": None}, (False, 0, 0)),
+        ({"id": 100}, (False, 0, 0)),
+        ({"id": "abc", "user": {"id": 10}}, (False, 0, 0)),
+        ([1, 2], (False, 0, 0)),
+        ({"id": 0, "user": {"id": 0}}, (True, 0, 0)),
+    ],
+)
+def test_retweet_lineage_needs_both_ids(spark, status, lineage):
+    df = spark.createDataFrame([(_tweet(retweeted_status=status),)], "value string")
+    row = W.ingest_tweets_ext(df).first()
+    assert (row.is_retweet, row.retweeted_user_id, row.retweeted_tweet_id) == lineage
