@@ -178,3 +178,50 @@ def test_word_count_stream_over_arriving_text(spark, scratch, odd):
     assert _bag(CS.current_counts(spark, log, ["word"], "word_count")) == _bag(
         XQ.word_counts(spark, str(odd))
     )
+
+
+def test_counts_stay_exact_when_a_batch_fails_after_publishing(spark, scratch, odd):
+    """The publish step of batch 1 writes its rows and then fails; the restarted
+    query replays batch 1, and the log still yields the exact counts."""
+    from pyspark.sql import functions as F
+
+    from warbler.functions.text import words
+
+    staged = scratch / "staged"
+    staged.mkdir()
+    files = _split_table(odd / "text_lines.parquet", 3, staged)
+    source = scratch / "source"
+    source.mkdir()
+    for f in files:
+        (source / f.name).write_bytes(f.read_bytes())
+    log, ck = str(scratch / "log"), str(scratch / "ck")
+    publish = CS._append_to_log(log)
+    crashed = []
+
+    def publish_then_crash_once(batch, batch_id):
+        publish(batch, batch_id)
+        if batch_id == 1 and not crashed:
+            crashed.append(batch_id)
+            raise RuntimeError("simulated crash after the write")
+
+    def start():
+        lines = CS.read_text_stream(spark, str(source), max_files_per_trigger=1)
+        counts = lines.select(F.explode(words("value")).alias("word")).groupBy("word").count()
+        counts = counts.withColumnRenamed("count", "word_count")
+        return (
+            counts.writeStream.outputMode("update")
+            .foreachBatch(publish_then_crash_once)
+            .option("checkpointLocation", ck)
+            .trigger(availableNow=True)
+            .start()
+        )
+
+    with pytest.raises(Exception):
+        start().awaitTermination()
+    assert crashed == [1]
+    start().awaitTermination()
+    replayed = spark.read.parquet(log).where("batch_id = 1").count()
+    assert replayed > 0
+    assert _bag(CS.current_counts(spark, log, ["word"], "word_count")) == _bag(
+        XQ.word_counts(spark, str(odd))
+    )
