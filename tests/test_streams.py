@@ -225,3 +225,14 @@ def test_counts_stay_exact_when_a_batch_fails_after_publishing(spark, scratch, o
     assert _bag(CS.current_counts(spark, log, ["word"], "word_count")) == _bag(
         XQ.word_counts(spark, str(odd))
     )
+
+
+def test_command_line_runs_a_stream_until_caught_up(spark, scratch, odd):
+    from warbler.streaming import run
+
+    source = scratch / "source"
+    source.mkdir()
+    (source / "part-000.parquet").write_bytes((odd / "tweet_capture.parquet").read_bytes())
+    out, ck = str(scratch / "out"), str(scratch / "ck")
+    assert run.main(["export", "es", str(source), out, ck, "--once", "--max-files", "1"]) == 0
+    assert _bag(CS.read_exported_tweets(spark, out)) == _bag(TQ.language_filter(spark, str(odd)))
