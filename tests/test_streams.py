@@ -7,6 +7,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
+
+from warbler.functions.text import words
 
 from warbler.plans import bigram_queries as BQ
 from warbler.plans import retweet_queries as RQ
@@ -220,7 +223,7 @@ def test_counts_stay_exact_when_a_batch_fails_after_publishing(spark, scratch, o
         start().awaitTermination()
     assert crashed == [1]
     start().awaitTermination()
-    replayed = spark.read.parquet(log).where("batch_id = 1").count()
+    replayed = spark.read.parquet(f"{log}/entries").where("batch_id = 1").count()
     assert replayed > 0
     assert _bag(CS.current_counts(spark, log, ["word"], "word_count")) == _bag(
         XQ.word_counts(spark, str(odd))
@@ -236,3 +239,27 @@ def test_command_line_runs_a_stream_until_caught_up(spark, scratch, odd):
     out, ck = str(scratch / "out"), str(scratch / "ck")
     assert run.main(["export", "es", str(source), out, ck, "--once", "--max-files", "1"]) == 0
     assert _bag(CS.read_exported_tweets(spark, out)) == _bag(TQ.language_filter(spark, str(odd)))
+
+
+def test_compacted_counts_log_reads_only_newer_batches(spark, scratch, odd):
+    staged = scratch / "staged"
+    staged.mkdir()
+    files = _split_table(odd / "text_lines.parquet", 5, staged)
+    source = scratch / "source"
+    source.mkdir()
+    for f in files:
+        (source / f.name).write_bytes(f.read_bytes())
+    log, ck = str(scratch / "log"), str(scratch / "ck")
+    lines = CS.read_text_stream(spark, str(source), max_files_per_trigger=1)
+    rows = lines.select(F.explode(words("value")).alias("word"))
+    CS.running_counts_stream(
+        rows, ["word"], "word_count", log, ck, UNTIL_DONE, compact_every=2
+    ).awaitTermination()
+    snapshots = spark.read.parquet(f"{log}/commits").collect()
+    assert sorted(r.version for r in snapshots) == [1, 3]
+    assert _bag(CS.current_counts(spark, log, ["word"], "word_count")) == _bag(
+        XQ.word_counts(spark, str(odd))
+    )
+    # Counts as of an earlier batch are still available from the log.
+    first_two = CS.current_counts(spark, log, ["word"], "word_count", upto=1)
+    assert first_two.count() > 0

@@ -26,8 +26,6 @@ is assumed.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +33,7 @@ from warbler.operators.capture import first_received, tweets_ext_with_receipt
 from warbler.operators.tweets import TWEET_EXT_COLUMNS
 from warbler.plans import capture_sql as S
 from warbler.session import work_dir
+from warbler.sources.commit_log import CommitLog, new_part_name
 from warbler.sources.tables import read_capture
 
 STORE_COLUMNS = (*TWEET_EXT_COLUMNS, "received_at")
@@ -49,25 +48,18 @@ class TweetStore:
         self.spark = spark
         self.path = path.rstrip("/")
         self.compact_every = compact_every
-
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/commits")
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
+        self.commits = CommitLog(spark, f"{self.path}/commits")
 
     def _live_commits(self) -> list:
         """Commit rows of the latest base and the deltas after it, oldest first.
 
         One small row per merge since the last compaction reaches the driver.
         """
-        commits = self._commits()
+        commits = self.commits.rows()
         if commits is None:
             return []
-        bases = commits.where(F.col("kind") == "base").agg(F.max("version")).first()[0]
-        live = commits if bases is None else commits.where(F.col("version") >= bases)
+        base = self.commits.latest("base")
+        live = commits if base is None else commits.where(F.col("version") >= base[0])
         return live.orderBy("version").select("version", "part", "kind").collect()
 
     def head(self) -> tuple[int, str] | None:
@@ -90,12 +82,9 @@ class TweetStore:
         return first_received(rows).select(*STORE_COLUMNS)
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        part = uuid.uuid4().hex
+        part = new_part_name()
         rows.write.parquet(f"{self.path}/parts/{part}")
-        commit = self.spark.createDataFrame(
-            [(version, part, kind)], "version bigint, part string, kind string"
-        ).withColumn("committed_at", F.current_timestamp())
-        commit.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
+        self.commits.append(version, part, kind)
 
     def merge(self, capture_rows: DataFrame) -> int:
         """Upsert the valid tweets of ``capture_rows`` and commit; returns the new version."""

@@ -38,6 +38,7 @@ from warbler.operators import retweets as R
 from warbler.operators import text as X
 from warbler.operators import tweets as W
 from warbler.operators.capture import tweets_ext_with_receipt
+from warbler.sources.commit_log import CommitLog, new_part_name
 
 CAPTURE_SCHEMA = "value string, file_name string, line_no bigint, received_at timestamp"
 TEXT_LINES_SCHEMA = "value string, file_name string, line_no bigint"
@@ -257,13 +258,58 @@ def read_first_copies(spark: SparkSession, output: str) -> DataFrame:
 # ---------------------------------------------------------------- result logs
 
 
-def _append_to_log(log: str) -> Callable[[DataFrame, int], None]:
+def _append_to_log(
+    log: str, after: Callable[[int], None] | None = None
+) -> Callable[[DataFrame, int], None]:
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(log)
+        stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        stamped.write.mode("append").partitionBy("batch_id").parquet(f"{log}/entries")
+        if after is not None:
+            after(batch_id)
 
     return publish
 
 
+def _log_entries(spark: SparkSession, log: str) -> DataFrame:
+    entries = spark.read.parquet(f"{log}/entries")
+    return entries.withColumn("batch_id", F.col("batch_id").cast("bigint"))
+
+
+def current_counts(
+    spark: SparkSession, log: str, keys: list[str], count_col: str, upto: int | None = None
+) -> DataFrame:
+    """The latest count of every key in a running-counts log (as of batch ``upto``).
+
+    Reads the newest committed snapshot and only the log partitions of later
+    batches; a key's current count is its row of the highest batch id.
+    """
+    entries = _log_entries(spark, log)
+    if upto is not None:
+        entries = entries.where(F.col("batch_id") <= upto)
+    snapshot = CommitLog(spark, f"{log}/commits").latest("snapshot", at_most=upto)
+    if snapshot is not None:
+        since, part = snapshot
+        snapshot_rows = spark.read.parquet(f"{log}/snapshots/{part}").withColumn(
+            "batch_id", F.lit(since).cast("bigint")
+        )
+        entries = entries.where(F.col("batch_id") > since).unionByName(snapshot_rows)
+    return entries.groupBy(*keys).agg(F.max_by(count_col, "batch_id").alias(count_col))
+
+
+def compact_counts(
+    spark: SparkSession, log: str, keys: list[str], count_col: str, upto: int
+) -> None:
+    """Snapshot the counts as of batch ``upto`` so readers skip all older entries.
+
+    The snapshot is written in full before it is committed; a replayed batch
+    writes an identical snapshot again, which changes nothing.
+    """
+    rows = current_counts(spark, log, keys, count_col, upto=upto)
+    part = new_part_name()
+    rows.write.parquet(f"{log}/snapshots/{part}")
+    CommitLog(spark, f"{log}/commits").append(upto, part, "snapshot")
+
+
 def running_counts_stream(
     rows: DataFrame,
     keys: list[str],
@@ -271,26 +317,28 @@ def running_counts_stream(
     log: str,
     checkpoint: str,
     trigger: dict | None = None,
+    compact_every: int = 100,
 ) -> StreamingQuery:
-    """Keep ``count(*)`` per key current; every batch appends the changed counts to ``log``."""
+    """Keep ``count(*)`` per key current; every batch appends the changed counts to ``log``.
+
+    Every ``compact_every`` batches the current counts are snapshotted, which
+    bounds what ``current_counts`` reads however long the stream runs.
+    """
+    spark = rows.sparkSession
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
+
+    def maybe_compact(batch_id: int) -> None:
+        if (batch_id + 1) % compact_every == 0:
+            compact_counts(spark, log, keys, count_col, batch_id)
+
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_append_to_log(log))
+        .foreachBatch(_append_to_log(log, maybe_compact))
         .option("checkpointLocation", checkpoint)
     )
     return _start(writer, trigger)
 
 
-def current_counts(spark: SparkSession, log: str, keys: list[str], count_col: str) -> DataFrame:
-    """The latest count of every key in a running-counts log."""
-    return (
-        spark.read.parquet(log)
-        .groupBy(*keys)
-        .agg(F.max_by(count_col, "batch_id").alias(count_col))
-    )
-
-
 def bigram_counts_stream(
     capture: DataFrame, language: str, log: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -333,7 +381,7 @@ def most_retweeted_stream(
         batch.persist()
         try:
             ranked = R.most_retweeted_from_pairs(batch, k)
-            ranked.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(log)
+            _append_to_log(log)(ranked, batch_id)
         finally:
             batch.unpersist()
 
@@ -346,11 +394,15 @@ def most_retweeted_stream(
 
 
 def current_ranking(spark: SparkSession, log: str) -> DataFrame:
-    """The ranking published by the latest batch of a most-retweeted log."""
-    published = spark.read.parquet(log)
-    latest = published.agg(F.max("batch_id").alias("batch_id"))
+    """The ranking published by the latest batch of a most-retweeted log.
+
+    The latest batch id is read first (one value), so the scan is pruned to that
+    batch's partition.
+    """
+    entries = _log_entries(spark, log)
+    latest = entries.agg(F.max("batch_id")).first()[0]
     return (
-        published.join(F.broadcast(latest), "batch_id")
+        entries.where(F.col("batch_id") == latest)
         .select(R.AUTHOR, R.TWEET, "retweet_count")
         .distinct()
     )
