@@ -206,3 +206,35 @@ def test_retweet_lineage_needs_both_ids(spark, status, lineage):
     df = spark.createDataFrame([(_tweet(retweeted_status=status),)], "value string")
     row = W.ingest_tweets_ext(df).first()
     assert (row.is_retweet, row.retweeted_user_id, row.retweeted_tweet_id) == lineage
+
+
+# Made up for the test: malformed lines whose handling is a deliberate choice.
+def test_lenient_json_is_rejected(spark):
+    lines = [
+        '{id:1,"text":"x","user":{"id":1,"name":"n","followers_count":3},"lang":"es","timestamp_ms":"5"}',
+        '{"id":1,/* note */"text":"x","user":{"id":1,"name":"n","followers_count":3},"lang":"es","timestamp_ms":"5"}',
+    ]
+    df = spark.createDataFrame([(line,) for line in lines], "value string")
+    assert W.ingest_tweets(df).count() == 0
+
+
+def test_fractional_ids_are_rejected_and_padded_quoted_ids_accepted(spark):
+    df = spark.createDataFrame(
+        [(_tweet(id=1.5),), (_tweet(id="1.0"),), (_tweet(id=" 42 "),)], "value string"
+    )
+    assert [r.tweet_id for r in W.ingest_tweets(df).collect()] == [42]
+
+
+def test_values_where_strings_belong_keep_their_json_text(spark):
+    df = spark.createDataFrame(
+        [(_tweet(text={"a": 1}),), (_tweet(user={"id": 1, "name": 1.50, "followers_count": 3}),)],
+        "value string",
+    )
+    rows = W.ingest_tweets(df).collect()
+    assert rows[0].text == '{"a":1}'
+    assert rows[1].user_name == "1.5"
+
+
+def test_lower_casing_uses_the_unicode_default_mapping(spark):
+    df = spark.createDataFrame([(_tweet(text=" ΣΟΦΙΑΣ ÇA İ "),)], "value string")
+    assert W.ingest_tweets_ext(df).first().text == "σοφιας ça i̇"
