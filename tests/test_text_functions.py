@@ -102,3 +102,24 @@ def test_bigram_count_is_tokens_minus_one(spark):
     )
     for row in df.collect():
         assert row.b == max(row.n - 1, 0)
+
+
+def test_random_strings_match_brute_force(spark):
+    import random
+
+    rng = random.Random(20270109)
+    alphabet = list("ab ÉéñΣ¡¿😂\t\r\n\x0b\x00\x1f ,.;:!?#@_'\"-/\\()") + ["  ", "   "]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 25))) for _ in range(600)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, value string")
+    rows = df.select(
+        "i",
+        T.words("value").alias("words"),
+        T.tokens("value").alias("tokens"),
+        T.bigrams(T.tokens("value")).alias("bigrams"),
+    ).collect()
+    for r in rows:
+        text = texts[r.i]
+        assert r.words == _java_like_words(text), repr(text)
+        toks = _brute_tokens(text)
+        assert r.tokens == toks, repr(text)
+        assert r.bigrams == [f"{a} {b}" for a, b in zip(toks, toks[1:])], repr(text)
