@@ -16,9 +16,6 @@ distinct key per task as an exact count does on a long-tailed key set.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,21 +34,38 @@ def approx_distinct(df: DataFrame, column: str, out: str, rsd: float = 0.01) ->
 
 
 def _local_heavy_keys(key: str, epsilon: float, k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tables: list[pd.Series] = []
+    """The per-task step: exact local counts with Arrow's C++ kernels, then pruning.
+
+    Built in a factory so it ships to executors by value.
+    """
+
+    def run(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        def fold(tables):
+            merged = pa.concat_tables(tables).group_by(key).aggregate([("n", "sum")])
+            return merged.rename_columns(["n" if c == "n_sum" else c for c in merged.column_names])
+
+        tables = []
         rows = 0
         for batch in batches:
-            rows += len(batch)
-            tables.append(batch[key].value_counts())
+            rows += batch.num_rows
+            counted = pc.value_counts(batch.column(0))
+            tables.append(pa.table({key: counted.field("values"), "n": counted.field("counts")}))
             if len(tables) >= _FOLD_EVERY:
-                tables = [pd.concat(tables).groupby(level=0).sum()]
+                tables = [fold(tables)]
         if not tables:
             return
-        counts = pd.concat(tables).groupby(level=0).sum()
-        keep = counts > epsilon * rows
-        keep[counts.nlargest(k).index] = True
-        kept = counts[keep]
-        yield pd.DataFrame({key: kept.index.to_numpy(), "local_count": kept.to_numpy(dtype="int64")})
+        counts = fold(tables)
+        keep = pc.greater(counts.column("n"), epsilon * rows)
+        top = pc.select_k_unstable(counts, k, [("n", "descending")])
+        in_top = pc.is_in(pa.array(range(counts.num_rows)), value_set=top)
+        kept = counts.filter(pc.or_(keep, in_top))
+        yield pa.RecordBatch.from_arrays(
+            [kept.column(key).combine_chunks(), kept.column("n").cast(pa.int64()).combine_chunks()],
+            names=[key, "local_count"],
+        )
 
     return run
 
@@ -64,7 +78,7 @@ def approx_top_counts(
     Ties among estimates are broken by key, so the output is deterministic.
     """
     key_type = df.schema[key].dataType.simpleString()
-    local = df.select(key).where(F.col(key).isNotNull()).mapInPandas(
+    local = df.select(key).where(F.col(key).isNotNull()).mapInArrow(
         _local_heavy_keys(key, epsilon, k), f"{key} {key_type}, local_count bigint"
     )
     estimates = local.groupBy(key).agg(F.sum("local_count").alias(count_col))
