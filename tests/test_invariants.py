@@ -72,3 +72,21 @@ def test_repartitioning_the_input_changes_no_result(spark, odd):
     words_a = {tuple(r) for r in X.word_counts(capture.select("value")).collect()}
     words_b = {tuple(r) for r in X.word_counts(shuffled.select("value")).collect()}
     assert words_a == words_b
+
+
+def test_word_occurrences_count_to_the_word_counts(spark, odd):
+    from warbler.plans import text_queries as XQ
+
+    occurrences = XQ.text_words(spark, odd).groupBy("word").count()
+    assert {tuple(r) for r in occurrences.collect()} == {
+        tuple(r) for r in XQ.word_counts(spark, odd).collect()
+    }
+
+
+def test_tweet_bigrams_count_to_the_bigram_counts(spark, odd):
+    from warbler.plans import bigram_queries as BQ
+
+    es = TQ.tweet_bigrams(spark, odd).where(F.col("language") == "es")
+    assert {tuple(r) for r in es.groupBy("bigram").count().collect()} == {
+        tuple(r) for r in BQ.bigram_counts(spark, odd, "es").collect()
+    }

@@ -263,3 +263,25 @@ def test_compacted_counts_log_reads_only_newer_batches(spark, scratch, odd):
     # Counts as of an earlier batch are still available from the log.
     first_two = CS.current_counts(spark, log, ["word"], "word_count", upto=1)
     assert first_two.count() > 0
+
+
+@pytest.mark.parametrize("stream", ["ingest", "word-counts"])
+def test_command_line_streams_resume_from_their_checkpoint(spark, scratch, odd, stream):
+    from warbler.streaming import run
+
+    table = "text_lines" if stream == "word-counts" else "tweet_capture"
+    staged = scratch / "staged"
+    staged.mkdir()
+    files = _split_table(odd / f"{table}.parquet", 2, staged)
+    source = scratch / "source"
+    source.mkdir()
+    out, ck = str(scratch / "out"), str(scratch / "ck")
+    for f in files:
+        (source / f.name).write_bytes(f.read_bytes())
+        assert run.main([stream, str(source), out, ck, "--once"]) == 0
+    if stream == "ingest":
+        got = _bag(CS.read_ingested_tweets(spark, out))
+        assert got == _bag(TQ.ingest_tweets_ext(spark, str(odd)))
+    else:
+        got = _bag(CS.current_counts(spark, out, ["word"], "word_count"))
+        assert got == _bag(XQ.word_counts(spark, str(odd)))
