@@ -11,8 +11,9 @@ Layout under the store folder:
 
 A merge reads the batch's valid ten-column tweets, keeps each id's first copy in
 the batch, and compares it with the stored copy using only the store's key
-columns (id, receipt time, file, line). Only rows that win are written, so a
-merge costs the batch plus a narrow read of the store, never a rewrite. Every
+columns (id, receipt time, file, line), filtered to the batch's ids. Only rows
+that win are written, so a merge costs the batch plus a narrow read of the
+store, never a rewrite. Every
 ``compact_every`` deltas the live rows are rewritten as a new base, which bounds
 the work of reads.
 
@@ -96,7 +97,12 @@ class TweetStore:
         if current is None:
             self._commit(incoming, version, "base")
             return version
-        stored = first_received(current.select("tweet_id", *_RECEIPT)).select(
+        # Only stored keys of ids in this batch matter: filter them with a
+        # semi-join first (broadcast when the batch's ids are small, as measured
+        # at run time), so the store's keys are scanned but not shuffled.
+        batch_ids = incoming.select("tweet_id")
+        touched = current.select("tweet_id", *_RECEIPT).join(batch_ids, "tweet_id", "left_semi")
+        stored = first_received(touched).select(
             "tweet_id", F.struct(*_RECEIPT).alias("_stored")
         )
         changes = (
