@@ -31,25 +31,34 @@ CORE = [
     TQ.ingest_tweets_ext,
     TQ.rejected_lines,
     TQ.capture_quality_by_file,
+    TQ.duplicate_tweet_ids,
     TQ.dedup_tweets_ext,
+    TQ.language_counts,
     TQ.language_filter,
+    TQ.requested_tweets,
+    TQ.tweet_bigrams,
     BQ.bigram_counts,
     BQ.top_bigrams,
+    BQ.bigram_counts_by_language,
     BQ.top_bigrams_per_language,
+    RQ.attach_authors,
+    RQ.best_tweet_per_user,
+    RQ.conflicting_tweet_authors,
     RQ.most_retweeted,
     RQ.most_retweeted_per_language,
+    RQ.most_retweeted_dedup,
     RQ.rank_retweeted_tweets,
     XQ.word_counts,
+    XQ.vocabulary_size,
 ]
 
 
 @pytest.mark.parametrize("query", CORE, ids=[q.__name__ for q in CORE])
-def test_core_plans_stay_in_the_jvm_and_parse_once_per_scan(spark, sf, query):
+def test_core_plans_stay_in_the_jvm_and_parse_once(spark, sf, query):
     plan = final_plan(query(spark, sf))
     assert not PYTHON_NODES.search(plan)
-    scans = plan.count("FileScan parquet")
-    parses = plan.count("from_json(")
-    assert parses <= scans
+    # Each capture line is parsed exactly once, however many branches use it.
+    assert plan.count("from_json(") == (0 if query.__module__.endswith("text_queries") else 1)
 
 
 def test_most_retweeted_scans_the_capture_once(spark, sf):
