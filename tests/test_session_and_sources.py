@@ -26,3 +26,14 @@ def test_spreading_keeps_every_row(spark, data_root):
     direct = spark.read.parquet(str(data_root / "odd" / "tweet_capture.parquet"))
     assert capture.count() == direct.count()
     assert capture.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
+def test_build_session_applies_the_runtime_defaults(spark):
+    from warbler.session import build_session
+
+    session = build_session("defaults", conf={"spark.sql.adaptive.skewJoin.enabled": "false"})
+    assert session.conf.get("spark.sql.adaptive.enabled") == "true"
+    assert session.conf.get("spark.sql.session.timeZone") == "UTC"
+    assert session.conf.get("spark.sql.adaptive.skewJoin.enabled") == "false"
+    assert "RocksDB" in session.conf.get("spark.sql.streaming.stateStore.providerClass")
+    session.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -252,6 +252,7 @@ def first_copies_stream(
 
 
 def read_first_copies(spark: SparkSession, output: str) -> DataFrame:
+    """The first copies written by ``first_copies_stream`` (one row per tweet id)."""
     return spark.read.schema(TWEET_EXT_SCHEMA).parquet(output)
 
 
