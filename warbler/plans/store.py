@@ -88,10 +88,21 @@ class TweetStore:
         self.commits.append(version, part, kind)
 
     def merge(self, capture_rows: DataFrame) -> int:
-        """Upsert the valid tweets of ``capture_rows`` and commit; returns the new version."""
+        """Upsert the valid tweets of ``capture_rows`` and commit; returns the new version.
+
+        The batch's first copies are used twice (their ids filter the stored
+        keys, their rows are compared); they are kept for the duration of the
+        merge so the batch is parsed once (lost blocks are recomputed).
+        """
         incoming = first_received(
             tweets_ext_with_receipt(capture_rows).select(*_PART_COLUMNS)
-        )
+        ).persist()
+        try:
+            return self._merge(incoming)
+        finally:
+            incoming.unpersist()
+
+    def _merge(self, incoming: DataFrame) -> int:
         current, live = self._live_rows()
         version = live[-1].version + 1 if live else 1
         if current is None:
