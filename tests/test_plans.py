@@ -87,3 +87,11 @@ def test_per_group_top_k_limits_before_the_shuffle(spark, sf):
 def test_counts_aggregate_partially_before_the_shuffle(spark, sf):
     plan = final_plan(XQ.word_counts(spark, sf))
     assert "partial_count" in plan
+
+
+@pytest.mark.parametrize("query", [BQ.approx_top_bigrams, RQ.approx_top_retweeted_users])
+def test_approximate_top_k_parses_once_and_only_counts_in_arrow(spark, sf, query):
+    plan = final_plan(query(spark, sf))
+    assert plan.count("from_json(") == 1
+    assert "MapInArrow" in plan
+    assert not re.search(r"BatchEvalPython|ArrowEvalPython|MapInPandas", plan)
