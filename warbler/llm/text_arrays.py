@@ -24,7 +24,6 @@ SET_BITS = 52
 
 _random = np.random.default_rng(20240607)
 _BYTE_VALUE = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
-_BYTE_VALUE[IS_SPACE] = 0
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
@@ -65,22 +64,28 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]
         first = end
 
 
-def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hash of every word, A-Z lower-cased, and the number of words of each text."""
-    n_texts = len(at) - 1
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(n_texts, np.int64)
-    is_word = ~IS_SPACE[data]
+def word_starts(is_word: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Where runs of word bytes begin; a run ends with its text."""
     begins = is_word.copy()
     begins[1:] &= ~is_word[:-1]
     text_starts = at[:-1][at[:-1] < at[1:]]
     begins[text_starts] = is_word[text_starts]
-    starts = np.flatnonzero(begins)
+    return np.flatnonzero(begins)
+
+
+def hashes_at(data: np.ndarray, is_word: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The 64-bit hash of the word at each start, A-Z lower-cased."""
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(n_texts, np.int64)
-    values = _BYTE_VALUE[LOWER[data]] * _power_table(_FACTOR, len(data))
-    hashes = np.add.reduceat(values, starts) * _power_table(_INVERSE, len(data))[starts]
-    return mix(hashes), np.diff(np.searchsorted(starts, at))
+        return np.zeros(0, np.uint64)
+    values = _BYTE_VALUE[LOWER[data]] * is_word * _power_table(_FACTOR, len(data))
+    return mix(np.add.reduceat(values, starts) * _power_table(_INVERSE, len(data))[starts])
+
+
+def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word between white space, and the number of words of each text."""
+    is_word = ~IS_SPACE[data]
+    starts = word_starts(is_word, at)
+    return hashes_at(data, is_word, starts), np.diff(np.searchsorted(starts, at))
 
 
 def shingle_sets(data: np.ndarray, at: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
