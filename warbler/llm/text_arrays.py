@@ -46,6 +46,16 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return table[:n]
 
 
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """A fixed random number for each byte; sums of them, weighted by position, are hashes."""
+    return _BYTE_VALUE[data]
+
+
+def position_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The weights of n positions, and their inverses, which make a hash independent of place."""
+    return _power_table(_FACTOR, n), _power_table(_INVERSE, n)
+
+
 def slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Runs of texts of about a megabyte: first text, end, their bytes, and each text's start and
     the end of the last. A null text is empty; a longer text comes alone."""
