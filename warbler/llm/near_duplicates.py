@@ -17,12 +17,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warbler.llm import text_arrays
 from warbler.llm.graph import connected_components
-from warbler.llm.tables import written
+from warbler.llm.tables import read_documents, written
 
 #: With 20 bands of 4 registers, a pair of similarity 0.8 shares no band once in 38,000 times.
 BANDS = 20
@@ -236,3 +236,8 @@ def _open_pairs(
         whole.union(asking).groupBy("band", "block").applyInPandas(propose, "a binary, b binary").distinct(),
         "open-pairs",
     )
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all documents by two-word shingles."""
+    return near_duplicates(read_documents(spark, data_dir), k=2)
