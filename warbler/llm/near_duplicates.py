@@ -28,14 +28,17 @@ from warbler.llm.tables import read_documents, written
 BANDS = 20
 BAND_REGISTERS = 4
 MANTISSA_BITS = 10
-#: A pair is tested if its estimate is at most this far below the threshold: 3.6 standard errors.
-ESTIMATE_MARGIN = 0.16
+#: All registers of a signature; those beyond the bands make estimates finer.
+REGISTERS = 512
+#: A pair is tested if its estimates, by the registers of the bands and by all, are at most this far
+#: below the threshold: 3.6 standard errors each.
+BAND_MARGIN, MARGIN = 0.16, 0.064
 #: Members of a band that are compared in one piece.
 BLOCK = 2000
 
 _random = np.random.default_rng(31)
-_SHIFTS = _random.integers(1, 1 << 52, BANDS * BAND_REGISTERS, dtype=np.uint64)
-_FACTORS = _random.integers(1, 1 << 63, BANDS * BAND_REGISTERS, dtype=np.uint64) | np.uint64(1)
+_SHIFTS = _random.integers(1, 1 << 52, REGISTERS, dtype=np.uint64)
+_FACTORS = _random.integers(1, 1 << 63, REGISTERS, dtype=np.uint64) | np.uint64(1)
 
 
 def registers(sets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -216,19 +219,23 @@ def _open_pairs(
     asking = rows.where("component <> main").select(
         *fields, F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"), F.lit(True).alias("asks")
     )
-    least = percent / 100 - ESTIMATE_MARGIN
+    rough, fine = percent / 100 - BAND_MARGIN, percent / 100 - MARGIN
+    banded = BANDS * BAND_REGISTERS
 
     def propose(group: pd.DataFrame) -> pd.DataFrame:
         there = group[~group.asks]
         table = np.frombuffer(b"".join(there.registers), np.uint16).reshape(len(there), -1)
+        table_banded = np.ascontiguousarray(table[:, :banded])
         keys, component = there.set_key.to_numpy(), there.component.to_numpy()
         n = there.n_shingles.to_numpy()
         found = []
         for row in group[group.asks].itertuples():
-            like = estimated_similarity(np.frombuffer(row.registers, np.uint16), table, row.n_shingles, n)
+            own = np.frombuffer(row.registers, np.uint16)
+            like = estimated_similarity(own[:banded], table_banded, row.n_shingles, n)
             fits = 100 * np.minimum(n, row.n_shingles) >= percent * np.maximum(n, row.n_shingles)
-            near = np.flatnonzero((like >= least) & fits & (keys != row.set_key))
-            near = near[np.argsort(-like[near], kind="stable")][first:end]
+            near = np.flatnonzero((like >= rough) & fits & (keys != row.set_key))
+            like = estimated_similarity(own, table[near], row.n_shingles, n[near])
+            near = near[np.argsort(-like, kind="stable")][: (like >= fine).sum()][first:end]
             found += [(row.set_key, keys[i]) for i in near if component[i] != row.component]
         return pd.DataFrame(found, columns=["a", "b"])
 
