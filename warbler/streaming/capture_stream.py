@@ -17,13 +17,12 @@ Outputs:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
     BooleanType,
     LongType,
@@ -37,7 +36,7 @@ from warbler.functions.text import words
 from warbler.operators import retweets as R
 from warbler.operators import text as X
 from warbler.operators import tweets as W
-from warbler.operators.capture import tweets_ext_with_receipt
+from warbler.operators.capture import first_received, tweets_ext_with_receipt
 from warbler.sources.commit_log import CommitLog, new_part_name
 
 CAPTURE_SCHEMA = "value string, file_name string, line_no bigint, received_at timestamp"
@@ -201,51 +200,26 @@ def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     return _ingested(spark, output, "quarantine").select("file_name", "line_no", "value")
 
 
-def _first_copy_emitter(columns: list[str]):
-    """The per-id state function; built in a factory so executors need no import of
-    this package to run it (it is shipped by value)."""
-
-    def emit(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        # Emit the id's earliest copy in this batch unless the id was emitted before.
-        # Chunks are folded into a running minimum, so a hot id never has all of
-        # its rows in memory at once.
-        order = ["received_at", "file_name", "line_no"]
-        best = None
-        for chunk in batches:
-            if state.exists or chunk.empty:
-                continue
-            candidates = chunk if best is None else pd.concat([best, chunk])
-            best = candidates.sort_values(order, kind="mergesort").head(1)
-        if best is None:
-            return
-        state.update((True,))
-        yield best[columns]
-
-    return emit
-
-
 def first_copies_stream(
     capture: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Append each tweet id once, its first-arriving copy; later copies are dropped.
 
-    The emitted ids are kept in the state store (one flag per id), so a
-    redelivery is recognised however late it arrives, across restarts.
+    A batch's first copies are those of the batch job, without the ids that earlier
+    batches published, so a redelivery is recognised however late it arrives, across
+    restarts. A replayed batch publishes the same rows under the same batch id.
     """
-    tweets = tweets_ext_with_receipt(capture)
-    firsts = tweets.groupBy("tweet_id").applyInPandasWithState(
-        _first_copy_emitter(list(W.TWEET_EXT_COLUMNS)),
-        outputStructType=TWEET_EXT_SCHEMA,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        earlier = _log_entries(batch.sparkSession, output, TWEET_EXT_SCHEMA)
+        earlier = earlier.where(F.col("batch_id") < batch_id).select("tweet_id")
+        fresh = first_received(batch).join(earlier, "tweet_id", "left_anti")
+        _append_to_log(output)(fresh.select(*W.TWEET_EXT_COLUMNS), batch_id)
+
     writer = (
-        firsts.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", output)
+        tweets_ext_with_receipt(capture)
+        .writeStream.outputMode("append")
+        .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
     return _start(writer, trigger)
@@ -253,7 +227,8 @@ def first_copies_stream(
 
 def read_first_copies(spark: SparkSession, output: str) -> DataFrame:
     """The first copies written by ``first_copies_stream`` (one row per tweet id)."""
-    return spark.read.schema(TWEET_EXT_SCHEMA).parquet(output)
+    rows = _log_entries(spark, output, TWEET_EXT_SCHEMA)
+    return rows.select(*W.TWEET_EXT_COLUMNS).dropDuplicates(["tweet_id"])
 
 
 # ---------------------------------------------------------------- result logs
@@ -271,9 +246,21 @@ def _append_to_log(
     return publish
 
 
-def _log_entries(spark: SparkSession, log: str) -> DataFrame:
-    entries = spark.read.parquet(f"{log}/entries")
-    return entries.withColumn("batch_id", F.col("batch_id").cast("bigint"))
+def _log_entries(spark: SparkSession, log: str, schema: StructType) -> DataFrame:
+    """All entries of a log with their batch id; none if no batch has published rows yet."""
+    stamped = StructType([*schema.fields, StructField("batch_id", LongType())])
+    try:
+        return spark.read.schema(stamped).parquet(f"{log}/entries")
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], stamped)
+        raise
+
+
+def _log_schema(*columns: str) -> StructType:
+    """Texts are strings; ids and counts are 64-bit integers."""
+    texts = ("bigram", "word")
+    return StructType([StructField(c, StringType() if c in texts else LongType()) for c in columns])
 
 
 def current_counts(
@@ -284,7 +271,7 @@ def current_counts(
     Reads the newest committed snapshot and only the log partitions of later
     batches; a key's current count is its row of the highest batch id.
     """
-    entries = _log_entries(spark, log)
+    entries = _log_entries(spark, log, _log_schema(*keys, count_col))
     if upto is not None:
         entries = entries.where(F.col("batch_id") <= upto)
     snapshot = CommitLog(spark, f"{log}/commits").latest("snapshot", at_most=upto)
@@ -400,7 +387,7 @@ def current_ranking(spark: SparkSession, log: str) -> DataFrame:
     The latest batch id is read first (one value), so the scan is pruned to that
     batch's partition.
     """
-    entries = _log_entries(spark, log)
+    entries = _log_entries(spark, log, _log_schema(R.AUTHOR, R.TWEET, "retweet_count"))
     latest = entries.agg(F.max("batch_id")).first()[0]
     return (
         entries.where(F.col("batch_id") == latest)

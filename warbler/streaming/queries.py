@@ -17,8 +17,14 @@ from warbler.streaming import capture_stream as CS
 _UNTIL_DONE = {"availableNow": True}
 
 
+def _table(data_dir: str, name: str) -> str:
+    """A glob that names the table alone, whether it is one file or a folder of part files; a
+    file stream refuses the plain path of a single file."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def _capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CS.read_capture_stream(spark, data_dir, file_glob="tweet_capture.parquet")
+    return CS.read_capture_stream(spark, _table(data_dir, "tweet_capture"))
 
 
 def language_filter_stream(spark: SparkSession, data_dir: str, language: str = "es") -> DataFrame:
@@ -84,7 +90,7 @@ def most_retweeted_stream(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running word counts of arriving text lines; returns the final counts."""
     root = work_dir(spark, "word_count_stream")
-    lines = CS.read_text_stream(spark, data_dir, file_glob="text_lines.parquet")
+    lines = CS.read_text_stream(spark, _table(data_dir, "text_lines"))
     query = CS.word_counts_stream(lines, f"{root}/log", f"{root}/checkpoint", _UNTIL_DONE)
     query.awaitTermination()
     return CS.current_counts(spark, f"{root}/log", ["word"], "word_count")
