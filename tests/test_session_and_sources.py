@@ -1,9 +1,9 @@
-"""Working folders under the checkpoint folder, and spreading of few-task scans."""
+"""Working folders under the checkpoint folder, and scans that move rows only on request."""
 
 from __future__ import annotations
 
 from warbler.session import checkpoint_root, work_dir
-from warbler.sources.tables import read_capture, spread_small_scan
+from warbler.sources.tables import read_capture
 
 
 def test_work_dirs_are_new_folders_under_the_checkpoint_folder(spark):
@@ -13,19 +13,11 @@ def test_work_dirs_are_new_folders_under_the_checkpoint_folder(spark):
     assert first.startswith(root) and second.startswith(root)
 
 
-def test_few_task_scans_are_spread_and_wide_ones_kept(spark):
-    target = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread_small_scan(narrow).rdd.getNumPartitions() == target
-    wide = spark.range(100).repartition(target + 3)
-    assert spread_small_scan(wide).rdd.getNumPartitions() == target + 3
-
-
-def test_spreading_keeps_every_row(spark, data_root):
-    capture = read_capture(spark, str(data_root / "odd"))
-    direct = spark.read.parquet(str(data_root / "odd" / "tweet_capture.parquet"))
-    assert capture.count() == direct.count()
-    assert capture.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+def test_scans_move_rows_only_when_asked(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    plan = read_capture(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert read_capture(spark, data_dir, tasks=5).rdd.getNumPartitions() == 5
 
 
 def test_build_session_applies_the_runtime_defaults(spark):

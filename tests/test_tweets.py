@@ -6,11 +6,13 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from sample_capture import LINES
 
 from warbler.operators import retweets as R
 from warbler.operators import text as X
 from warbler.operators import tweets as W
+from warbler.operators.ranking import global_position
 
 
 @pytest.fixture(scope="module")
@@ -126,6 +128,28 @@ def test_rank_is_consecutive_across_partitions(spark):
     assert [(r.retweeted_tweet_id, r.retweet_count) for r in got] == expected
 
 
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_positions_are_consecutive_over_many_rows(spark, reuse):
+    rows = spark.range(300_000).withColumn("extra", F.sha2(F.col("id").cast("string").cast("binary"), 256))
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        ranked = global_position(rows, [F.xxhash64("id"), F.col("id")])
+        seen = ranked.agg(F.countDistinct("rank"), F.min("rank"), F.max("rank")).first()
+        assert tuple(seen) == (300_000, 1, 300_000)
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+
+
+def test_top_bigrams_by_hour(spark):
+    rows = [("es", 3_600_000, "uno dos"), ("es", 7_199_999, "uno dos"), ("es", 7_200_000, "uno dos tres"), ("ES", 0, "a b")]
+    tweets = spark.createDataFrame(rows, "language string, timestamp_ms bigint, text string")
+    got = X.top_bigrams_by_hour(tweets).withColumn("hour", F.unix_timestamp("hour_start") / 3600)
+    assert {(r.language, r.hour, r["rank"], r.bigram_count) for r in got.collect()} == {
+        ("es", 1, 1, 2), ("es", 2, 1, 1), ("es", 2, 2, 1), ("ES", 0, 1, 1)
+    }
+
+
 def test_best_tweet_per_user_matches_brute_force(spark):
     rows = [(t % 17, t % 5) for t in range(300)] + [(3, 9), (3, 9), (4, 9)]
     rts = spark.createDataFrame(rows, "retweeted_tweet_id bigint, retweeted_user_id bigint")

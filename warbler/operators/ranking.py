@@ -7,9 +7,8 @@
   per map task, not all of its rows.
 * ``global_position``: consecutive 1-based positions over a total order. A
   window with no partition would pull every row into one task; instead the rows
-  are range-partitioned, numbered inside each sorted partition, and shifted by
-  the sizes of the partitions before them. The offsets table has one row per
-  partition, so broadcasting it is bounded by the partition count.
+  are range-partitioned, numbered inside each sorted partition, written once, and
+  shifted by the sizes of the partitions before them.
 """
 
 from __future__ import annotations
@@ -19,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from warbler.sources.tables import written
+
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     """The first k rows of ``df`` in ``order`` (a feature: top-k reports)."""
@@ -43,26 +44,24 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "rank")
     """Add ``name``: the 1-based position of each row when sorted by ``order``.
 
     ``order`` must be a total order (ties broken down to a unique key) for the
-    positions to be deterministic. Rows are range-partitioned into a fixed
-    number of partitions (``spark.sql.shuffle.partitions``; a fixed count is
-    never coalesced, so partition ids mean the same in both branches below).
-    Partition sizes are counted without sorting; each partition is sorted once,
-    and ``monotonically_increasing_id`` then gives a row's place within it in
-    its lower 33 bits.
+    positions to be deterministic. Range boundaries are sampled, so a second run of the
+    partitioning may place them elsewhere. The numbered rows are therefore written once,
+    and both the partition sizes and the result come from that table.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
-    # One row per partition: the number of rows in all earlier partitions.
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_before"),
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = written(
+        ranged.withColumn("_part", F.spark_partition_id()).withColumn(
+            # The lower 33 bits count the rows of a partition.
+            "_pos",
+            F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1,
+        ),
+        "numbered-rows",
     )
-    numbered = ranged.sortWithinPartitions(*order).withColumn(
-        "_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        numbered.groupBy("_part")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     )
     return (
         numbered.join(F.broadcast(offsets), "_part")

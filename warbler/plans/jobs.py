@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from warbler.operators import retweets as R
 from warbler.operators import text as X
 from warbler.operators import tweets as W
+from warbler.operators.capture import rejected_lines
 from warbler.session import build_session
-from warbler.sources.tables import spread_small_scan
 from warbler.sources.files import (
     BIGRAM_LINE,
     LANGUAGE_FOLDER,
@@ -41,12 +41,7 @@ from warbler.sources.files import (
     write_tuples,
     write_tweets_json,
 )
-
-
-def _json_lines(spark: SparkSession, inputs: Sequence[str] | str) -> DataFrame:
-    """Raw lines to be parsed; a few-task scan (small or unsplittable files) is
-    spread over the cluster first, because the parse dominates the cost."""
-    return spread_small_scan(read_lines(spark, inputs))
+from warbler.sources.tables import read_capture
 
 
 @dataclass
@@ -67,7 +62,7 @@ def language_filter_job(
 ) -> JobReport:
     """Write every valid tweet tagged ``language`` as one JSON object per line."""
     start = time.monotonic()
-    tweets = W.filter_language(W.ingest_tweets(_json_lines(spark, inputs)), language)
+    tweets = W.filter_language(W.ingest_tweets(read_lines(spark, inputs)), language)
     write_tweets_json(tweets, output, html_safe=html_safe)
     return JobReport(output, time.monotonic() - start)
 
@@ -82,7 +77,7 @@ def requested_languages_job(
     """
     start = time.monotonic()
     tags = lang_tags.where(F.col("requested")).select(F.col("lang").alias("language"))
-    tweets = W.ingest_tweets(_json_lines(spark, inputs)).join(tags, "language", "left_semi")
+    tweets = W.ingest_tweets(read_lines(spark, inputs)).join(tags, "language", "left_semi")
     write_tweets_json(tweets.select(*W.TWEET_COLUMNS), output, folder_per_language=True)
     return JobReport(output, time.monotonic() - start)
 
@@ -97,33 +92,39 @@ def ingest_job(
     inside the files; the folder key is a copy.
     """
     start = time.monotonic()
-    lines = _json_lines(spark, inputs)
+    lines = read_lines(spark, inputs)
     tweets = W.ingest_tweets_ext(lines) if extended else W.ingest_tweets(lines)
-    tweets.withColumn(LANGUAGE_FOLDER, F.col("language")).write.partitionBy(
-        LANGUAGE_FOLDER
-    ).parquet(output)
+    tagged = tweets.withColumn(LANGUAGE_FOLDER, F.col("language"))
+    # Each tag's rows meet in a few tasks first, so a folder gets a few files, not one a task.
+    tagged.hint("rebalance", LANGUAGE_FOLDER).write.partitionBy(LANGUAGE_FOLDER).parquet(output)
     return JobReport(output, time.monotonic() - start)
 
 
 def quarantine_job(spark: SparkSession, output: str, inputs: Sequence[str] | str) -> JobReport:
     """Write every line the six-column ingest rejects, with the file it came from."""
     start = time.monotonic()
-    # The file name is taken at the scan, before any spreading shuffle.
-    lines = spread_small_scan(
-        read_lines(spark, inputs).withColumn("file_name", F.input_file_name())
-    )
+    lines = read_lines(spark, inputs).withColumn("file_name", F.input_file_name())
     parsed = W.parse_lines(lines, keep=("file_name", "value"))
     parsed.where(~W.is_valid_tweet()).select("file_name", "value").write.parquet(output)
     return JobReport(output, time.monotonic() - start)
 
 
+def quarantine_capture_job(spark: SparkSession, output: str, data_dir: str) -> JobReport:
+    """Write ``file_name``, ``line_no`` and ``value`` of every line of the capture table that the
+    six-column ingest rejects."""
+    start = time.monotonic()
+    rejected_lines(read_capture(spark, data_dir)).write.parquet(output)
+    return JobReport(output, time.monotonic() - start)
+
+
+
 def top_bigrams_job(
     spark: SparkSession, language: str, output: str, inputs: Sequence[str] | str, k: int = 10
 ) -> JobReport:
     """Write the k most frequent bigrams of the original tweets tagged ``language``,
     one ``(count,bigram)`` line each, highest count first, in a single file."""
     start = time.monotonic()
-    tweets = W.ingest_tweets_ext(_json_lines(spark, inputs))
+    tweets = W.ingest_tweets_ext(read_lines(spark, inputs))
     originals = W.filter_language(W.original_tweets(tweets), language).select("text")
     top = X.top_bigrams(X.bigram_counts(originals), k).coalesce(1)
     write_tuples(top, BIGRAM_LINE, ["bigram_count", "bigram"], output)
@@ -135,7 +136,7 @@ def most_retweeted_job(
 ) -> JobReport:
     """Write ``(user,(tweet,count))`` for each of the k most retweeted authors."""
     start = time.monotonic()
-    retweets = W.retweets(W.ingest_tweets_ext(_json_lines(spark, inputs)))
+    retweets = W.retweets(W.ingest_tweets_ext(read_lines(spark, inputs)))
     best = R.most_retweeted(retweets.select(R.TWEET, R.AUTHOR), k)
     write_tuples(best, MOST_RETWEETED_LINE, [R.AUTHOR, R.TWEET, "retweet_count"], output)
     return JobReport(output, time.monotonic() - start)

@@ -49,7 +49,11 @@ def write_tweets_json(
         out = tweets.select(export_json(html=True).alias("value"), *folder)
     else:
         out = tweets.select(*[F.col(c).alias(k) for k, c in EXPORT_KEYS], *folder)
-    writer = out.write.partitionBy(LANGUAGE_FOLDER) if folder_per_language else out.write
+    if folder_per_language:
+        # Each tag's rows meet in a few tasks first, so a folder gets a few files, not one a task.
+        writer = out.hint("rebalance", LANGUAGE_FOLDER).write.partitionBy(LANGUAGE_FOLDER)
+    else:
+        writer = out.write
     if html_safe:
         writer.text(path)
     else:
