@@ -27,7 +27,7 @@ is assumed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from warbler.operators.capture import first_received, tweets_ext_with_receipt
@@ -122,24 +122,32 @@ class TweetStore:
             .select(*_PART_COLUMNS)
         )
         self._commit(changes, version, "delta")
-        deltas = sum(1 for c in live if c.kind == "delta") + 1
-        if deltas >= self.compact_every:
-            version += 1
-            rows, _ = self._live_rows()
-            self._commit(first_received(rows).select(*_PART_COLUMNS), version, "base")
         return version
 
+    def compact(self) -> None:
+        """Write the current rows as a new base once ``compact_every`` deltas have gathered.
+
+        Separate from ``merge``: if it fails, the store reads as before and can be compacted later.
+        """
+        rows, live = self._live_rows()
+        if sum(c.kind == "delta" for c in live) >= self.compact_every:
+            self._commit(first_received(rows).select(*_PART_COLUMNS), live[-1].version + 1, "base")
+
 
 def merge_capture_in_batches(store: TweetStore, capture: DataFrame, batches: int) -> int:
     """Merge the whole capture as ``batches`` groups of whole files.
 
-    Files are grouped by a hash of their name, so every file lands in exactly one
-    group and no file list is gathered on the driver.
+    Groups are ranges of file names, so a scan can skip the row groups of other ranges. Only
+    the first name of each range comes to the driver; the window over names has a row a file.
     """
+    files = capture.select("file_name").distinct()
+    ranges = files.withColumn("group", F.ntile(batches).over(Window.orderBy("file_name")))
+    starts = [r[0] for r in ranges.groupBy("group").agg(F.min("file_name")).orderBy("group").select(F.col("min(file_name)")).collect()]
     version = 0
-    bucket = F.pmod(F.xxhash64("file_name"), F.lit(batches))
-    for b in range(batches):
-        version = store.merge(capture.where(bucket == b))
+    for start, end in zip(starts, [*starts[1:], None], strict=True):
+        rows = capture.where(F.col("file_name") >= start)
+        version = store.merge(rows if end is None else rows.where(F.col("file_name") < end))
+        store.compact()
     return version
 
 

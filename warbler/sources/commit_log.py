@@ -9,10 +9,14 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+COMMIT_SCHEMA = "version bigint, part string, kind string, committed_at timestamp"
+
+
 class CommitLog:
     """Commit rows ``(version, part, kind, committed_at)`` stored at ``path``."""
 
@@ -23,9 +27,9 @@ class CommitLog:
     def rows(self) -> DataFrame | None:
         """All commit rows, or None before the first commit."""
         try:
-            return self.spark.read.parquet(self.path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path)
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
                 return None
             raise
 
