@@ -45,6 +45,7 @@ CASES = [
     (RQ.most_retweeted_dedup, RQ.MOST_RETWEETED_DEDUP_SQL),
     (RQ.conflicting_tweet_authors, RQ.CONFLICTING_TWEET_AUTHORS_SQL),
     (XQ.word_counts, XQ.WORD_COUNTS_SQL),
+    (XQ.word_count_per_file, XQ.WORD_COUNT_PER_FILE_SQL),
     (XQ.text_words, XQ.TEXT_WORDS_SQL),
     (XQ.vocabulary_size, XQ.VOCABULARY_SIZE_SQL),
     (XQ.top_words, XQ.TOP_WORDS_SQL),

@@ -118,3 +118,22 @@ def top_bigrams_per_language(counts_by_language: DataFrame, k: int = 10) -> Data
     return ranked.select(
         "language", F.col("rank").cast("int").alias("rank"), "bigram", "bigram_count"
     )
+
+
+def top_bigrams_by_hour(tweets_ext: DataFrame, k: int = 10) -> DataFrame:
+    """The k most frequent bigrams of each language tag and hour of tweet time, ranked 1..k.
+
+    ``hour_start`` begins the UTC hour that holds ``timestamp_ms``. Tweets timed outside the
+    years 1 to 9999 have no timestamp and are left out.
+    """
+    hour = F.col("timestamp_ms") - F.pmod("timestamp_ms", F.lit(3_600_000))
+    dated = tweets_ext.where(F.col("timestamp_ms").between(-62_135_596_800_000, 253_402_300_799_999))
+    counts = (
+        bigrams(dated.withColumn("hour_start", F.timestamp_millis(hour)), keep=("language", "hour_start"))
+        .groupBy("language", "hour_start", "bigram")
+        .agg(F.count(F.lit(1)).alias("bigram_count"))
+    )
+    order = [F.desc("bigram_count"), F.asc("bigram")]
+    ranked = top_k_per_group(counts, k, group=["language", "hour_start"], order=order, rank_col="rank")
+    rank = F.col("rank").cast("int").alias("rank")
+    return ranked.select("language", "hour_start", rank, "bigram", "bigram_count")

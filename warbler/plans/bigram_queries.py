@@ -45,6 +45,11 @@ def approx_top_bigrams(
     return A.approx_top_counts(occurrences, "bigram", k, epsilon)
 
 
+def top_bigrams_by_hour(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The most frequent bigrams of original tweets for each language and hour, to show trends."""
+    return X.top_bigrams_by_hour(original_tweets(spark, data_dir), k)
+
+
 # Equivalent DuckDB SQL stating what each query above returns; the tests compare.
 _BIGRAMS = (S.PARSED, S.TWEETS_EXT, S.TOKENS, S.BIGRAMS)
 

@@ -17,6 +17,12 @@ def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.word_counts(read_text_lines(spark, data_dir).select("value"))
 
 
+def word_count_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count of every normalised word within each corpus file, to compare books."""
+    rows = read_text_lines(spark, data_dir).select("file_name", F.explode(words("value")).alias("word"))
+    return rows.groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("word_count"))
+
+
 def text_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word occurrence with its file, line and position."""
     return X.text_words(read_text_lines(spark, data_dir))
@@ -43,6 +49,11 @@ WORD_COUNTS_SQL = S.with_ctes(
     S.WORDS, body="SELECT word, count(*) AS word_count FROM words GROUP BY word"
 )
 
+WORD_COUNT_PER_FILE_SQL = S.with_ctes(
+    S.WORDS,
+    body="SELECT file_name, word, count(*) AS word_count FROM words GROUP BY file_name, word",
+)
+
 TEXT_WORDS_SQL = S.with_ctes(
     S.WORDS, body="SELECT file_name, line_no, position::INTEGER AS position, word FROM words"
 )
