@@ -62,13 +62,18 @@ class Windows:
         return text_arrays.mix((self.sums[start + length] - self.sums[start]) * self.inverse[start])
 
 
+def _stretches(starts: np.ndarray, n: int) -> Iterator[tuple[int, int]]:
+    """Start and end of each stretch of ``n`` rows; none if there are no rows."""
+    return zip(starts, [*starts[1:], n][: len(starts)], strict=True)
+
+
 def _dealt(doc_ids: np.ndarray, part: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
     """Rows of keys by part, each with its documents and how many keys each has."""
     order = np.lexsort((doc_ids, part))
     doc_ids, part, keys = doc_ids[order], part[order], keys[order]
     rows = []
     starts = np.flatnonzero(np.concatenate((np.ones(min(1, len(part)), bool), part[1:] != part[:-1])))
-    for a, b in zip(starts, np.append(starts[1:], len(part)), strict=True):
+    for a, b in _stretches(starts, len(part)):
         ids, counts = np.unique(doc_ids[a:b], return_counts=True)
         rows.append((int(part[a]), ids.tobytes(), counts.astype(np.int32).tobytes(), keys[a:b].tobytes()))
     columns = list(zip(*rows, strict=True)) or [()] * 4
@@ -108,7 +113,7 @@ def _marks(docs: np.ndarray, keys: np.ndarray, repeated: np.ndarray, compared: n
     chosen = chosen[np.argsort(docs[chosen], kind="stable")]
     starts = np.flatnonzero(_new(docs[chosen])) if len(chosen) else np.zeros(0, np.int64)
     rows = []
-    for a, b in zip(starts, np.append(starts[1:], len(chosen)), strict=True):
+    for a, b in _stretches(starts, len(chosen)):
         own = chosen[a:b]
         rows.append((docs[own[0]], keys[own][repeated[own]].tobytes(), keys[own][compared[own]].tobytes()))
     return pd.DataFrame(rows, columns=["doc_id", "repeated", "compared"])
