@@ -1,27 +1,14 @@
-"""Readers of the corpus tables, and intermediate tables in the shared folder."""
+"""The corpus table, and the shared helper for intermediate tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from warbler.session import work_dir
-from warbler.sources.tables import read_table
+from warbler.sources.tables import read_table, written
+
+__all__ = ["read_documents", "written"]
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``documents``: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``."""
     return read_table(spark, data_dir, "documents")
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as a table in the session's shared checkpoint folder and read back.
-
-    Later steps read the stored rows instead of computing them again, so the lineage stays
-    short and a lost executor costs only the tasks it was running. The folder is new for every
-    call and stays until the cluster clears its checkpoint folder, because results that are
-    still to be computed may read it.
-    """
-    spark = df.sparkSession
-    path = work_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
