@@ -58,7 +58,9 @@ def test_core_plans_stay_in_the_jvm_and_parse_once(spark, sf, query):
     plan = final_plan(query(spark, sf))
     assert not PYTHON_NODES.search(plan)
     # Each capture line is parsed exactly once, however many branches use it.
-    assert plan.count("from_json(") == (0 if query.__module__.endswith("text_queries") else 1)
+    # The full ranking parses while it writes its numbered rows; the final plan reads those.
+    parsed_before = query is RQ.rank_retweeted_tweets or query.__module__.endswith("text_queries")
+    assert plan.count("from_json(") == (0 if parsed_before else 1)
 
 
 def test_most_retweeted_scans_the_capture_once(spark, sf):
