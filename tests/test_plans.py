@@ -67,7 +67,7 @@ def test_most_retweeted_scans_the_capture_once(spark, sf):
     plan = final_plan(RQ.most_retweeted(spark, sf))
     assert plan.count("FileScan parquet") == 1
     assert "ReusedExchange" in plan
-    assert "BroadcastHashJoin LeftSemi" in plan or "BroadcastHashJoin" in plan
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", plan)
 
 
 def test_capture_scan_reads_only_the_needed_columns(spark, sf):

@@ -34,6 +34,7 @@ CASES = [
     (BQ.bigram_counts_by_language, BQ.BIGRAM_COUNTS_BY_LANGUAGE_SQL),
     (BQ.top_bigrams_per_language, BQ.TOP_BIGRAMS_PER_LANGUAGE_SQL),
     (RQ.retweets_per_user, RQ.RETWEETS_PER_USER_SQL),
+    (RQ.retweets_per_user_late, RQ.RETWEETS_PER_USER_LATE_SQL),
     (RQ.retweets_per_tweet, RQ.RETWEETS_PER_TWEET_SQL),
     (RQ.tweet_authors, RQ.TWEET_AUTHORS_SQL),
     (RQ.attach_authors, RQ.ATTACH_AUTHORS_SQL),

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from warbler.plans import retweet_queries as RQ
 from warbler.plans import text_queries as XQ
 from warbler.plans import tweet_queries as TQ
 from warbler.operators.capture import tweets_ext_with_receipt
+from warbler.operators.retweets import most_retweeted
+from warbler.operators.tweets import ingest_tweets_ext, retweets
 from warbler.sources.tables import read_capture
 from warbler.streaming import capture_stream as CS
 
@@ -151,6 +155,44 @@ def test_running_counts_and_ranking_after_restart(spark, scratch, odd, arriving)
     assert _bag(CS.current_ranking(spark, logs["ranking"])) == _bag(RQ.most_retweeted(spark, d))
 
 
+# Made up for the test: the (tweet, author) pairs that arriving retweets name. Author 3 enters
+# with a tweet of the first batch, and author 4 is named with a tweet of author 2.
+RETWEET_BATCHES = [
+    [(10, 1)] * 3 + [(20, 2)] * 2 + [(30, 3)],
+    [(31, 3), (32, 3)],
+    [(20, 4)] * 3,
+    [(20, 2)] * 5,
+]
+
+
+def test_every_ranking_equals_the_batch_ranking_of_the_rows_so_far(spark, scratch):
+    source, log, ck = scratch / "source", str(scratch / "log"), str(scratch / "ck")
+    source.mkdir()
+    leaders = []
+    for i, pairs in enumerate(RETWEET_BATCHES):
+        lines = [
+            json.dumps(
+                {
+                    "id": n,
+                    "text": "RT",
+                    "user": {"id": 9, "name": "reader", "followers_count": 1},
+                    "lang": "es",
+                    "timestamp_ms": "1",
+                    "retweeted_status": {"id": tweet, "user": {"id": author}},
+                }
+            )
+            for n, (tweet, author) in enumerate(pairs)
+        ]
+        pq.write_table(pa.table({"value": lines}), source / f"part-{i}.parquet")
+        capture = CS.read_capture_stream(spark, str(source))
+        CS.most_retweeted_stream(capture, log, ck, 2, UNTIL_DONE).awaitTermination()
+        so_far = retweets(ingest_tweets_ext(spark.read.parquet(str(source))))
+        ranking = _bag(CS.current_ranking(spark, log))
+        assert ranking == _bag(most_retweeted(so_far, 2))
+        leaders.append(sorted(author for author, _, _ in ranking))
+    assert leaders == [[1, 2], [1, 3], [1, 3], [1, 2]]
+
+
 def test_replayed_batch_in_a_counts_log_changes_nothing(spark, scratch):
     log = str(scratch / "log")
     publish = CS._append_to_log(log)

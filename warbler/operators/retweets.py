@@ -21,9 +21,6 @@ from warbler.operators.ranking import global_position, top_k, top_k_per_group
 TWEET = "retweeted_tweet_id"
 AUTHOR = "retweeted_user_id"
 
-# Most restricted users a semi-join ships to every task as a broadcast.
-BROADCAST_USER_LIMIT = 100_000
-
 
 def retweet_pairs(retweets: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """``(by..., retweeted_tweet_id, retweeted_user_id, n)``: retweet rows per pair."""
@@ -35,6 +32,20 @@ def retweets_per_user(retweets: DataFrame) -> DataFrame:
     return retweets.groupBy(AUTHOR).agg(F.count(F.lit(1)).alias("retweet_count"))
 
 
+def retweets_per_user_by_lateness(retweets: DataFrame, lateness_seconds: int) -> DataFrame:
+    """``(retweeted_user_id, retweet_count, late_count)`` over retweet rows with ``received_at``.
+
+    A row is late if it was received more than ``lateness_seconds`` after its own tweet
+    time; ``retweet_count`` leaves late rows out. A row without receipt time is not late.
+    """
+    # As decimals, since a time as sent may be any 64-bit number.
+    latest = (F.col("timestamp_ms").cast("decimal(20,0)") + lateness_seconds * 1000) * 1000
+    late = F.coalesce(F.unix_micros("received_at") > latest, F.lit(False))
+    return retweets.groupBy(AUTHOR).agg(
+        F.count_if(~late).alias("retweet_count"), F.count_if(late).alias("late_count")
+    )
+
+
 def retweets_per_tweet(retweets: DataFrame) -> DataFrame:
     """``(retweeted_tweet_id, retweet_count)`` over all retweet rows."""
     return retweets.groupBy(TWEET).agg(F.count(F.lit(1)).alias("retweet_count"))
@@ -45,17 +56,11 @@ def tweet_authors(retweets: DataFrame) -> DataFrame:
     return retweets.select(TWEET, AUTHOR).distinct()
 
 
-def attach_authors(tweet_counts: DataFrame, authors: DataFrame) -> DataFrame:
-    """Join per-tweet counts to every author the tweet is named with."""
-    return tweet_counts.join(authors, TWEET, "inner").select(TWEET, AUTHOR, "retweet_count")
-
-
 def pairs_with_tweet_counts(pairs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Add each pair's full tweet count (summed over all authors of the tweet).
 
-    Same rows as ``attach_authors(retweets_per_tweet, tweet_authors)`` but from one
-    aggregate of the input: a window over the already aggregated pairs replaces a
-    second scan and a join.
+    A window over the already aggregated pairs replaces a second scan and a join of
+    tweet counts to authors.
     """
     w = Window.partitionBy(*by, TWEET)
     return pairs.select(*by, TWEET, AUTHOR, F.sum("n").over(w).alias("retweet_count"))
@@ -72,20 +77,10 @@ def best_tweet_per_user(counted: DataFrame, by: tuple[str, ...] = ()) -> DataFra
     return best.select(*by, AUTHOR, TWEET, "retweet_count")
 
 
-def restrict_to_users(
-    df: DataFrame, users: DataFrame, max_users: int | None = None, on: tuple[str, ...] = ()
-) -> DataFrame:
-    """Keep rows whose author is in ``users`` (a left semi-join).
-
-    ``max_users`` is a proven upper bound on the rows of ``users`` (for example
-    the k of a top-k). Under ``BROADCAST_USER_LIMIT`` the list is broadcast;
-    otherwise the planner chooses by measured size.
-    """
+def restrict_to_users(df: DataFrame, users: DataFrame, on: tuple[str, ...] = ()) -> DataFrame:
+    """Keep rows whose author is in ``users``; the planner chooses the join by size."""
     keys = [*on, AUTHOR]
-    right = users.select(*keys)
-    if max_users is not None and max_users <= BROADCAST_USER_LIMIT:
-        right = F.broadcast(right)
-    return df.join(right, keys, "left_semi")
+    return df.join(users.select(*keys), keys, "left_semi")
 
 
 def top_retweeted_users(per_user: DataFrame, k: int = 10) -> DataFrame:
@@ -104,18 +99,12 @@ def most_retweeted(retweets: DataFrame, k: int = 10) -> DataFrame:
     """For each of the k most retweeted authors, their most retweeted tweet and its count.
 
     One aggregate of the input feeds both branches: the author totals (for the
-    top k) and the per-tweet window; the top-k list is at most k rows, so the
-    semi-join broadcasts it.
+    top k) and the per-tweet window.
     """
-    return most_retweeted_from_pairs(retweet_pairs(retweets), k)
-
-
-def most_retweeted_from_pairs(pairs: DataFrame, k: int = 10) -> DataFrame:
-    """``most_retweeted`` from ``(retweeted_tweet_id, retweeted_user_id, n)`` pair counts."""
+    pairs = retweet_pairs(retweets)
     totals = pairs.groupBy(AUTHOR).agg(F.sum("n").alias("retweet_count"))
     top = top_retweeted_users(totals, k)
-    counted = pairs_with_tweet_counts(pairs)
-    return best_tweet_per_user(restrict_to_users(counted, top, max_users=k))
+    return best_tweet_per_user(restrict_to_users(pairs_with_tweet_counts(pairs), top))
 
 
 def most_retweeted_per_language(retweets: DataFrame, k: int = 10) -> DataFrame:

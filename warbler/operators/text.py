@@ -22,16 +22,6 @@ from warbler.functions import text as T
 from warbler.operators.ranking import top_k, top_k_per_group
 
 
-def normalize_text(df: DataFrame, column: str = "text") -> DataFrame:
-    """Trim characters at or below U+0020 from both ends of ``column``, then lower-case."""
-    return df.withColumn(column, T.normalize(column))
-
-
-def split_words(df: DataFrame, column: str = "value") -> DataFrame:
-    """One row per raw space-separated piece of ``column`` (not yet normalised)."""
-    return df.select(F.explode(T.space_split(column)).alias("word"))
-
-
 def text_words(lines: DataFrame, column: str = "value") -> DataFrame:
     """Every normalised word occurrence with its file, line and 1-based position."""
     return lines.select(
@@ -63,11 +53,6 @@ def top_words(counts: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts, k, [F.desc("word_count"), F.asc("word")])
 
 
-def tokenize(df: DataFrame, column: str = "text", out: str = "tokens") -> DataFrame:
-    """Add the token array of ``column``."""
-    return df.withColumn(out, T.tokens(column))
-
-
 def tweet_tokens(tweets_ext: DataFrame) -> DataFrame:
     """``(tweet_id, language, tokens)`` for every row of a ten-column tweet table."""
     return tweets_ext.select("tweet_id", "language", T.tokens("text").alias("tokens"))

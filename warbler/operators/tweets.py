@@ -82,11 +82,6 @@ def is_valid_tweet_ext() -> Column:
     return is_valid_tweet() & F.col("followers_count").isNotNull()
 
 
-def drop_invalid(df: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Drop rows where any required column is null (a failed parse or cast)."""
-    return df.dropna(subset=list(required))
-
-
 def retweet_lineage(parsed: DataFrame) -> DataFrame:
     """Add ``is_retweet``, ``retweeted_user_id`` and ``retweeted_tweet_id``.
 
@@ -163,8 +158,3 @@ def original_tweets(tweets_ext: DataFrame) -> DataFrame:
 def retweets(tweets_ext: DataFrame) -> DataFrame:
     """Rows that are retweets, of every language, self-retweets included."""
     return tweets_ext.where(F.col("is_retweet"))
-
-
-def project_fields(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Narrow a tweet table to the named columns."""
-    return df.select(*columns)

@@ -10,6 +10,7 @@ from warbler.operators import retweets as R
 from warbler.operators import tweets as W
 from warbler.plans import capture_sql as S
 from warbler.plans.tweet_queries import dedup_tweets_ext, retweets
+from warbler.sources.tables import read_capture
 
 
 def _retweet_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +22,14 @@ def retweets_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.retweets_per_user(_retweet_keys(spark, data_dir))
 
 
+def retweets_per_user_late(
+    spark: SparkSession, data_dir: str, lateness_seconds: int = 300
+) -> DataFrame:
+    """Retweet rows per original author, with those received late counted apart."""
+    tweets = W.ingest_tweets_ext(read_capture(spark, data_dir), keep=("received_at",))
+    return R.retweets_per_user_by_lateness(W.retweets(tweets), lateness_seconds)
+
+
 def retweets_per_tweet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retweet rows per original tweet."""
     return R.retweets_per_tweet(_retweet_keys(spark, data_dir))
@@ -90,6 +99,18 @@ RETWEETS_PER_USER_SQL = S.with_ctes(
 SELECT retweeted_user_id, count(*) AS retweet_count FROM retweets GROUP BY retweeted_user_id""",
 )
 
+RETWEETS_PER_USER_LATE_SQL = S.with_ctes(
+    *_RETWEETS,
+    body="""
+SELECT retweeted_user_id, count(*) FILTER (WHERE NOT late) AS retweet_count,
+       count(*) FILTER (WHERE late) AS late_count
+FROM (
+  SELECT retweeted_user_id,
+         epoch_us(received_at) > (timestamp_ms::HUGEINT + 300000) * 1000 AS late
+  FROM retweets
+) GROUP BY retweeted_user_id""",
+)
+
 RETWEETS_PER_TWEET_SQL = S.with_ctes(
     *_RETWEETS,
     body="""

@@ -358,39 +358,82 @@ def most_retweeted_stream(
 ) -> StreamingQuery:
     """Republish the most-retweeted ranking after every batch.
 
-    The state is the per-(tweet, author) retweet count; after each batch the full
-    pair table (complete mode) is ranked with the batch operators and the k rows
-    are appended to ``log`` under the batch id.
+    The state holds the count of every tweet, with the authors it is named with, and of
+    every author. Counts only grow. So the new ranking can only hold authors of the last
+    one and authors whose count changed, and an author's best tweet is the last best one
+    or one whose count changed. A batch ranks just those, and looks up the earlier tweets
+    only of authors that enter the ranking. ``k`` must stay the same for one ``log``.
     """
-    rts = W.retweets(W.ingest_tweets_ext(capture)).select(R.TWEET, R.AUTHOR)
-    pairs = R.retweet_pairs(rts)
+    none = F.lit(None).cast("bigint")
+    tweet, author = F.col(R.TWEET), F.col(R.AUTHOR)
+    counted = F.array(
+        F.struct(tweet.alias("tweet"), none.alias("user"), author.alias("author")),
+        F.struct(none.alias("tweet"), author.alias("user"), none.alias("author")),
+    )
+    counts = (
+        W.retweets(W.ingest_tweets_ext(capture))
+        .select(F.inline(counted))
+        .groupBy("tweet", "user")
+        .agg(F.count(F.lit(1)).alias("n"), F.collect_set("author").alias("authors"))
+    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            ranked = R.most_retweeted_from_pairs(batch, k)
-            _append_to_log(log)(ranked, batch_id)
+            _append_to_log(f"{log}/tweets")(_changed_tweets(batch), batch_id)
+            _append_to_log(log)(_next_ranking(batch, batch_id, log, k), batch_id)
         finally:
             batch.unpersist()
 
     writer = (
-        pairs.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
     return _start(writer, trigger)
 
 
-def current_ranking(spark: SparkSession, log: str) -> DataFrame:
-    """The ranking published by the latest batch of a most-retweeted log.
+def _changed_tweets(batch: DataFrame) -> DataFrame:
+    """The new count of every tweet that a batch changed, for each of its authors."""
+    return batch.where("tweet is not null").select(
+        F.explode("authors").alias(R.AUTHOR),
+        F.col("tweet").alias(R.TWEET),
+        F.col("n").alias("retweet_count"),
+    )
 
-    The latest batch id is read first (one value), so the scan is pruned to that
-    batch's partition.
+
+def _next_ranking(batch: DataFrame, batch_id: int, log: str, k: int) -> DataFrame:
+    """The ranking after a batch, from the one before it and what the batch changed."""
+    spark = batch.sparkSession
+    tweet_columns = (R.AUTHOR, R.TWEET, "retweet_count")
+    before = _latest_ranking(spark, log, batch_id)
+    changed = batch.where("user is not null").select(F.col("user").alias(R.AUTHOR), "n")
+    totals = before.select(R.AUTHOR, F.col("author_count").alias("n")).union(changed)
+    top = R.top_retweeted_users(totals.groupBy(R.AUTHOR).agg(F.max("n").alias("retweet_count")), k)
+    # At most k ids.
+    entered = [row[0] for row in top.join(before, R.AUTHOR, "left_anti").select(R.AUTHOR).collect()]
+    tweets = before.select(*tweet_columns).union(_changed_tweets(batch))
+    if entered:
+        earlier = _log_entries(spark, f"{log}/tweets", _log_schema(*tweet_columns))
+        earlier = earlier.where((F.col("batch_id") < batch_id) & F.col(R.AUTHOR).isin(entered))
+        tweets = tweets.union(earlier.select(*tweet_columns))
+    best = R.best_tweet_per_user(R.restrict_to_users(tweets, top))
+    return best.join(top.withColumnRenamed("retweet_count", "author_count"), R.AUTHOR)
+
+
+def _latest_ranking(spark: SparkSession, log: str, before: int | None = None) -> DataFrame:
+    """The ranking of the latest batch, or of the latest one ``before`` a batch.
+
+    The batch id is read first (one value), so the scan is pruned to that batch's partition.
     """
-    entries = _log_entries(spark, log, _log_schema(R.AUTHOR, R.TWEET, "retweet_count"))
+    columns = (R.AUTHOR, R.TWEET, "retweet_count", "author_count")
+    entries = _log_entries(spark, log, _log_schema(*columns))
+    if before is not None:
+        entries = entries.where(F.col("batch_id") < before)
     latest = entries.agg(F.max("batch_id")).first()[0]
-    return (
-        entries.where(F.col("batch_id") == latest)
-        .select(R.AUTHOR, R.TWEET, "retweet_count")
-        .distinct()
-    )
+    return entries.where(F.col("batch_id") == latest).select(*columns).distinct()
+
+
+def current_ranking(spark: SparkSession, log: str) -> DataFrame:
+    """The ranking published by the latest batch of a most-retweeted log."""
+    return _latest_ranking(spark, log).drop("author_count")
