@@ -194,6 +194,13 @@ def encode_documents(docs: DataFrame, bpe: ByteBPE) -> DataFrame:
     )
 
 
+def _id_arrays(lists: pa.ListArray) -> list[np.ndarray]:
+    """The ids of each row, read from the column's own buffer; a null row has none."""
+    values = lists.flatten().to_numpy().astype("<u4")
+    ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+    return np.split(values, ends[:-1]) if len(lists) else []
+
+
 def decode_documents(encoded: DataFrame, bpe: ByteBPE) -> DataFrame:
     """The ``decoded`` bytes of rows of ``encode_documents``, with ``doc_id``, the number of tokens
     and ``ids_sha256``, the digest of the ids as little-endian unsigned 32-bit integers, by which
@@ -205,7 +212,7 @@ def decode_documents(encoded: DataFrame, bpe: ByteBPE) -> DataFrame:
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 part = batch.slice(first, 1000)
-                ids = [np.asarray(x or [], "<u4") for x in part["token_ids"].to_pylist()]
+                ids = _id_arrays(part["token_ids"])
                 yield pa.RecordBatch.from_arrays(
                     [
                         part["doc_id"],
