@@ -13,18 +13,18 @@ import heapq
 import os
 import struct
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from warbler.llm import text_arrays
+from warbler.llm.pretokens import distinct_pieces, runs, spread
 from warbler.llm.tables import read_documents
 
-#: The split pattern that belongs to the vocabulary.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
 #: Encoded pre-tokens that a Python worker remembers: the latest, and as many before them.
@@ -83,30 +83,32 @@ class PerfectHash:
 class ByteBPE:
     """Encoder and decoder for one vocabulary: ``tokens`` by ascending ``ids``, lower ids merge first."""
 
-    def __init__(self, tokens: list[bytes], ids: list[int], pattern: str = PATTERN) -> None:
-        self.tokens, self.ids, self.pattern = tokens, ids, pattern
+    def __init__(self, tokens: list[bytes], ids: list[int]) -> None:
+        self.tokens, self.ids = tokens, ids
         self.hash = PerfectHash(tokens)
         self._start()
 
     def _start(self) -> None:
-        self.split = regex.compile(self.pattern).findall
-        self.by_id = dict(zip(self.ids, self.tokens, strict=True))
         self.ranks = dict(zip(self.tokens, self.ids, strict=True))
         self.memory: dict[str, bytes] = _Remembered(self)
+        self.sizes = np.full(max(self.ids, default=0) + 1, -1)
+        self.sizes[self.ids] = list(map(len, self.tokens))
+        self.begins = np.cumsum(self.sizes.clip(0)) - self.sizes.clip(0)
+        self.bytes = np.frombuffer(b"".join(self.tokens), np.uint8)
 
     def __getstate__(self) -> tuple:
-        return self.tokens, self.ids, self.pattern, self.hash
+        return self.tokens, self.ids, self.hash
 
     def __setstate__(self, state: tuple) -> None:
-        self.tokens, self.ids, self.pattern, self.hash = state
+        self.tokens, self.ids, self.hash = state
         self._start()
 
     @classmethod
-    def from_file(cls, path: str, pattern: str = PATTERN) -> ByteBPE:
+    def from_file(cls, path: str) -> ByteBPE:
         """Read lines of a base64 token and its rank. The file is read where this is called."""
         with open(path, "rb") as lines:
             ranks = sorted((int(rank), base64.b64decode(token)) for token, rank in map(bytes.split, lines))
-        return cls([token for _, token in ranks], [rank for rank, _ in ranks], pattern)
+        return cls([token for _, token in ranks], [rank for rank, _ in ranks])
 
     def whole(self, token: bytes) -> int | None:
         """The id of a pre-token that is a vocabulary entry."""
@@ -117,10 +119,14 @@ class ByteBPE:
         """The ids of a pre-token that is no vocabulary entry."""
         n, rank = len(piece), self.ranks.get
         end, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        heap = [(r, i, i + 2) for i in range(n - 1) if (r := rank(piece[i : i + 2])) is not None]
+        # A pair is one number: its rank, where it begins, and where it ends.
+        width = n.bit_length()
+        low, high = (1 << width) - 1, 2 * width
+        heap = [r << high | i << width | i + 2 for i in range(n - 1) if (r := rank(piece[i : i + 2])) is not None]
         heapq.heapify(heap)
         while heap:
-            _, i, stop = heapq.heappop(heap)
+            pair = heapq.heappop(heap)
+            i, stop = pair >> width & low, pair & low
             middle = end[i]
             # Stale entries name parts that have been merged since.
             if not middle or middle >= n or end[middle] != stop:
@@ -129,21 +135,26 @@ class ByteBPE:
             if stop < n:
                 before[stop] = i
                 if (r := rank(piece[i : end[stop]])) is not None:
-                    heapq.heappush(heap, (r, i, end[stop]))
+                    heapq.heappush(heap, r << high | i << width | end[stop])
             if (j := before[i]) >= 0 and (r := rank(piece[j:stop])) is not None:
-                heapq.heappush(heap, (r, j, stop))
+                heapq.heappush(heap, r << high | j << width | stop)
         ids, i = [], 0
         while i < n:
             ids.append(rank(piece[i : end[i]]))
             i = end[i]
         return ids
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.memory.__getitem__, self.split(text)))
+    def encode(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts that lie end to end as UTF-8, and the bounds of each text's ids."""
+        pieces, which, counts = distinct_pieces(data, at)
+        return spread(list(map(self.memory.__getitem__, pieces)), which, counts)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.by_id.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of ids, end to end, and how many each id has."""
+        sizes = self.sizes[ids]
+        if (sizes < 0).any():
+            raise ValueError(f"no token has the id {ids[sizes < 0][0]}")
+        return self.bytes[runs(self.begins[ids], sizes)], sizes
 
 
 class _Remembered(dict):
@@ -179,28 +190,16 @@ def encode_documents(docs: DataFrame, bpe: ByteBPE) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = shared.value
         for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                part = batch.slice(first, 1000)
-                ids = [bpe.encode(text or "") for text in part["text"].to_pylist()]
-                ends = np.cumsum([0, *map(len, ids)]) // 4
-                values = pa.array(np.frombuffer(b"".join(ids), "<u4").astype(np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)],
-                    ["doc_id", "token_ids"],
-                )
+            for first, end, data, at in text_arrays.slices(batch["text"]):
+                ids, ends = bpe.encode(data, at)
+                lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([batch["doc_id"][first:end], lists], ["doc_id", "token_ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         encode, "doc_id long, token_ids array<int>"
     )
 
 
-def _id_arrays(lists: pa.ListArray) -> list[np.ndarray]:
-    """The ids of each row, read from the column's own buffer; a null row has none."""
-    values = lists.flatten().to_numpy().astype("<u4")
-    ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
-    return np.split(values, ends[:-1]) if len(lists) else []
-
-
 def decode_documents(encoded: DataFrame, bpe: ByteBPE) -> DataFrame:
     """The ``decoded`` bytes of rows of ``encode_documents``, with ``doc_id``, the number of tokens
     and ``ids_sha256``, the digest of the ids as little-endian unsigned 32-bit integers, by which
@@ -212,14 +211,15 @@ def decode_documents(encoded: DataFrame, bpe: ByteBPE) -> DataFrame:
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 part = batch.slice(first, 1000)
-                ids = _id_arrays(part["token_ids"])
+                ids = part["token_ids"].flatten().to_numpy().astype("<u4")
+                counts = part["token_ids"].value_lengths().fill_null(0).to_numpy()
+                ends = np.concatenate(([0], np.cumsum(counts)))
+                text, sizes = bpe.decode(ids)
+                stops = np.concatenate(([0], np.cumsum(sizes)))[ends]
+                digests = [hashlib.sha256(ids[i:j]).hexdigest() for i, j in pairwise(ends.tolist())]
+                decoded = [text[i:j].tobytes() for i, j in pairwise(stops.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        part["doc_id"],
-                        pa.array(map(len, ids), pa.int64()),
-                        pa.array([hashlib.sha256(x).hexdigest() for x in ids], pa.string()),
-                        pa.array([bpe.decode(x.tolist()) for x in ids], pa.binary()),
-                    ],
+                    [part["doc_id"], pa.array(counts, pa.int64()), pa.array(digests, pa.string()), pa.array(decoded, pa.binary())],
                     ["doc_id", "n_tokens", "ids_sha256", "decoded"],
                 )
 

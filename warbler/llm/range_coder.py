@@ -8,6 +8,8 @@ weights follow how often each has been right. One numpy operation serves a token
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
 BLOCK_TOKENS = 2048
@@ -23,15 +25,20 @@ _BY_SIZE = 1 << 26
 _REFRESH = 16
 #: Weight of a prediction that is right with probability (i + 1/2) / 1024, against _BY_SIZE.
 _ODDS = ((np.arange(1024) + 0.5) / (1023.5 - np.arange(1024)).clip(8) * _BY_SIZE).astype(_U)
-_TOP, _BOTTOM, _WORD = _U(1 << 48), _U(1 << 40), _U(16)
+_TOP, _BOTTOM, _WORD, _NONE = _U(1 << 48), _U(1 << 40), _U(16), _U(0)
 
 
 class _Model:
+    """The state of all blocks. Tables with a row for each size class are kept flat, so that one
+    index serves all of them."""
+
     def __init__(self, n_blocks: int) -> None:
+        self.n_blocks = n_blocks
         self.lane = np.arange(n_blocks)
+        self.slots = self.lane * BLOCK_TOKENS
         self.after_one = np.full(n_blocks * BLOCK_TOKENS, -1, np.int32)
         self.after_two = np.full(n_blocks * BLOCK_TOKENS, -1, np.int32)
-        self.counts = np.ones((_CLASSES, n_blocks))
+        self.counts = np.ones(_CLASSES * n_blocks)
         self.right_one = np.full(n_blocks, 1 << 13, np.int64)
         self.right_two = np.full(n_blocks, 1 << 15, np.int64)
         self.last = self.before_last = np.zeros(n_blocks, np.int64)
@@ -39,27 +46,31 @@ class _Model:
 
     def predict(self) -> None:
         if self.step % _REFRESH == 0:
-            self.unit = (self.counts * (_BY_SIZE / self.counts.sum(axis=0))).astype(_U) >> _SHIFT
-            self.unit += _U(1)
-            widths = self.unit << _SHIFT
-            self.start = np.cumsum(widths, axis=0) - widths
-            self.sized = self.start[-1] + widths[-1]
+            counts = self.counts.reshape(_CLASSES, -1)
+            unit = ((counts * (_BY_SIZE / counts.sum(axis=0))).astype(_U) >> _SHIFT) + _U(1)
+            widths = unit << _SHIFT
+            self.starts = np.cumsum(widths, axis=0) - widths
+            self.sized = self.starts[-1] + widths[-1]
+            self.unit, self.start = unit.ravel(), self.starts.ravel()
         self.step += 1
-        lane = self.lane * BLOCK_TOKENS
-        self.at_one = lane + (self.last * 40503 >> 5) % BLOCK_TOKENS
-        self.at_two = lane + (self.last * 40503 + self.before_last * 30011 >> 4) % BLOCK_TOKENS
-        self.one, self.two = self.after_one[self.at_one], self.after_two[self.at_two]
-        self.weight_one = _ODDS[self.right_one >> 6] * (self.one >= 0)
-        self.weight_two = _ODDS[self.right_two >> 6] * (self.two >= 0)
+        hashed = self.last * 40503
+        self.at_one = self.slots + (hashed >> 5 & BLOCK_TOKENS - 1)
+        self.at_two = self.slots + (hashed + self.before_last * 30011 >> 4 & BLOCK_TOKENS - 1)
+        self.one = self.after_one.take(self.at_one).astype(np.int64)
+        self.two = self.after_two.take(self.at_two).astype(np.int64)
+        self.weight_one = np.where(self.one >= 0, _ODDS.take(self.right_one >> 6), _NONE)
+        self.weight_two = np.where(self.two >= 0, _ODDS.take(self.right_two >> 6), _NONE)
         self.total = self.sized + self.weight_one + self.weight_two
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids begin among all ids, and how much room they have."""
-        size = _CLASS[ids]
-        unit = self.unit[size, self.lane]
-        begin = self.start[size, self.lane] + (ids - _BELOW[size]).astype(_U) * unit
-        begin += self.weight_one * (self.one < ids) + self.weight_two * (self.two < ids)
-        return begin, unit + self.weight_one * (self.one == ids) + self.weight_two * (self.two == ids)
+        begin, room, self.of_class = self._sized(ids)
+        self.hit_one, self.hit_two = self.one == ids, self.two == ids
+        begin += np.where(self.one < ids, self.weight_one, _NONE)
+        begin += np.where(self.two < ids, self.weight_two, _NONE)
+        room += np.where(self.hit_one, self.weight_one, _NONE)
+        room += np.where(self.hit_two, self.weight_two, _NONE)
+        return begin, room
 
     def find(self, value: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold the values."""
@@ -67,35 +78,47 @@ class _Model:
         low, high = np.minimum(self.one, self.two), np.maximum(self.one, self.two)
         weight_low = np.where(swap, self.weight_two, self.weight_one)
         weight_high = np.where(swap, self.weight_one, self.weight_two)
-        low_begin, low_unit = self._sized(np.maximum(low, 0))
-        high_begin, high_unit = self._sized(np.maximum(high, 0))
+        low_begin, low_unit, _ = self._sized(np.maximum(low, 0))
+        high_begin, high_unit, _ = self._sized(np.maximum(high, 0))
         high_begin += weight_low
-        is_low = (low >= 0) & (value >= low_begin) & (value < low_begin + low_unit + weight_low)
-        is_high = (high >= 0) & (value >= high_begin) & (value < high_begin + high_unit + weight_high)
-        rest = value - weight_low * (value >= low_begin + low_unit + weight_low)
-        rest -= weight_high * (value >= high_begin + high_unit + weight_high)
-        size = (self.start <= rest).sum(axis=0) - 1
-        ids = _BELOW[size] + ((rest - self.start[size, self.lane]) // self.unit[size, self.lane]).astype(np.int64)
+        low_end, high_end = low_begin + low_unit + weight_low, high_begin + high_unit + weight_high
+        past_low, past_high = value >= low_end, value >= high_end
+        is_low = (low >= 0) & (value >= low_begin) & ~past_low
+        is_high = (high >= 0) & (value >= high_begin) & ~past_high
+        rest = value - np.where(past_low, weight_low, _NONE) - np.where(past_high, weight_high, _NONE)
+        size = (self.starts <= rest).sum(axis=0, dtype=np.int8).astype(np.int64) - 1
+        at = size * self.n_blocks + self.lane
+        ids = _BELOW.take(size) + ((rest - self.start.take(at)) // self.unit.take(at)).astype(np.int64)
         return np.where(is_low, low, np.where(is_high, high, ids))
 
-    def _sized(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        size = _CLASS[ids]
-        unit = self.unit[size, self.lane]
-        return self.start[size, self.lane] + (ids - _BELOW[size]).astype(_U) * unit, unit
+    def _sized(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and room of ids by their size alone, and the index of their classes."""
+        size = _CLASS.take(ids)
+        at = size * self.n_blocks + self.lane
+        unit = self.unit.take(at)
+        return self.start.take(at) + (ids - _BELOW.take(size)).astype(_U) * unit, unit, at
 
     def learn(self, ids: np.ndarray) -> None:
-        self.counts[_CLASS[ids], self.lane] += 4
-        for right, guess in ((self.right_one, self.one), (self.right_two, self.two)):
-            right += np.where(guess == ids, (1 << 16) - 64 - right, -right) * (guess >= 0) >> 5
+        """Take in the ids that ``interval`` was last asked for."""
+        self.counts[self.of_class] += 4
+        for right, guess, hit in ((self.right_one, self.one, self.hit_one), (self.right_two, self.two, self.hit_two)):
+            right += np.where(guess >= 0, np.where(hit, (1 << 16) - 64, 0) - right >> 5, 0)
         self.after_one[self.at_one] = ids
         self.after_two[self.at_two] = ids
         self.before_last, self.last = self.last, ids
 
 
-def _ready(low: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Blocks whose top word is settled, and those that must give up width to settle it."""
-    settled = (low ^ (low + width)) < _TOP
-    return settled, ~settled & (width < _BOTTOM)
+def _settled(low: np.ndarray, width: np.ndarray, among: np.ndarray | None = None) -> np.ndarray:
+    """Blocks whose top word is settled. Those with too little width left give it up to settle theirs."""
+    some_low, some_width = (low, width) if among is None else (low[among], width[among])
+    differs = (some_low ^ (some_low + some_width)) >= _TOP
+    out = np.flatnonzero(~differs | (some_width < _BOTTOM))
+    forced = out[differs[out]]
+    if among is not None:
+        out, forced = among[out], among[forced]
+    if len(forced):
+        width[forced] = (~low[forced] + _U(1)) & (_BOTTOM - _U(1))
+    return out
 
 
 def encode_blocks(ids: np.ndarray) -> list[bytes]:
@@ -109,7 +132,9 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
     steps[: len(ids)] = ids
     model = _Model(n_blocks)
     low, width = np.zeros(n_blocks, _U), np.full(n_blocks, (1 << 64) - 1, _U)
-    words, n_words = np.zeros((n_blocks, 64), np.uint16), np.zeros(n_blocks, np.int64)
+    number = np.min_scalar_type(n_blocks)
+    # Settled words with their blocks, in the order in which they come up.
+    words, blocks = [], []
     for now in np.ascontiguousarray(steps.reshape(n_blocks, BLOCK_TOKENS).T):
         model.predict()
         begin, room = model.interval(now)
@@ -117,25 +142,21 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
         low += begin * width
         width *= room
         model.learn(now)
-        while True:
-            settled, forced = _ready(low, width)
-            if forced.any():
-                width[forced] = (~low[forced] + _U(1)) & (_BOTTOM - _U(1))
-                settled |= forced
-            out = np.flatnonzero(settled)
-            if not len(out):
-                break
-            if n_words.max() + 8 > words.shape[1]:
-                words = np.concatenate((words, np.zeros_like(words)), axis=1)
-            words[out, n_words[out]] = low[out] >> _U(48)
-            n_words[out] += 1
+        out = _settled(low, width)
+        while len(out):
+            words.append((low[out] >> _U(48)).astype("<u2"))
+            blocks.append(out.astype(number))
             low[out] <<= _WORD
             width[out] <<= _WORD
+            out = _settled(low, width, out)
     for _ in range(4):
-        words[model.lane, n_words] = low >> _U(48)
-        n_words += 1
+        words.append((low >> _U(48)).astype("<u2"))
+        blocks.append(model.lane.astype(number))
         low <<= _WORD
-    return [row[:n].astype("<u2").tobytes() for row, n in zip(words, n_words, strict=True)]
+    of_block = np.concatenate(blocks)
+    data = np.concatenate(words)[np.argsort(of_block, kind="stable")].tobytes()
+    ends = 2 * np.cumsum(np.bincount(of_block, minlength=n_blocks))
+    return [data[i:j] for i, j in pairwise([0, *ends.tolist()])]
 
 
 def decode_blocks(payloads: list[bytes]) -> np.ndarray:
@@ -162,16 +183,11 @@ def decode_blocks(payloads: list[bytes]) -> np.ndarray:
         width *= room
         model.learn(now)
         steps[step] = now
-        while True:
-            settled, forced = _ready(low, width)
-            if forced.any():
-                width[forced] = (~low[forced] + _U(1)) & (_BOTTOM - _U(1))
-                settled |= forced
-            out = np.flatnonzero(settled)
-            if not len(out):
-                break
+        out = _settled(low, width)
+        while len(out):
             code[out] = (code[out] << _WORD) | data[at[out]]
             at[out] += 1
             low[out] <<= _WORD
             width[out] <<= _WORD
+            out = _settled(low, width, out)
     return steps.T.ravel()

@@ -9,17 +9,20 @@ parts, and parts are ranges of ``doc_id``.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from warbler.llm.byte_bpe import MEMORY_ENTRIES, PATTERN
+from warbler.llm import text_arrays
+from warbler.llm.byte_bpe import MEMORY_ENTRIES
+from warbler.llm.pretokens import distinct_pieces, spread
 from warbler.llm.range_coder import BLOCK_TOKENS, decode_blocks, encode_blocks
 from warbler.llm.tables import read_documents
 from warbler.session import work_dir
@@ -42,26 +45,26 @@ class PieceTokenizer:
     def __init__(self, definition: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.library = Tokenizer.from_str(definition)
-        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.split = regex.compile(PATTERN).findall
+        self.special = [t.content.encode() for t in self.library.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        pieces = [self.split(text) for text in texts]
-        missing = list(set().union(*pieces).difference(self.known))
-        if len(self.known) + len(missing) > 2 * MEMORY_ENTRIES:
-            self.known = {}
-            missing = list(set().union(*pieces))
-        for piece, found in zip(missing, self.library.encode_batch_fast(missing, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
-        return [
+    def encode(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts that lie end to end as UTF-8, and the bounds of each text's ids."""
+        whole = data.tobytes()
+        if any(name in whole for name in self.special):
             # A special token's name inside a text is one id, which crosses the split pattern.
-            np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-            if any(name in text for name in self.special)
-            else b"".join(map(self.known.__getitem__, own))
-            for text, own in zip(texts, pieces, strict=True)
-        ]
+            texts = [whole[i:j].decode() for i, j in pairwise(at.tolist())]
+            return spread(self._ask(texts), np.arange(len(texts)), np.ones(len(texts), np.int64))
+        pieces, which, counts = distinct_pieces(data, at)
+        missing = [piece for piece in pieces if piece not in self.known]
+        if len(self.known) + len(missing) > 2 * MEMORY_ENTRIES:
+            self.known, missing = {}, pieces
+        self.known.update(zip(missing, self._ask(missing), strict=True))
+        return spread(list(map(self.known.__getitem__, pieces)), which, counts)
+
+    def _ask(self, texts: list[str]) -> list[bytes]:
+        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
+        return [struct.pack(f"<{len(x)}I", *x) for x in (encoding.ids for encoding in found)]
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = END_ID) -> None:
@@ -80,14 +83,17 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, ends = PieceTokenizer(definition.value), np.array(bounds, np.int64)
-        closing = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                ids = [x + closing for x in tokenizer.encode([text or "" for text in part["text"].to_pylist()])]
-                place = np.searchsorted(ends, part["doc_id"].fill_null(-(1 << 63)).to_numpy(), "right")
+            place = np.searchsorted(ends, batch["doc_id"].fill_null(-(1 << 63)).to_numpy(), "right").astype(np.int32)
+            for first, end, data, at in text_arrays.slices(batch["text"]):
+                ids, bounds_of = tokenizer.encode(data, at)
+                ids = np.insert(ids, bounds_of[1:], end_id)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(place.astype(np.int32)), part["doc_id"], pa.array(map(_narrow, ids), pa.binary())],
+                    [
+                        pa.array(place[first:end]),
+                        batch["doc_id"][first:end],
+                        pa.array(_narrow(ids, bounds_of + np.arange(len(bounds_of))), pa.binary()),
+                    ],
                     ["part", "doc_id", "ids"],
                 )
 
@@ -113,10 +119,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     ordered.mapInArrow(pack, SEGMENTS).write.parquet(path)
 
 
-def _narrow(ids: bytes) -> bytes:
-    """Ids in two bytes each where they fit, led by the width."""
-    values = np.frombuffer(ids, "<u4")
-    return b"\x02" + values.astype("<u2").tobytes() if values.max() < 1 << 16 else b"\x04" + ids
+def _narrow(ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """The ids between bounds, in two bytes each where all fit, led by the width."""
+    width = 2 if ids.max() < 1 << 16 else 4
+    data, lead = ids.astype(f"<u{width}").tobytes(), bytes([width])
+    return [lead + data[width * i : width * j] for i, j in pairwise(bounds.tolist())]
 
 
 def _wide(data: bytes) -> np.ndarray:
