@@ -60,46 +60,44 @@ class _Model:
         self.two = self.after_two.take(self.at_two).astype(np.int64)
         self.weight_one = np.where(self.one >= 0, _ODDS.take(self.right_one >> 6), _NONE)
         self.weight_two = np.where(self.two >= 0, _ODDS.take(self.right_two >> 6), _NONE)
-        self.total = self.sized + self.weight_one + self.weight_two
+        # Where both name the same id, the first has the weight of both.
+        same = self.one == self.two
+        self.weight_one += np.where(same, self.weight_two, _NONE)
+        self.weight_two = np.where(same, _NONE, self.weight_two)
+        self.named = self.weight_one + self.weight_two
+        self.total = self.sized + self.named
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the ids begin among all ids, and how much room they have."""
-        begin, room, self.of_class = self._sized(ids)
+        """Where the ids begin and how much room they have: the two named ids come first, then all
+        ids by size."""
+        size = _CLASS.take(ids)
+        self.of_class = size * self.n_blocks + self.lane
+        unit = self.unit.take(self.of_class)
+        begin = self.named + self.start.take(self.of_class) + (ids - _BELOW.take(size)).astype(_U) * unit
         self.hit_one, self.hit_two = self.one == ids, self.two == ids
-        begin += np.where(self.one < ids, self.weight_one, _NONE)
-        begin += np.where(self.two < ids, self.weight_two, _NONE)
-        room += np.where(self.hit_one, self.weight_one, _NONE)
-        room += np.where(self.hit_two, self.weight_two, _NONE)
-        return begin, room
-
-    def find(self, value: np.ndarray) -> np.ndarray:
-        """The ids whose intervals hold the values."""
-        swap = self.one > self.two
-        low, high = np.minimum(self.one, self.two), np.maximum(self.one, self.two)
-        weight_low = np.where(swap, self.weight_two, self.weight_one)
-        weight_high = np.where(swap, self.weight_one, self.weight_two)
-        low_begin, low_unit, _ = self._sized(np.maximum(low, 0))
-        high_begin, high_unit, _ = self._sized(np.maximum(high, 0))
-        high_begin += weight_low
-        low_end, high_end = low_begin + low_unit + weight_low, high_begin + high_unit + weight_high
-        past_low, past_high = value >= low_end, value >= high_end
-        is_low = (low >= 0) & (value >= low_begin) & ~past_low
-        is_high = (high >= 0) & (value >= high_begin) & ~past_high
-        rest = value - np.where(past_low, weight_low, _NONE) - np.where(past_high, weight_high, _NONE)
+        return self._among_named(self.hit_one, self.hit_two, begin, unit)
+
+    def find(self, value: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids whose intervals hold the values, and what ``interval`` says of them."""
+        is_one, is_named = value < self.weight_one, value < self.named
+        rest = np.where(is_named, _NONE, value - self.named)
         size = (self.starts <= rest).sum(axis=0, dtype=np.int8).astype(np.int64) - 1
         at = size * self.n_blocks + self.lane
-        ids = _BELOW.take(size) + ((rest - self.start.take(at)) // self.unit.take(at)).astype(np.int64)
-        return np.where(is_low, low, np.where(is_high, high, ids))
+        unit, start = self.unit.take(at), self.start.take(at)
+        nth = (rest - start) // unit
+        ids = np.where(is_one, self.one, np.where(is_named, self.two, _BELOW.take(size) + nth.astype(np.int64)))
+        self.of_class = _CLASS.take(ids) * self.n_blocks + self.lane
+        self.hit_one, self.hit_two = self.one == ids, self.two == ids
+        return ids, *self._among_named(is_one, is_named, self.named + start + nth * unit, unit)
 
-    def _sized(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start and room of ids by their size alone, and the index of their classes."""
-        size = _CLASS.take(ids)
-        at = size * self.n_blocks + self.lane
-        unit = self.unit.take(at)
-        return self.start.take(at) + (ids - _BELOW.take(size)).astype(_U) * unit, unit, at
+    def _among_named(
+        self, is_one: np.ndarray, is_two: np.ndarray, begin: np.ndarray, room: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        begin = np.where(is_one, _NONE, np.where(is_two, self.weight_one, begin))
+        return begin, np.where(is_one, self.weight_one, np.where(is_two, self.weight_two, room))
 
     def learn(self, ids: np.ndarray) -> None:
-        """Take in the ids that ``interval`` was last asked for."""
+        """Take in the ids that ``interval`` or ``find`` last dealt with."""
         self.counts[self.of_class] += 4
         for right, guess, hit in ((self.right_one, self.one, self.hit_one), (self.right_two, self.two, self.hit_two)):
             right += np.where(guess >= 0, np.where(hit, (1 << 16) - 64, 0) - right >> 5, 0)
@@ -177,8 +175,7 @@ def decode_blocks(payloads: list[bytes]) -> np.ndarray:
     for step in range(BLOCK_TOKENS):
         model.predict()
         width //= model.total
-        now = model.find(np.minimum((code - low) // width, model.total - _U(1)))
-        begin, room = model.interval(now)
+        now, begin, room = model.find(np.minimum((code - low) // width, model.total - _U(1)))
         low += begin * width
         width *= room
         model.learn(now)

@@ -43,11 +43,15 @@ class PieceTokenizer:
     only for pre-tokens that it has not seen lately."""
 
     def __init__(self, definition: str) -> None:
+        self.definition = definition
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.library = Tokenizer.from_str(definition)
         self.special = [t.content.encode() for t in self.library.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
+    def __reduce__(self) -> tuple:
+        return PieceTokenizer, (self.definition,)
+
     def encode(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts that lie end to end as UTF-8, and the bounds of each text's ids."""
         whole = data.tobytes()
@@ -76,13 +80,14 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
-        definition = spark.sparkContext.broadcast(file.read())
+        # A Python worker keeps the value, and with it the known pre-tokens, from task to task.
+        shared = spark.sparkContext.broadcast(PieceTokenizer(file.read()))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     quantiles = [i / parts for i in range(1, parts)] or [0.5]
     bounds = docs.agg(F.percentile_approx("doc_id", quantiles, 100 * parts)).first()[0] or []
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, ends = PieceTokenizer(definition.value), np.array(bounds, np.int64)
+        tokenizer, ends = shared.value, np.array(bounds, np.int64)
         for batch in batches:
             place = np.searchsorted(ends, batch["doc_id"].fill_null(-(1 << 63)).to_numpy(), "right").astype(np.int32)
             for first, end, data, at in text_arrays.slices(batch["text"]):
