@@ -7,10 +7,20 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from warbler.llm import fingerprints, licenses, line_dedup, mixing, near_duplicates, quality, repeated_passages
+from warbler.llm import (
+    fingerprints,
+    licenses,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    quality,
+    repeated_passages,
+    text_arrays,
+)
 
 SCHEMA = "doc_id bigint, text string, source string, key string, component string, _terms string"
 SPACE = " \t\n\x0b\f\r"
@@ -71,6 +81,31 @@ def test_near_duplicates_match_all_pairs(docs, texts, k):
     }
 
 
+def test_near_duplicates_join_when_the_largest_component_changes(spark):
+    """One band with components of 10, 9 and 2 members. The only link to the first is far down its
+    member's list in the second, which grows to the largest by the third."""
+    fresh = iter(range(10**6, 10**9))
+
+    def changed(numbers, start, n):
+        return [*numbers[:start], *(next(fresh) for _ in range(n)), *numbers[start + n :]]
+
+    middle = list(range(1000))
+    close = [changed(middle, 40 * i, 40) for i in range(8)]
+    apart = lambda n: [[next(fresh) for _ in range(1000)] for _ in range(n)]
+    groups = [[changed(middle, 900, 100), *apart(9)], [middle, *close], [changed(close[0], 500, 100), *apart(1)]]
+    rows = []
+    for g, group in enumerate(groups):
+        for i, numbers in enumerate(group):
+            hashes = np.sort(text_arrays.mix(np.array(numbers, np.uint64)) >> np.uint64(12))
+            signature = near_duplicates.registers(hashes, np.array([1000]))[0].tobytes()
+            rows.append((bytes([g, i]), bytes([g, 0]), 1, 21, 1000, signature, hashes.astype(np.int64).tolist()))
+    columns = "set_key binary, component binary, band bigint, n bigint, n_shingles bigint, registers binary, shingles array<bigint>"
+    table = spark.createDataFrame(rows, columns)
+    components = table.select(F.col("set_key").alias("node"), "component")
+    joined = near_duplicates._joined(table.select("set_key", "band", "n"), components, table, table, 80)
+    assert joined.select("component").distinct().count() == 1
+
+
 def test_repeated_lines_go_and_come_back(spark, docs, texts):
     def expected(ids):
         seen, out = {}, {}

@@ -35,6 +35,8 @@ REGISTERS = 512
 BAND_MARGIN, MARGIN = 0.16, 0.064
 #: Members of a band that are compared in one piece.
 BLOCK = 2000
+#: Partners of a member, in each piece, that are tested before all others.
+NEAREST = 8
 
 _random = np.random.default_rng(31)
 _SHIFTS = _random.integers(1, 1 << 52, REGISTERS, dtype=np.uint64)
@@ -158,12 +160,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
 
     star = members.select(F.col("leader").alias("a"), F.col("set_key").alias("b"))
     components = connected_components(_confirmed(star, sets, percent))
-    # Most members that missed their leader join by one of their nearest partners; what then
-    # still lies between components is tested in full.
-    for first, end in ((0, 8), (8, None)):
-        pairs = _open_pairs(members, components, classes, percent, first, end)
-        joined = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        components = connected_components(joined.union(_confirmed(pairs, sets, percent)))
+    components = _joined(members, components, classes, sets, percent)
 
     named = signed.join(components.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key"))
@@ -180,6 +177,24 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     )
 
 
+def _joined(members: DataFrame, components: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``components`` after all similar pairs that share a band have joined theirs.
+
+    Most members that missed their leader join by one of their nearest partners. Then every pair
+    that still lies between components is tested, whatever its place among a member's partners:
+    places change with the components, as those decide which member of a pair asks.
+    """
+    nearest = _open_pairs(members, components, classes, percent, NEAREST)
+    components = _linked(components, _confirmed(nearest, sets, percent))
+    others = _open_pairs(members, components, classes, percent).join(nearest, ["a", "b"], "left_anti")
+    return _linked(components, _confirmed(others, sets, percent))
+
+
+def _linked(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components`` joined by further links."""
+    return connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are similar enough."""
     one = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("of_a"))
@@ -198,10 +213,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _open_pairs(
-    members: DataFrame, components: DataFrame, classes: DataFrame, percent: int, first: int, end: int | None
+    members: DataFrame, components: DataFrame, classes: DataFrame, percent: int, nearest: int | None = None
 ) -> DataFrame:
-    """Untested pairs of different components in one band: for each member, its partners number
-    ``first`` to ``end`` by estimated similarity."""
+    """Pairs ``a`` < ``b`` of different components in one band that may be similar; with ``nearest``,
+    only those among so many partners of a member that are most similar by estimate."""
     placed = members.join(components.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key")
     )
@@ -235,8 +250,10 @@ def _open_pairs(
             fits = 100 * np.minimum(n, row.n_shingles) >= percent * np.maximum(n, row.n_shingles)
             near = np.flatnonzero((like >= rough) & fits & (keys != row.set_key))
             like = estimated_similarity(own, table[near], row.n_shingles, n[near])
-            near = near[np.argsort(-like, kind="stable")][: (like >= fine).sum()][first:end]
-            found += [(row.set_key, keys[i]) for i in near if component[i] != row.component]
+            near = near[np.argsort(-like, kind="stable")][: (like >= fine).sum()][:nearest]
+            found += [
+                (min(row.set_key, keys[i]), max(row.set_key, keys[i])) for i in near if component[i] != row.component
+            ]
         return pd.DataFrame(found, columns=["a", "b"])
 
     return written(
