@@ -174,6 +174,20 @@ def test_fingerprints_follow_the_terms(docs, texts):
     assert following == {i: texts[j] for i, j in zip(ids, [*ids[1:], ids[0]], strict=True)}
 
 
+def test_fingerprints_of_a_large_group_of_near_copies_are_alike(spark):
+    """A third of the texts are made-up near copies that differ in one word each."""
+    shared = [f"shared{i}" for i in range(120)]
+    copies = [" ".join([*shared[:i], f"slip{i}", *shared[i + 1 :]]) for i in range(40)]
+    others = [" ".join(f"other{i}x{j}" for j in range(50)) for i in range(80)]
+    docs = spark.createDataFrame(list(enumerate(copies + others)), "doc_id bigint, text string")
+    lexicon = fingerprints.build_lexicon(docs, least=0.02)
+    rows = fingerprints.with_fingerprint(docs, "text", lexicon, "own")
+    rows = fingerprints.with_successor(rows, ["own"]).select("doc_id", "own", F.col("next.own").alias("other"))
+    like = {r[0]: r[1] for r in rows.select("doc_id", fingerprints.likeness("own", "other")).collect()}
+    assert all(like[i] >= 0.5 for i in range(1, 40))
+    assert all(like[i] == 0 for i in range(41, 120))
+
+
 def test_license_phrases_and_notices(docs, texts):
     got = {texts[r.doc_id]: r for r in licenses.scan_licenses(docs).collect()}
     assert got["Released under the MIT License."].labels == "mit"

@@ -1,7 +1,8 @@
 """I-Match fingerprints: hashes of the informative terms of a text, over random sub-lexicons.
 
 Only built-in functions run here. The lexicon holds the terms whose share of documents lies in a
-band, so neither rare slips nor words that every text has count. A fingerprint has the hash of all
+band, so neither rare slips nor words that every text has count. Where one text has very many near
+copies, its own words lie above the band; such texts also take the rarest of those. A fingerprint has the hash of all
 lexicon terms of a text and hashes of those in random sub-lexicons of falling size. Small
 sub-lexicons still agree when much of a text has changed, large ones only on near copies.
 """
@@ -34,12 +35,16 @@ def terms(text: Column) -> Column:
 
 
 def build_lexicon(docs: DataFrame, least: float = LEAST_SHARE, most: float = MOST_SHARE) -> DataFrame:
-    """One row with the column ``bitmap``: an array of longs whose bit b is set if a term of the
-    band has a hash ending in b. Document frequencies cover all texts and are summed before the
-    shuffle."""
+    """One row with two arrays of longs: bit b of ``bitmap`` is set if a term of the band has a hash
+    ending in b, and ``frequent`` lists the terms above the band, rarest first. Those are few: their
+    number is at most that of an average text's terms, divided by ``most``. Document frequencies
+    cover all texts and are summed before the shuffle."""
     n_docs = docs.count()
     frequency = docs.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").count()
-    band = frequency.where(F.col("count").between(least * n_docs, most * n_docs))
+    frequency = written(frequency.where(F.col("count") >= least * n_docs), "term-frequencies")
+    band = frequency.where(F.col("count") <= most * n_docs)
+    rising = F.sort_array(F.collect_list(F.struct("count", "term")))
+    frequent = frequency.where(F.col("count") > most * n_docs).agg(F.transform(rising, lambda x: x["term"]).alias("frequent"))
     bit = F.col("term").bitwiseAND(F.lit((1 << LEXICON_BITS) - 1))
     words = band.groupBy(F.shiftright(bit, 6).alias("at")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, cast(term & 63 as int))")).alias("bits")
@@ -47,23 +52,28 @@ def build_lexicon(docs: DataFrame, least: float = LEAST_SHARE, most: float = MOS
     every = docs.sparkSession.range(1 << (LEXICON_BITS - 6)).withColumnRenamed("id", "at")
     filled = every.join(words, "at", "left").select("at", F.coalesce("bits", F.lit(0)).alias("bits"))
     ordered = F.sort_array(F.collect_list(F.struct("at", "bits")))
-    return written(filled.agg(F.transform(ordered, lambda x: x["bits"]).alias("bitmap")), "lexicon")
+    return written(filled.agg(F.transform(ordered, lambda x: x["bits"]).alias("bitmap")).crossJoin(frequent), "lexicon")
 
 
 def with_fingerprint(df: DataFrame, text: str, lexicon: DataFrame, name: str) -> DataFrame:
     """``df`` with the array column ``name``: the hash of the sorted lexicon terms of ``text``, then
-    one for each sub-lexicon, null where it has none of the terms. A text without lexicon terms is
-    named by its own hash."""
-    df = df.withColumn("_lexicon", lexicon.scalar())
+    one for each sub-lexicon, null where it has none of the terms. A text with fewer terms of the band
+    than above it also takes the rarest of those above, until it has half of both. A text with
+    neither is named by its own hash."""
+    df = df.withColumns({"_lexicon": lexicon.select("bitmap").scalar(), "_terms": terms(F.col(text))})
     known = F.filter(
-        terms(F.col(text)),
+        "_terms",
         lambda t: F.getbit(
             F.element_at("_lexicon", F.shiftright(t.bitwiseAND(F.lit((1 << LEXICON_BITS) - 1)), 6).cast("int") + 1),
             t.bitwiseAND(F.lit(63)).cast("int"),
         )
         == 1,
     )
-    df = df.withColumn("_terms", F.array_sort(known)).drop("_lexicon")
+    above = F.array_intersect(lexicon.select("frequent").scalar(), F.col("_terms"))
+    df = df.withColumns({"_terms": known, "_above": above}).drop("_lexicon")
+    missing = F.ceil((F.size("_above") - F.size("_terms")) / 2).cast("int")
+    filled = F.when(missing > 0, F.array_union("_terms", F.slice("_above", 1, missing))).otherwise(F.col("_terms"))
+    df = df.withColumn("_terms", F.array_sort(filled)).drop("_above")
     df = df.withColumns({f"_draw{d}": F.filter("_terms", _drawn(d, 1)) for d in range(DRAWS)})
     subsets = []
     for level in range(1, LEVELS + 1):
