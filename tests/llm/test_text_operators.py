@@ -196,6 +196,22 @@ def test_license_phrases_and_notices(docs, texts):
     assert (got[None].n_words, got[None].labels, got[None].score, got[None].first_word) == (0, "", 0.0, None)
 
 
+def test_wrapped_and_short_license_notices(spark):
+    """Usual headers of source files, in made-up texts."""
+    cases = {
+        "x\n# Redistribution and use in source and binary forms, with or without\n# modification, are permitted": ("bsd", [1]),
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": ("mpl", [0]),
+        "Some text.\n\nAll rights reserved.": ("proprietary", [2]),
+        "Released under the Apache License": ("apache", []),
+        "Released under the MIT License.\nReleased under the MIT License.": ("mit", [0, 1]),
+        "Released under the": ("", []),
+        "MIT License": ("mit", []),
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id bigint, text string").coalesce(1)
+    got = {r.doc_id: (r.labels, [n.line for n in r.notices]) for r in licenses.scan_licenses(docs).collect()}
+    assert [got[i] for i in range(len(cases))] == list(cases.values())
+
+
 def test_quality_separates_held_out_texts(spark):
     """The texts are made up: prose against shouting."""
     rng = random.Random(9)

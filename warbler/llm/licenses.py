@@ -1,15 +1,16 @@
-"""License scan: lines that contain most words of a license notice, and phrases that name a license.
+"""License scan: blocks of words that hold most of a license notice, and phrases that name a license.
 
-This is an exact set-similarity join of all lines with a few templates. The words of the templates
-are ordered by their frequency in the corpus. A line can hold the wanted share of a template only if
-it has one of the template's rarest words, enough words, and enough words of the template from
-that one on. Lines that pass are compared in full. Texts never move.
+This is an exact set-similarity join of all blocks of consecutive words with a few templates. Notices
+are often wrapped, so blocks run across line breaks. The words of the templates are ordered by their
+frequency in the corpus. A block can hold the wanted share of a template only if it has one of the
+template's rarest words, so only words near those are compared. Texts never move.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,13 +38,29 @@ TEMPLATES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     ],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "proprietary": ["All rights reserved. No part of this publication may be reproduced without permission"],
+    "proprietary": [
+        "All rights reserved",
+        "All rights reserved. No part of this publication may be reproduced without permission",
+    ],
+}
+
+#: Words that tell licenses with like notices apart. If a template has one of its label's, a block
+#: needs one too.
+NAMES = {
+    "apache": "apache",
+    "cc-by-nc": "nc noncommercial",
+    "cc-by-sa": "sa sharealike",
+    "gpl": "gnu gpl general",
+    "mit": "mit",
+    "mpl": "mozilla mpl",
 }
 
 #: Phrases that name a license wherever their words stand side by side.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 CONTAINMENT = 0.8
+#: A block has this many times the words of its template, to leave room for others in between.
+BLOCK_LENGTH = 2
 
 #: Bytes between words: ASCII other than letters and digits.
 _IS_WORD = np.ones(256, bool)
@@ -75,6 +92,17 @@ class _Vocabulary:
         return np.where(self.hashes[at] == words, at, -1)
 
 
+class _Template(NamedTuple):
+    """A notice: its distinct words, rarest first, how many of them a block needs, the words of a
+    block, and the words that name the license if one is needed."""
+
+    label: str
+    words: np.ndarray
+    needed: int
+    reach: int
+    names: np.ndarray | None
+
+
 def _frequencies(docs: DataFrame, vocabulary: _Vocabulary) -> np.ndarray:
     """How often each word of the vocabulary occurs in all texts."""
 
@@ -95,23 +123,35 @@ def scan_licenses(
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
     phrases: Mapping[str, str] = PHRASES,
     containment: float = CONTAINMENT,
+    names: Mapping[str, str] = NAMES,
 ) -> DataFrame:
     """License labels of every text.
 
     Words are runs of letters, digits and non-ASCII characters, in lower case. ``n_base`` counts the
     places of phrases, ``first_word`` and ``last_word`` are the smallest and largest start, and
-    ``base_labels`` their labels. ``notices`` lists the lines that hold at least the share
-    ``containment`` of a template's distinct words; ``labels`` has the labels of both. ``score`` is 1
-    if a phrase occurs, else the largest share found in a listed line. Texts that are null, empty or
+    ``base_labels`` their labels. ``notices`` lists the blocks that hold at least the share
+    ``containment`` of a template's distinct words, by the line where they begin; ``labels`` has the
+    labels of both. ``score`` is 1 if a phrase occurs, else the largest share found in a listed block. Texts that are null, empty or
     without a find have empty labels, null places and score 0. Only ``doc_id`` and ``text`` are read.
     """
     named = [(label, text) for label, texts in templates.items() for text in texts]
-    vocabulary = _Vocabulary([text for _, text in named] + list(phrases))
+    vocabulary = _Vocabulary([text for _, text in named] + list(phrases) + list(names.values()))
     rank = np.argsort(np.argsort(_frequencies(docs, vocabulary), kind="stable"))
     sets = [np.unique(vocabulary.number(words)) for words in vocabulary.of_text[: len(named)]]
     sets = [words[np.argsort(rank[words])] for words in sets]
-    sequences = [vocabulary.number(words) for words in vocabulary.of_text[len(named) :]]
+    sequences = [vocabulary.number(words) for words in vocabulary.of_text[len(named) : len(named) + len(phrases)]]
     labels = list(phrases.values())
+    naming = dict(zip(names, map(vocabulary.number, vocabulary.of_text[len(named) + len(phrases) :]), strict=True))
+    wanted = [
+        _Template(
+            label,
+            words,
+            math.ceil(containment * len(words) - 1e-9),
+            BLOCK_LENGTH * len(vocabulary.of_text[i]),
+            naming[label] if label in naming and np.isin(naming[label], words).any() else None,
+        )
+        for i, ((label, _), words) in enumerate(zip(named, sets, strict=True))
+    ]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,7 +163,7 @@ def scan_licenses(
                     for i in _runs(numbers, sequence)
                     if np.searchsorted(ends, i, "right") == np.searchsorted(ends, i + len(sequence) - 1, "right")
                 )
-                notices = _notices(data, at, starts, numbers, named, sets, containment)
+                notices = _notices(data, at, starts, ends, numbers, wanted, len(vocabulary.hashes))
                 rows = [[] for _ in range(end - first)]
                 for i, label in places:
                     text = int(np.searchsorted(ends, i, "right")) - 1
@@ -181,35 +221,56 @@ def _notices(
     data: np.ndarray,
     at: np.ndarray,
     starts: np.ndarray,
+    ends: np.ndarray,
     numbers: np.ndarray,
-    named: list[tuple[str, str]],
-    sets: list[np.ndarray],
-    containment: float,
+    templates: list[_Template],
+    n_words: int,
 ) -> dict[int, list[dict]]:
-    """The lines of each text that hold enough of a template."""
+    """The blocks of each text that hold enough of a template."""
     breaks = np.flatnonzero(data == ord("\n"))
-    bounds = np.unique(np.concatenate((at[:-1], breaks + 1)))
-    line = np.searchsorted(bounds, starts, "right") - 1
-    length = np.bincount(line, minlength=len(bounds))
     known = np.flatnonzero(numbers >= 0)
-    pairs = np.unique(np.stack((line[known], numbers[known])), axis=1)
     found: dict[int, list[dict]] = {}
-    for (label, _), words in zip(named, sets, strict=True):
-        needed = math.ceil(containment * len(words) - 1e-9)
-        order = np.full(int(pairs[1].max(initial=0)) + len(words) + int(words.max()) + 1, -1)
+    for label, words, needed, reach, names in templates:
+        order = np.full(n_words, -1)
         order[words] = np.arange(len(words))
-        place = order[pairs[1]]
-        lines, place = pairs[0][place >= 0], place[place >= 0]
-        # The rarest word that a line shares must leave enough words of the template behind it.
-        near = np.unique(lines[place <= len(words) - needed])
-        near = near[length[near] >= needed]
-        if not len(near):
+        word = order[numbers[known]]
+        place, word = known[word >= 0], word[word >= 0]
+        # A block with enough words has one of the rarest, so all its words are near one of those.
+        rare = place[word <= len(words) - needed]
+        near = np.searchsorted(rare, place - reach, "right") < np.searchsorted(rare, place + reach)
+        place, word = place[near], word[near]
+        if len(place) < needed:
             continue
-        shared = np.bincount(np.searchsorted(near, lines[np.isin(lines, near)]), minlength=len(near))
-        for i, n in zip(near[shared >= needed].tolist(), shared[shared >= needed].tolist(), strict=True):
-            text = int(np.searchsorted(at, bounds[i], "right")) - 1
-            number = i - int(np.searchsorted(bounds, at[text]))
-            found.setdefault(text, []).append({"line": number, "label": label, "containment": n / len(words)})
+        text = np.searchsorted(ends, place, "right") - 1
+        # A word counts in the blocks that begin after the same word before it, up to the word itself.
+        by_word = np.argsort(word, kind="stable")
+        same = word[by_word[1:]] == word[by_word[:-1]]
+        before = np.full(len(place), -1)
+        before[by_word[1:][same]] = place[by_word[:-1][same]]
+        first = np.searchsorted(place, np.maximum(np.maximum(before, place - reach), ends[text] - 1), "right")
+        steps = np.bincount(first, minlength=len(place) + 1)
+        steps[1:] -= 1
+        held = np.cumsum(steps)[:-1]
+        stop = np.searchsorted(place, np.minimum(place + reach, ends[text + 1]))
+        enough = held >= needed
+        if names is not None:
+            named = known[np.isin(numbers[known], names)]
+            enough &= np.searchsorted(named, place) < np.searchsorted(named, np.minimum(place + reach, ends[text + 1]))
+        enough = np.flatnonzero(enough)
+        done = -1
+        for i in enough.tolist():
+            if i <= done:
+                continue
+            # Of the blocks that begin inside this one, the first with most words counts.
+            last = i + int(np.unique(word[i : stop[i]], return_index=True)[1].max())
+            inside = enough[(enough >= i) & (enough <= last) & (text[enough] == text[i])]
+            best = int(inside[np.argmax(held[inside])])
+            done = best + int(np.unique(word[best : stop[best]], return_index=True)[1].max())
+            start = done - int(np.unique(word[best : done + 1][::-1], return_index=True)[1].max())
+            line = np.searchsorted(breaks, starts[place[start]]) - np.searchsorted(breaks, at[text[i]])
+            found.setdefault(int(text[i]), []).append(
+                {"line": int(line), "label": label, "containment": int(held[best]) / len(words)}
+            )
     return found
 
 
