@@ -46,6 +46,18 @@ def test_vector_links_match_all_pairs(spark, monkeypatch, cell):
     assert all(got[7 * i].n_links == 0 and got[7 * i].kept for i in range(len(unit), len(rows)))
 
 
+def test_vector_links_are_complete_in_a_large_group(spark, monkeypatch):
+    """Over a million pairs lie close to the threshold."""
+    monkeypatch.setattr(embedding_duplicates, "CELL_VECTORS", 64)
+    rng = np.random.default_rng(2)
+    vectors = (np.full(64, 1.0) + rng.normal(size=(1500, 64)) * 0.22).astype("f4")
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id bigint, embedding array<float>")
+    got = {r.vec_id: r.n_links for r in embedding_duplicates.near_duplicate_vectors(table).collect()}
+    unit = vectors.astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    assert [got[i] for i in range(1500)] == ((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist()
+
+
 def test_cuckoo_filter_keeps_what_was_added():
     keys = [uuid.UUID(int=random.Random(i).getrandbits(128)).bytes for i in range(3000)]
     built = CuckooFilter.for_keys(3000)

@@ -1,7 +1,7 @@
 """Near-duplicate vectors by cosine, from int8 tile products with exact error bounds.
 
-Equal vectors form one class. Classes that fall on the same side of random hyperplanes share a
-cell, and cells are compared in tiles of bounded size. A tile first multiplies vectors rounded to
+Equal vectors form one class. Classes are dealt into blocks, and every pair of blocks is compared as
+one tile of bounded size, so no pair is missed. A tile first multiplies vectors rounded to
 eight bits. Each vector carries the length of its rounding error, which bounds the error of every
 product, so only pairs near the threshold are computed again in double precision. A tile returns
 sums of links and one tree for each connected group, never the pairs.
@@ -10,11 +10,9 @@ sums of links and one tree for each connected group, never the pairs.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,22 +21,10 @@ from warbler.llm.tables import written
 from warbler.sources.tables import read_table
 
 THRESHOLD = 0.95
-#: A pair at the threshold shares no cell with at most this probability.
-MISS = 1e-4
-CELL_VECTORS = 1024
-TILE_VECTORS = 1024
-
-
-def hyperplanes(n: int, threshold: float = THRESHOLD, miss: float = MISS) -> tuple[int, int]:
-    """Bits of a cell's number and how many tables of cells to use for ``n`` vectors.
-
-    With few bits, the tables needed for ``miss`` cost more than they save, so there is one cell.
-    """
-    bits = int(math.log2(max(1, n) / CELL_VECTORS)) if n > CELL_VECTORS else 0
-    if bits < 4:
-        return 0, 1
-    same_side = 1 - math.acos(threshold) / math.pi
-    return bits, math.ceil(math.log(miss) / math.log(1 - same_side**bits))
+#: Vectors of a block, about.
+CELL_VECTORS = 2048
+#: Rows of a tile that are multiplied at a time.
+ROWS = 256
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -89,48 +75,21 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) ->
 
 def _compare(classes: DataFrame, threshold: float) -> DataFrame:
     """``key``, ``links``, ``root``: partial numbers of links, and a member of the same component."""
-    bits, tables = hyperplanes(classes.count(), threshold)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = [_codes(np.array(v, float), bits, tables) for v in batch["embedding"].to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(codes, pa.list_(pa.int64()))], [*batch.schema.names, "codes"]
-            )
-
-    rows = written(
-        classes.mapInArrow(place, "key binary, embedding array<float>, n long, codes array<long>"), "placed-vectors"
-    )
-    cells = rows.select("*", F.size("embedding").alias("width"), F.posexplode("codes").alias("table", "cell"))
-    cell = ["width", "table", "cell"]
-    blocks = cells.groupBy(*cell).agg(F.ceil(F.count("*") / TILE_VECTORS).cast("int").alias("blocks"))
-    dealt = cells.join(written(blocks, "cells"), cell).withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
+    rows = classes.select("*", F.size("embedding").alias("width"))
+    blocks = rows.groupBy("width").agg(F.ceil(F.count("*") / CELL_VECTORS).cast("int").alias("blocks"))
+    dealt = rows.join(F.broadcast(blocks), "width").withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
     # Each pair of blocks is a tile; a block goes to every tile that it is part of.
     tiles = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        *cell, "key", "embedding", "n", "codes", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
+        "width", "key", "embedding", "n", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
     )
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        first, table = tile["block"] == tile["i"].iloc[0], int(tile["table"].iloc[0])
+        first = tile["block"] == tile["i"].iloc[0]
         one, other = tile[first], tile[~first]
         alone = tile["i"].iloc[0] == tile["j"].iloc[0]
-        return _tile_links(one, one if alone else other, alone, table, threshold)
-
-    return tiles.groupBy(*cell, "i", "j").applyInPandas(compare, "key binary, links long, root binary")
-
-
-_planes: dict[tuple[int, int], np.ndarray] = {}
-
+        return _tile_links(one, one if alone else other, alone, threshold)
 
-def _codes(vector: np.ndarray, bits: int, tables: int) -> list[int]:
-    """The number of the vector's cell in each table."""
-    if not bits:
-        return [0]
-    shape = (len(vector), bits * tables)
-    if shape not in _planes:
-        _planes[shape] = np.random.default_rng(11).normal(size=shape)
-    sides = (vector @ _planes[shape] > 0).reshape(tables, bits)
-    return (sides @ (1 << np.arange(bits))).tolist()
+    return tiles.groupBy("width", "i", "j").applyInPandas(compare, "key binary, links long, root binary")
 
 
 def _rounded(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -146,30 +105,32 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
     (a_whole, a_step, a_error), (b_whole, b_step, b_error) = _rounded(a_unit), _rounded(b_unit)
     # Sums of up to 1,000 products of two bytes are whole numbers that float32 holds exactly.
     exact = np.float32 if a.shape[1] <= 1000 else np.float64
-    product = (a_whole.astype(exact) @ b_whole.astype(exact).T) * a_step[:, None] * b_step
-    error = a_error[:, None] + b_error + a_error[:, None] * b_error + 1e-9
-    links = product - error >= threshold
-    row, column = np.nonzero(~links & (product + error >= threshold))
-    for i in range(0, len(row), 100_000):
-        r, c = row[i : i + 100_000], column[i : i + 100_000]
-        links[r, c] = np.einsum("ij,ij->i", a_unit[r], b_unit[c]) >= threshold
+    a_whole, b_whole = a_whole.astype(exact), b_whole.astype(exact)
+    links = np.zeros((len(a), len(b)), bool)
+    # No product of a row can reach the threshold if its largest, with the largest error, does not.
+    largest_error = a_error + b_error.max(initial=0) * (1 + a_error) + 1e-5
+    for start in range(0, len(a), ROWS):
+        product = a_whole[start : start + ROWS] @ b_whole.T
+        largest = (product * b_step.astype(exact)).max(axis=1, initial=-np.inf) * a_step[start : start + ROWS]
+        near = np.flatnonzero(largest + largest_error[start : start + ROWS] >= threshold)
+        rows = near + start
+        product = product[near] * a_step[rows, None] * b_step
+        error = a_error[rows, None] + b_error + a_error[rows, None] * b_error + 1e-9
+        sure = product - error >= threshold
+        row, column = np.nonzero(~sure & (product + error >= threshold))
+        for i in range(0, len(row), 100_000):
+            r, c = row[i : i + 100_000], column[i : i + 100_000]
+            sure[r, c] = np.einsum("ij,ij->i", a_unit[rows[r]], b_unit[c]) >= threshold
+        links[rows] = sure
     return links
 
 
-def _tile_links(one: pd.DataFrame, other: pd.DataFrame, alone: bool, table: int, threshold: float) -> pd.DataFrame:
+def _tile_links(one: pd.DataFrame, other: pd.DataFrame, alone: bool, threshold: float) -> pd.DataFrame:
     if not len(one) or not len(other):
         return pd.DataFrame({"key": [], "links": [], "root": []})
     links = linked_pairs(np.stack(one["embedding"]).astype(float), np.stack(other["embedding"]).astype(float), threshold)
     if alone:
         np.fill_diagonal(links, True)
-    if table and links.any():
-        # Pairs that shared a cell in an earlier table have been counted there.
-        a, b = np.stack(one["codes"])[:, :table], np.stack(other["codes"])[:, :table]
-        row, column = np.nonzero(links)
-        seen = (a[row] == b[column]).any(axis=1)
-        links[row[seen], column[seen]] = False
-        if alone:
-            np.fill_diagonal(links, True)
     counts = [(one, links @ other["n"].to_numpy() - alone * one["n"].to_numpy())]
     if not alone:
         counts.append((other, one["n"].to_numpy() @ links))
