@@ -50,6 +50,11 @@ CASES = [
     (XQ.text_words, XQ.TEXT_WORDS_SQL),
     (XQ.vocabulary_size, XQ.VOCABULARY_SIZE_SQL),
     (XQ.top_words, XQ.TOP_WORDS_SQL),
+    (XQ.repeated_lines, XQ.REPEATED_LINES_SQL),
+    (TQ.purge_deleted_tweets, TQ.PURGE_DELETED_TWEETS_SQL),
+    (TQ.hashtag_counts, TQ.HASHTAG_COUNTS_SQL),
+    (RQ.tweet_reach, RQ.TWEET_REACH_SQL),
+    (RQ.audience_overlap, RQ.AUDIENCE_OVERLAP_SQL),
     (ST.tweet_store_merge, ST.TWEET_STORE_SQL),
 ]
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # The keys of a raw tweet that the ingest reads; all other keys are ignored.
 RAW_TWEET = StructType(
@@ -46,6 +46,15 @@ RAW_TWEET = StructType(
     ]
 )
 
+# The same with the hashtags that the platform found in the text.
+_HASHTAG = StructType([StructField("text", StringType())])
+TWEET_WITH_HASHTAGS = StructType(
+    [
+        *RAW_TWEET.fields,
+        StructField("entities", StructType([StructField("hashtags", ArrayType(_HASHTAG))])),
+    ]
+)
+
 # Output keys of an exported tweet, in order, and the table column each one holds.
 EXPORT_KEYS = (
     ("tweetId", "tweet_id"),
@@ -72,11 +81,11 @@ HTML_ESCAPES = (
 _HEX_LETTER_CONTROLS = (0x0B, 0x0E, 0x0F, 0x1A, 0x1B, 0x1C, 0x1D, 0x1E, 0x1F)
 
 
-def parse_tweet(value: Column | str) -> Column:
-    """One raw line to a struct of ``RAW_TWEET``; blank, junk, cut-off or array lines
+def parse_tweet(value: Column | str, schema: StructType = RAW_TWEET) -> Column:
+    """One raw line to a struct of ``schema``; blank, junk, cut-off or array lines
     give a struct of nulls (never an error)."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v, RAW_TWEET)
+    return F.from_json(v, schema)
 
 
 def as_long(text: Column) -> Column:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from warbler.functions import text as T
 from warbler.operators.ranking import top_k, top_k_per_group
+from warbler.sources.tables import written
 
 
 def text_words(lines: DataFrame, column: str = "value") -> DataFrame:
@@ -86,6 +87,48 @@ def bigram_counts_by_language(tweets: DataFrame) -> DataFrame:
     )
 
 
+def bigram_collocations(counts: DataFrame) -> DataFrame:
+    """``(bigram, bigram_count, expected_count, score)``: how strongly two words attract each other.
+
+    ``counts`` has every bigram once with its count. ``expected_count`` is what chance would give,
+    from how often the first word begins a bigram and the second one ends one. ``score`` is the
+    log-likelihood ratio of the four-cell table, negative for pairs rarer than chance, to 3 decimals.
+
+    All four cells differ from their expectation by the same amount, so each term is taken from
+    that difference and stays exact where large counts would cancel.
+    """
+    words = F.split("bigram", " ")
+    pairs = written(counts.select("bigram", "bigram_count", words[0].alias("first"), words[1].alias("second")), "bigram-counts")
+    n = float(pairs.agg(F.sum("bigram_count")).first()[0] or 0)
+    k = F.col("bigram_count").cast("double")
+    for word in ("first", "second"):
+        total = pairs.groupBy(word).agg(F.sum("bigram_count").cast("double").alias(f"{word}_total"))
+        pairs = pairs.join(total, word)
+    a, b = F.col("first_total"), F.col("second_total")
+    expected = a * b / n
+    cells = [(k, expected, 1), (a - k, a * (n - b) / n, -1), (b - k, (n - a) * b / n, -1), (n - a - b + k, (n - a) * (n - b) / n, 1)]
+    terms = [F.when(o > 0, o * F.log1p(sign * (k - expected) / e)).otherwise(0.0) for o, e, sign in cells]
+    ratio = 2 * sum(terms[1:], terms[0])
+    score = F.round(F.when(k < expected, -ratio).otherwise(ratio), 3)
+    return pairs.select("bigram", "bigram_count", expected.alias("expected_count"), score.alias("score"))
+
+
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """``(line, files, occurrences)`` of normalised lines that two or more files hold.
+
+    Lines without any text are left out. Occurrences are counted within each file first, so a
+    banner that every file repeats costs one row a file.
+    """
+    per_file = (
+        lines.select("file_name", T.normalize("value").alias("line"))
+        .where("line <> ''")
+        .groupBy("line", "file_name")
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+    )
+    counted = per_file.groupBy("line").agg(F.count(F.lit(1)).alias("files"), F.sum("occurrences").alias("occurrences"))
+    return counted.where("files >= 2")
+
+
 def top_bigrams(counts: DataFrame, k: int = 10) -> DataFrame:
     """The k most frequent bigrams, ties by bigram in code-point order."""
     return top_k(counts, k, [F.desc("bigram_count"), F.asc("bigram")])

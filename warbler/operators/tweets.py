@@ -13,13 +13,14 @@ integer ``user.followers_count``. Invalid lines are dropped without failing the
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from warbler.functions.json import as_long, parse_tweet
+from warbler.functions.json import RAW_TWEET, as_long, parse_tweet
 from warbler.functions.text import normalize
 
 TWEET_COLUMNS = ("tweet_id", "text", "user_id", "user_name", "language", "timestamp_ms")
@@ -42,16 +43,23 @@ TWEET_REQUIRED = ("tweet_id", "text", "user_id", "user_name", "language", "times
 TWEET_EXT_REQUIRED = TWEET_REQUIRED + ("followers_count",)
 
 
-def parse_lines(lines: DataFrame, keep: Iterable[str] = (), value: str = "value") -> DataFrame:
+def parse_lines(
+    lines: DataFrame,
+    keep: Iterable[str] = (),
+    value: str = "value",
+    schema: StructType = RAW_TWEET,
+    extra: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """Parse every line once into typed, still unvalidated tweet fields.
 
     Output: the ``keep`` columns, then ``tweet_id``, ``raw_text`` (as decoded),
     ``user_id``, ``user_name``, ``followers_count``, ``language``, ``timestamp_ms``,
     ``rt_tweet_id`` and ``rt_user_id``. A field that is missing, null or not a
     64-bit integer where one is needed is null. One output row per input row.
+    ``schema`` may read more keys than ``RAW_TWEET``, for the ``extra`` columns to use.
     """
     keep = list(keep)
-    parsed = lines.select(*keep, F.inline(F.array(parse_tweet(value))))
+    parsed = lines.select(*keep, F.inline(F.array(parse_tweet(value, schema))))
     return parsed.select(
         *keep,
         as_long(F.col("id")).alias("tweet_id"),
@@ -63,6 +71,7 @@ def parse_lines(lines: DataFrame, keep: Iterable[str] = (), value: str = "value"
         as_long(F.col("timestamp_ms")).alias("timestamp_ms"),
         as_long(F.col("retweeted_status.id")).alias("rt_tweet_id"),
         as_long(F.col("retweeted_status.user.id")).alias("rt_user_id"),
+        *[column.alias(name) for name, column in (extra or {}).items()],
     )
 
 

@@ -50,6 +50,11 @@ def top_bigrams_by_hour(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     return X.top_bigrams_by_hour(original_tweets(spark, data_dir), k)
 
 
+def bigram_collocations(spark: SparkSession, data_dir: str, language: str = "es") -> DataFrame:
+    """How strongly the words of each bigram of one language attract each other."""
+    return X.bigram_collocations(bigram_counts(spark, data_dir, language))
+
+
 # Equivalent DuckDB SQL stating what each query above returns; the tests compare.
 _BIGRAMS = (S.PARSED, S.TWEETS_EXT, S.TOKENS, S.BIGRAMS)
 
@@ -81,3 +86,28 @@ SELECT language, rank::INTEGER AS rank, bigram, bigram_count FROM (
   FROM bigrams GROUP BY language, bigram
 ) WHERE rank <= 10""",
 )
+
+BIGRAM_COLLOCATIONS_ES_SQL = S.with_ctes(
+    *_BIGRAMS,
+    """
+counted AS (
+  SELECT bigram, count(*)::DOUBLE AS k, split_part(bigram, ' ', 1) AS x, split_part(bigram, ' ', 2) AS y
+  FROM bigrams WHERE language = 'es' GROUP BY bigram
+),
+marginals AS (
+  SELECT bigram, k, sum(k) OVER (PARTITION BY x) AS a, sum(k) OVER (PARTITION BY y) AS b,
+         sum(k) OVER () AS n
+  FROM counted
+),
+cells AS (
+  SELECT bigram, k, a * b / n AS expected, unnest([
+    {'o': k, 'e': a * b / n}, {'o': a - k, 'e': a * (n - b) / n},
+    {'o': b - k, 'e': (n - a) * b / n}, {'o': n - a - b + k, 'e': (n - a) * (n - b) / n}]) AS cell
+  FROM marginals
+)""",
+    body="""
+SELECT bigram, k::BIGINT AS bigram_count, expected AS expected_count,
+       round(CASE WHEN k < expected THEN -2 ELSE 2 END
+             * sum(CASE WHEN cell.o > 0 THEN cell.o * ln(cell.o / cell.e) ELSE 0 END), 3) AS score
+FROM cells GROUP BY bigram, k, expected""",
+)

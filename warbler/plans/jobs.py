@@ -13,6 +13,7 @@ Command line (argument order as listed)::
     python -m warbler.plans.jobs requested-languages LANG_TAGS_PARQUET OUTPUT INPUT [...]
     python -m warbler.plans.jobs ingest [--extended] OUTPUT INPUT [INPUT ...]
     python -m warbler.plans.jobs quarantine OUTPUT INPUT [INPUT ...]
+    python -m warbler.plans.jobs purge-deleted OUTPUT INPUT [INPUT ...]
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from warbler.operators import retweets as R
 from warbler.operators import text as X
 from warbler.operators import tweets as W
 from warbler.operators.capture import rejected_lines
+from warbler.operators.deletions import deleted_tweet_ids, purge_deleted
 from warbler.session import build_session
 from warbler.sources.files import (
     BIGRAM_LINE,
@@ -109,6 +111,15 @@ def quarantine_job(spark: SparkSession, output: str, inputs: Sequence[str] | str
     return JobReport(output, time.monotonic() - start)
 
 
+def purge_deleted_job(spark: SparkSession, output: str, inputs: Sequence[str] | str) -> JobReport:
+    """Write the ten-column table as Parquet, without tweets that the inputs' delete notices name and
+    without their retweets."""
+    start = time.monotonic()
+    lines = read_lines(spark, inputs)
+    purge_deleted(W.ingest_tweets_ext(lines), deleted_tweet_ids(lines)).write.parquet(output)
+    return JobReport(output, time.monotonic() - start)
+
+
 def quarantine_capture_job(spark: SparkSession, output: str, data_dir: str) -> JobReport:
     """Write ``file_name``, ``line_no`` and ``value`` of every line of the capture table that the
     six-column ingest rejects."""
@@ -183,9 +194,10 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--extended", action="store_true")
     p.add_argument("output")
     p.add_argument("inputs", nargs="+")
-    p = sub.add_parser("quarantine")
-    p.add_argument("output")
-    p.add_argument("inputs", nargs="+")
+    for job in ("quarantine", "purge-deleted"):
+        p = sub.add_parser(job)
+        p.add_argument("output")
+        p.add_argument("inputs", nargs="+")
     return parser
 
 
@@ -207,6 +219,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(f"Distinct words: {report.distinct_words}")
     elif args.job == "ingest":
         report = ingest_job(spark, args.output, args.inputs, extended=args.extended)
+    elif args.job == "purge-deleted":
+        report = purge_deleted_job(spark, args.output, args.inputs)
     elif args.job == "quarantine":
         report = quarantine_job(spark, args.output, args.inputs)
     else:

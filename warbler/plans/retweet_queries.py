@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warbler.operators import approx as A
+from warbler.operators import influence as I
 from warbler.operators import retweets as R
 from warbler.operators import tweets as W
 from warbler.plans import capture_sql as S
@@ -77,6 +78,21 @@ def most_retweeted_dedup(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     return R.most_retweeted(distinct_retweets.select(R.TWEET, R.AUTHOR), k)
 
 
+def retweet_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's PageRank in the retweet network."""
+    return I.retweet_influence(retweets(spark, data_dir).select("user_id", R.AUTHOR))
+
+
+def tweet_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every retweeted tweet, its distinct retweeters and the followers they passed it on to."""
+    return I.tweet_reach(retweets(spark, data_dir).select(R.TWEET, "user_id", "followers_count"))
+
+
+def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the audiences of every two retweeted authors overlap."""
+    return I.audience_overlap(retweets(spark, data_dir).select("user_id", R.AUTHOR))
+
+
 def conflicting_tweet_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retweeted tweet ids attributed to two or more authors."""
     return R.conflicting_tweet_authors(_retweet_keys(spark, data_dir))
@@ -212,3 +228,25 @@ SELECT retweeted_tweet_id, list_sort(list(DISTINCT retweeted_user_id)) AS author
 FROM retweets GROUP BY retweeted_tweet_id
 HAVING count(DISTINCT retweeted_user_id) >= 2""",
 )
+
+TWEET_REACH_SQL = S.with_ctes(
+    *_RETWEETS,
+    body="""
+SELECT retweeted_tweet_id, count(*) AS retweeters, sum(followers)::DECIMAL(38,0) AS reach
+FROM (
+  SELECT retweeted_tweet_id, user_id, max(followers_count) AS followers
+  FROM retweets GROUP BY retweeted_tweet_id, user_id
+) GROUP BY retweeted_tweet_id""",
+)
+
+AUDIENCE_OVERLAP_SQL = S.with_ctes(
+    *_RETWEETS,
+    "audience AS (SELECT DISTINCT user_id, retweeted_user_id AS author FROM retweets)",
+    "sizes AS (SELECT author, count(*) AS size FROM audience GROUP BY author)",
+    body="""
+SELECT p.author_a, p.author_b, p.shared, p.shared / (a.size + b.size - p.shared) AS overlap
+FROM (
+  SELECT a.author AS author_a, b.author AS author_b, count(*) AS shared
+  FROM audience a JOIN audience b USING (user_id) WHERE a.author < b.author GROUP BY ALL
+) p JOIN sizes a ON a.author = p.author_a JOIN sizes b ON b.author = p.author_b""",
+)

@@ -23,6 +23,11 @@ def word_count_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("word_count"))
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, such as banners and licence notes, that recur across files."""
+    return X.repeated_lines(read_text_lines(spark, data_dir))
+
+
 def text_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word occurrence with its file, line and position."""
     return X.text_words(read_text_lines(spark, data_dir))
@@ -69,3 +74,8 @@ TOP_WORDS_SQL = S.with_ctes(
 SELECT word, count(*) AS word_count FROM words
 GROUP BY word ORDER BY word_count DESC, word LIMIT 10""",
 )
+
+REPEATED_LINES_SQL = f"""
+SELECT line, count(DISTINCT file_name) AS files, count(*) AS occurrences
+FROM (SELECT file_name, {S.NORMALIZE.format('value')} AS line FROM text_lines)
+WHERE line <> '' GROUP BY line HAVING count(DISTINCT file_name) >= 2"""

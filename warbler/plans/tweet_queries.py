@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from warbler.functions.json import export_json
 from warbler.operators import capture as C
+from warbler.operators import deletions as D
 from warbler.operators import text as X
+from warbler.operators import topics
 from warbler.operators import tweets as W
 from warbler.plans import capture_sql as S
-from warbler.sources.tables import read_capture, read_lang_tags
+from warbler.sources.tables import read_capture, read_lang_tags, written
 
 
 def ingest_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +56,17 @@ def language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def purge_deleted_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten-column table, written without the tweets that delete notices name and their retweets."""
+    deleted = D.deleted_tweet_ids(read_capture(spark, data_dir))
+    return written(D.purge_deleted(ingest_tweets_ext(spark, data_dir), deleted), "purged-tweets")
+
+
+def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct tweets and users behind every hashtag of each language's original tweets."""
+    return topics.hashtag_counts(topics.tweet_hashtags(read_capture(spark, data_dir)))
+
+
 def original_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-column tweets that are not retweets, every language."""
     return W.original_tweets(ingest_tweets_ext(spark, data_dir))
@@ -213,3 +226,35 @@ SELECT '{{"tweetId":' || tweet_id || ',"text":"' || {_json_string_sql('text')}
        || '","timestampMs":' || timestamp_ms || '}}' AS json
 FROM tweets WHERE language = 'en'""",
 )
+
+_OBJECT = "CASE WHEN json_valid(value) THEN CASE WHEN json_type(value) = 'OBJECT' THEN value END END"
+
+PURGE_DELETED_TWEETS_SQL = S.with_ctes(
+    S.PARSED,
+    S.TWEETS_EXT,
+    f"""
+deleted AS (
+  SELECT TRY_CAST(json_extract_string({_OBJECT}, '$.delete.status.id') AS BIGINT) AS id
+  FROM tweet_capture
+)""",
+    body="""
+SELECT tweet_id, text, user_id, user_name, followers_count, language, is_retweet,
+       retweeted_user_id, retweeted_tweet_id, timestamp_ms
+FROM tweets_ext
+WHERE tweet_id NOT IN (SELECT id FROM deleted WHERE id IS NOT NULL)
+  AND NOT (is_retweet AND retweeted_tweet_id IN (SELECT id FROM deleted WHERE id IS NOT NULL))""",
+)
+
+HASHTAG_COUNTS_SQL = S.with_ctes(
+    S.PARSED,
+    f"""
+hashtags AS (
+  SELECT language, tweet_id, user_id,
+         lower(unnest(json_extract_string({_OBJECT}, '$.entities.hashtags[*].text'))) AS hashtag
+  FROM parsed
+  WHERE {S.VALID_TWEET_EXT} AND (rt_tweet_id IS NULL OR rt_user_id IS NULL)
+)""",
+    body="""
+SELECT language, hashtag, count(DISTINCT tweet_id) AS tweets, count(DISTINCT user_id) AS users
+FROM hashtags WHERE hashtag IS NOT NULL GROUP BY language, hashtag""",
+)
