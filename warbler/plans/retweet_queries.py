@@ -250,3 +250,11 @@ FROM (
   FROM audience a JOIN audience b USING (user_id) WHERE a.author < b.author GROUP BY ALL
 ) p JOIN sizes a ON a.author = p.author_a JOIN sizes b ON b.author = p.author_b""",
 )
+
+RETWEET_DELAYS_SQL = S.with_ctes(
+    *_RETWEETS,
+    body="""
+SELECT DISTINCT r.tweet_id, r.retweeted_tweet_id, r.timestamp_ms - o.timestamp_ms AS delay_ms
+FROM retweets r JOIN tweets_ext o ON o.tweet_id = r.retweeted_tweet_id AND NOT o.is_retweet
+WHERE r.received_at BETWEEN o.received_at - INTERVAL 24 HOURS AND o.received_at + INTERVAL 24 HOURS""",
+)

@@ -437,3 +437,55 @@ def _latest_ranking(spark: SparkSession, log: str, before: int | None = None) ->
 def current_ranking(spark: SparkSession, log: str) -> DataFrame:
     """The ranking published by the latest batch of a most-retweeted log."""
     return _latest_ranking(spark, log).drop("author_count")
+
+
+# ---------------------------------------------------------------- matching streams
+
+MATCH_SCHEMA = StructType(
+    [StructField(c, LongType()) for c in ("tweet_id", "retweeted_tweet_id", "delay_ms")]
+)
+
+
+def retweet_delay_stream(
+    capture: DataFrame, output: str, checkpoint: str, trigger: dict | None = None, wait_hours: int = 24
+) -> StreamingQuery:
+    """Append ``(tweet_id, retweeted_tweet_id, delay_ms)`` whenever a retweet and its original have
+    both arrived, in either order.
+
+    Tweets wait in the state store for partners received up to ``wait_hours`` before or after them,
+    and leave it once the stream is past that. Redelivered lines match again; matches are published
+    once within the same time. Later repeats are left to ``read_retweet_delays``. A delay beyond 64
+    bits is left out.
+    """
+    limit = f"{wait_hours} hours"
+    rows = W.ingest_tweets_ext(capture, keep=("received_at",)).withWatermark("received_at", limit)
+    originals = W.original_tweets(rows).select(
+        F.col("tweet_id").alias("original_id"),
+        F.col("timestamp_ms").alias("original_ms"),
+        F.col("received_at").alias("original_received_at"),
+    )
+    retweets = W.retweets(rows).select("tweet_id", R.TWEET, "timestamp_ms", "received_at")
+    near = F.expr(
+        f"received_at BETWEEN original_received_at - INTERVAL {wait_hours} HOURS"
+        f" AND original_received_at + INTERVAL {wait_hours} HOURS"
+    )
+    delay = F.try_subtract("timestamp_ms", "original_ms").alias("delay_ms")
+    matches = (
+        retweets.join(originals, (F.col(R.TWEET) == F.col("original_id")) & near)
+        .select("tweet_id", R.TWEET, delay, "received_at")
+        .where("delay_ms is not null")
+        .dropDuplicatesWithinWatermark(["tweet_id", R.TWEET, "delay_ms"])
+        .select(*MATCH_SCHEMA.names)
+    )
+    writer = (
+        matches.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", output)
+        .option("checkpointLocation", checkpoint)
+    )
+    return _start(writer, trigger)
+
+
+def read_retweet_delays(spark: SparkSession, output: str) -> DataFrame:
+    """Every distinct match that ``retweet_delay_stream`` has written."""
+    return spark.read.schema(MATCH_SCHEMA).parquet(output).distinct()

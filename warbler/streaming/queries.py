@@ -94,3 +94,13 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     query = CS.word_counts_stream(lines, f"{root}/log", f"{root}/checkpoint", _UNTIL_DONE)
     query.awaitTermination()
     return CS.current_counts(spark, f"{root}/log", ["word"], "word_count")
+
+
+def retweet_delay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match retweets with their originals as lines arrive; returns all matches with their delay."""
+    root = work_dir(spark, "retweet_delay_stream")
+    query = CS.retweet_delay_stream(
+        _capture(spark, data_dir), f"{root}/out", f"{root}/checkpoint", _UNTIL_DONE
+    )
+    query.awaitTermination()
+    return CS.read_retweet_delays(spark, f"{root}/out")

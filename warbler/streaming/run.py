@@ -31,6 +31,7 @@ _NAMES = (
     "bigram-counts",
     "retweets-per-user",
     "most-retweeted",
+    "retweet-delays",
     "word-counts",
 )
 
@@ -74,6 +75,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             )
         elif args.stream == "retweets-per-user":
             query = CS.retweets_per_user_stream(source, args.output, args.checkpoint, trigger)
+        elif args.stream == "retweet-delays":
+            query = CS.retweet_delay_stream(source, args.output, args.checkpoint, trigger)
         else:
             query = CS.most_retweeted_stream(
                 source, args.output, args.checkpoint, trigger=trigger
