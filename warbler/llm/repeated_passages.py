@@ -26,7 +26,7 @@ PIECE = 20
 GROUP_BYTES = 64 << 20
 
 _GROUPED = "part int, doc_ids binary, counts binary, keys binary"
-_MARKS = "doc_id long, repeated binary, compared binary"
+_MARKS = "doc_id long, key long, repeated boolean"
 
 
 class Windows:
@@ -108,15 +108,9 @@ def _new(*keys: np.ndarray) -> np.ndarray:
 
 
 def _marks(docs: np.ndarray, keys: np.ndarray, repeated: np.ndarray, compared: np.ndarray) -> pd.DataFrame:
-    """For each document the marked keys, eight bytes each."""
+    """A row for each marked key of a document, so the marks grow with the text, not with the groups."""
     chosen = np.flatnonzero(repeated | compared)
-    chosen = chosen[np.argsort(docs[chosen], kind="stable")]
-    starts = np.flatnonzero(_new(docs[chosen])) if len(chosen) else np.zeros(0, np.int64)
-    rows = []
-    for a, b in _stretches(starts, len(chosen)):
-        own = chosen[a:b]
-        rows.append((docs[own[0]], keys[own][repeated[own]].tobytes(), keys[own][compared[own]].tobytes()))
-    return pd.DataFrame(rows, columns=["doc_id", "repeated", "compared"])
+    return pd.DataFrame({"doc_id": docs[chosen], "key": keys[chosen].view(np.int64), "repeated": repeated[chosen]})
 
 
 def _compare_runs(group: pd.DataFrame) -> pd.DataFrame:
@@ -145,8 +139,10 @@ def _compare_windows(group: pd.DataFrame) -> pd.DataFrame:
     return _marks(docs, window, repeated, np.zeros(len(docs), bool))
 
 
-def _numbers(parts: list[bytes] | None) -> np.ndarray:
-    return np.unique(np.frombuffer(b"".join(parts or []), np.uint64))
+def _lists(column: pa.Array) -> list[np.ndarray]:
+    """The keys of each row; a null row has none."""
+    keys = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+    return np.split(keys, np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))[:-1]
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -171,7 +167,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 
     def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, wanted = batch["doc_id"].to_numpy(), batch["compared"].to_pylist()
+            ids, wanted = batch["doc_id"].to_numpy(), _lists(batch["compared"])
             for first, end, data, at in text_arrays.slices(batch["text"]):
                 found = Windows(data, at)
                 chosen = _marked(found, wanted[first:end])
@@ -181,14 +177,14 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs, windows = batch["runs"].to_pylist(), batch["windows"].to_pylist()
+            runs, windows = _lists(batch["runs"]), _lists(batch["windows"])
             for first, end, data, at in text_arrays.slices(batch["text"]):
                 found = Windows(data, at)
                 gone = _marked(found, runs[first:end])
-                for i, parts in enumerate(windows[first:end]):
-                    if parts:
+                for i, keys in enumerate(windows[first:end]):
+                    if len(keys):
                         own = np.arange(*np.searchsorted(found.text, [i, i + 1]))
-                        gone[own] |= np.isin(found.hashes(found.start[own], WINDOW), _numbers(parts))
+                        gone[own] |= np.isin(found.hashes(found.start[own], WINDOW), keys)
                 edges = np.zeros(len(data) + 1, np.int64)
                 np.add.at(edges, found.start[gone], 1)
                 np.add.at(edges, found.start[gone] + WINDOW, -1)
@@ -198,13 +194,12 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     runs = written(
         known.mapInArrow(list_runs, _GROUPED).groupBy("part").applyInPandas(_compare_runs, _MARKS), "repeated-runs"
     )
-    compared = runs.where("length(compared) > 0").groupBy("doc_id").agg(F.collect_list("compared").alias("compared"))
+    compared = runs.where("not repeated").groupBy("doc_id").agg(F.collect_list("key").alias("compared"))
     windows = known.join(compared, "doc_id").select("doc_id", "text", "compared").mapInArrow(list_windows, _GROUPED)
     windows = written(windows.groupBy("part").applyInPandas(_compare_windows, _MARKS), "repeated-windows")
-    marks = runs.select("doc_id", F.col("repeated").alias("run"), F.lit(None).cast("binary").alias("window")).union(
-        windows.select("doc_id", F.lit(None), "repeated")
-    )
-    marks = marks.where("length(coalesce(run, window)) > 0").groupBy("doc_id")
+    none = F.lit(None).cast("long")
+    marks = runs.where("repeated").select("doc_id", F.col("key").alias("run"), none.alias("window"))
+    marks = marks.union(windows.select("doc_id", none, "key")).groupBy("doc_id")
     marks = marks.agg(F.collect_list("run").alias("runs"), F.collect_list("window").alias("windows"))
     return docs.join(marks, "doc_id", "left").select("doc_id", "text", "runs", "windows").mapInArrow(
         cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
@@ -215,14 +210,14 @@ def _eight(hashes: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8)
 
 
-def _marked(found: Windows, contents: list[list[bytes] | None]) -> np.ndarray:
+def _marked(found: Windows, contents: list[np.ndarray]) -> np.ndarray:
     """The windows of runs whose content is marked for their text."""
     chosen = np.zeros(len(found.run), bool)
     text, keys = found.text[found.run], found.content & np.uint64((1 << 40) - 1)
-    for i, parts in enumerate(contents):
-        if parts:
+    for i, wanted in enumerate(contents):
+        if len(wanted):
             own = slice(*np.searchsorted(text, [i, i + 1]))
-            chosen[own] = np.isin(keys[own], _numbers(parts))
+            chosen[own] = np.isin(keys[own], wanted)
     return np.repeat(chosen, found.size)
 
 
