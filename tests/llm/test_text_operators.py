@@ -82,7 +82,7 @@ def test_near_duplicates_match_all_pairs(docs, texts, k):
 
 
 def test_near_duplicates_join_when_the_largest_component_changes(spark):
-    """One band with components of 10, 9 and 2 members. The only link to the first is far down its
+    """Components of 10, 9 and 2 members that share bands. The only link to the first is far down its
     member's list in the second, which grows to the largest by the third."""
     fresh = iter(range(10**6, 10**9))
 
@@ -98,11 +98,12 @@ def test_near_duplicates_join_when_the_largest_component_changes(spark):
         for i, numbers in enumerate(group):
             hashes = np.sort(text_arrays.mix(np.array(numbers, np.uint64)) >> np.uint64(12))
             signature = near_duplicates.registers(hashes, np.array([1000]))[0].tobytes()
-            rows.append((bytes([g, i]), bytes([g, 0]), 1, 21, 1000, signature, hashes.astype(np.int64).tolist()))
-    columns = "set_key binary, component binary, band bigint, n bigint, n_shingles bigint, registers binary, shingles array<bigint>"
+            rows.append((bytes([g, i]), bytes([g, 0]), signature, hashes.astype(np.int64).tolist()))
+    columns = "set_key binary, component binary, registers binary, shingles array<bigint>"
     table = spark.createDataFrame(rows, columns)
     components = table.select(F.col("set_key").alias("node"), "component")
-    joined = near_duplicates._joined(table.select("set_key", "band", "n"), components, table, table, 80)
+    sets = table.drop("component")
+    joined = near_duplicates._joined(near_duplicates._band_members(table), components, sets, 80)
     assert joined.select("component").distinct().count() == 1
 
 

@@ -6,8 +6,9 @@ own permutation and keeps, of the smallest rank, the number of leading zeros and
 that follow the first one. Bands of registers propose pairs of classes, and the exact sets decide.
 
 A group of thousands of near copies shares its bands. Its members are first compared with one
-leader per band. Only where a band still spans several components do further pairs come up, best
-estimates first, and only between components, until none is left untested.
+leader per band. Where a band still spans several components, its members meet in blocks of bounded
+size, and pairs between components are tested there on their full sets, best estimates first. A
+block returns one link for each two components that it joins, never the pairs.
 """
 
 from __future__ import annotations
@@ -33,10 +34,10 @@ REGISTERS = 512
 #: A pair is tested if its estimates, by the registers of the bands and by all, are at most this far
 #: below the threshold: 3.6 standard errors each.
 BAND_MARGIN, MARGIN = 0.16, 0.064
-#: Members of a band that are compared in one piece.
+#: Members of a band, on each side, that are compared in one piece.
 BLOCK = 2000
-#: Partners of a member, in each piece, that are tested before all others.
-NEAREST = 8
+#: Partners of a member that are tested at a time, before those that have become connected are left out.
+TESTED = 32
 
 _random = np.random.default_rng(31)
 _SHIFTS = _random.integers(1, 1 << 52, REGISTERS, dtype=np.uint64)
@@ -138,19 +139,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
         ),
         "shingle-classes",
     )
-    width = 2 * BAND_REGISTERS
-    bands = classes.select(
-        "set_key",
-        "n_shingles",
-        F.explode(
-            F.array(*[F.xxhash64(F.lit(j), F.substring("registers", j * width + 1, width)) for j in range(BANDS)])
-        ).alias("band"),
-    )
-    shared = written(
-        bands.groupBy("band").agg(F.min("set_key").alias("leader"), F.count("*").alias("n")).where("n > 1"),
-        "shared-bands",
-    )
-    members = written(bands.join(shared, "band"), "band-members")
+    members = _band_members(classes)
     texts = docs.join(
         classes.join(members.select("set_key").distinct(), "set_key", "left_semi").select("doc_id").distinct(),
         "doc_id",
@@ -160,7 +149,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
 
     star = members.select(F.col("leader").alias("a"), F.col("set_key").alias("b"))
     components = connected_components(_confirmed(star, sets, percent))
-    components = _joined(members, components, classes, sets, percent)
+    components = _joined(members, components, classes.select("set_key", "registers").join(sets, "set_key"), percent)
 
     named = signed.join(components.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key"))
@@ -177,24 +166,6 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     )
 
 
-def _joined(members: DataFrame, components: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``components`` after all similar pairs that share a band have joined theirs.
-
-    Most members that missed their leader join by one of their nearest partners. Then every pair
-    that still lies between components is tested, whatever its place among a member's partners:
-    places change with the components, as those decide which member of a pair asks.
-    """
-    nearest = _open_pairs(members, components, classes, percent, NEAREST)
-    components = _linked(components, _confirmed(nearest, sets, percent))
-    others = _open_pairs(members, components, classes, percent).join(nearest, ["a", "b"], "left_anti")
-    return _linked(components, _confirmed(others, sets, percent))
-
-
-def _linked(components: DataFrame, links: DataFrame) -> DataFrame:
-    """``components`` joined by further links."""
-    return connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
-
-
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are similar enough."""
     one = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("of_a"))
@@ -212,54 +183,88 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _open_pairs(
-    members: DataFrame, components: DataFrame, classes: DataFrame, percent: int, nearest: int | None = None
-) -> DataFrame:
-    """Pairs ``a`` < ``b`` of different components in one band that may be similar; with ``nearest``,
-    only those among so many partners of a member that are most similar by estimate."""
+def _band_members(classes: DataFrame) -> DataFrame:
+    """``set_key, band_no, band, leader, n`` for the bands that ``n`` classes share, two or more."""
+    width = 2 * BAND_REGISTERS
+    hashes = [F.xxhash64(F.lit(j), F.substring("registers", j * width + 1, width)) for j in range(BANDS)]
+    bands = classes.select("set_key", F.posexplode(F.array(*hashes)).alias("band_no", "band"))
+    shared = written(
+        bands.groupBy("band").agg(F.min("set_key").alias("leader"), F.count("*").alias("n")).where("n > 1"),
+        "shared-bands",
+    )
+    return written(bands.join(shared, "band"), "band-members")
+
+
+def _joined(members: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``components`` after all similar pairs that share a band have joined theirs."""
+    links = _open_links(members, components, sets, percent)
+    return connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+
+
+def _open_links(members: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join all components with a similar pair in some band.
+
+    Pairs within a band's largest component need no test, so the other members ask and all answer.
+    Both sides are dealt into blocks, and every two blocks meet. A pair that shares several bands is
+    tested in the first of them.
+    """
     placed = members.join(components.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key")
     )
-    spans = placed.groupBy("band").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 <> c2")
-    placed = placed.join(spans.select("band"), "band").select("band", "n", "set_key", "component")
-    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("in_component"))
-    main = sizes.groupBy("band").agg(F.max_by("component", F.struct("in_component", "component")).alias("main"))
-    rows = written(
-        placed.join(main, "band").join(classes.select("set_key", "n_shingles", "registers"), "set_key"), "open-bands"
+    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("size"))
+    main = sizes.groupBy("band").agg(
+        F.max_by("component", F.struct("size", "component")).alias("main"), F.max("size").alias("main_size"), F.count("*").alias("spans")
     )
-    n_blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    fields = ["band", "set_key", "component", "n_shingles", "registers"]
-    whole = rows.select(*fields, F.pmod(F.xxhash64("set_key"), n_blocks).cast("int").alias("block"), F.lit(False).alias("asks"))
-    # Pairs within a band's largest component need no test, so only the others ask all blocks.
+    rows = written(placed.join(main.where("spans > 1").drop("spans"), "band"), "open-bands")
+    fields = ["band", "band_no", "set_key", "component"]
+    n_blocks, n_asking = (F.ceil(n / BLOCK).cast("int") for n in (F.col("n"), F.col("n") - F.col("main_size")))
+    own = lambda n: F.pmod(F.xxhash64("set_key"), n).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    answering = rows.select(*fields, F.lit(False).alias("asks"), own(n_blocks).alias("block"), every(n_asking).alias("asking"))
     asking = rows.where("component <> main").select(
-        *fields, F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"), F.lit(True).alias("asks")
+        *fields, F.lit(True).alias("asks"), every(n_blocks).alias("block"), own(n_asking).alias("asking")
     )
     rough, fine = percent / 100 - BAND_MARGIN, percent / 100 - MARGIN
     banded = BANDS * BAND_REGISTERS
 
-    def propose(group: pd.DataFrame) -> pd.DataFrame:
-        there = group[~group.asks]
+    def link(group: pd.DataFrame) -> pd.DataFrame:
+        component, names = pd.factorize(group.component)
+        joined = np.arange(len(names))
+        asks = group.asks.to_numpy(bool)
+        there, place = group[~asks], component[~asks]
         table = np.frombuffer(b"".join(there.registers), np.uint16).reshape(len(there), -1)
         table_banded = np.ascontiguousarray(table[:, :banded])
-        keys, component = there.set_key.to_numpy(), there.component.to_numpy()
-        n = there.n_shingles.to_numpy()
-        found = []
-        for row in group[group.asks].itertuples():
-            own = np.frombuffer(row.registers, np.uint16)
-            like = estimated_similarity(own[:banded], table_banded, row.n_shingles, n)
-            fits = 100 * np.minimum(n, row.n_shingles) >= percent * np.maximum(n, row.n_shingles)
-            near = np.flatnonzero((like >= rough) & fits & (keys != row.set_key))
-            like = estimated_similarity(own, table[near], row.n_shingles, n[near])
-            near = near[np.argsort(-like, kind="stable")][: (like >= fine).sum()][:nearest]
-            found += [
-                (min(row.set_key, keys[i]), max(row.set_key, keys[i])) for i in near if component[i] != row.component
-            ]
-        return pd.DataFrame(found, columns=["a", "b"])
-
-    return written(
-        whole.union(asking).groupBy("band", "block").applyInPandas(propose, "a binary, b binary").distinct(),
-        "open-pairs",
-    )
+        keys, sets, n = there.set_key.to_numpy(), there.shingles.to_numpy(), there.shingles.map(len).to_numpy()
+        band = int(group.band_no.iloc[0])
+        links = []
+        for row, at in zip(group[asks].itertuples(), component[asks]):
+            own, size = np.frombuffer(row.registers, np.uint16), len(row.shingles)
+            like = estimated_similarity(own[:banded], table_banded, size, n)
+            fits = 100 * np.minimum(n, size) >= percent * np.maximum(n, size)
+            near = np.flatnonzero((like >= rough) & fits & (joined[place] != joined[at]))
+            same = (table_banded[near] == own[:banded]).reshape(-1, BANDS, BAND_REGISTERS).all(axis=2)
+            near = near[same.argmax(axis=1) == band]
+            like = estimated_similarity(own, table[near], size, n[near])
+            near = near[np.argsort(-like, kind="stable")][: (like >= fine).sum()]
+            while len(near):
+                tested, near = near[:TESTED], near[TESTED:]
+                for i, common in zip(tested, _common(row.shingles, sets[tested])):
+                    if 100 * common >= percent * (size + n[i] - common) and joined[place[i]] != joined[at]:
+                        links.append((row.set_key, keys[i]))
+                        joined[joined == joined[place[i]]] = joined[at]
+                near = near[joined[place[near]] != joined[at]]
+        return pd.DataFrame(links, columns=["a", "b"])
+
+    blocks = answering.union(asking).join(sets, "set_key").groupBy("band", "block", "asking")
+    return written(blocks.applyInPandas(link, "a binary, b binary"), "open-links")
+
+
+def _common(one: np.ndarray, many: np.ndarray) -> np.ndarray:
+    """How many members ``one`` shares with each of ``many``; all are ascending and not empty."""
+    found = np.concatenate(many)
+    equal = one[np.searchsorted(one, found).clip(max=len(one) - 1)] == found
+    sizes = np.array([len(other) for other in many])
+    return np.add.reduceat(equal.astype(np.int64), np.cumsum(sizes) - sizes)
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
