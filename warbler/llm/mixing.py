@@ -120,11 +120,16 @@ def _water_level(sources: DataFrame, max_epochs: float, total: float | None) ->
 
 def with_repetitions(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
     """``docs`` with its source's ``source_size`` and ``target`` and the number of ``repetitions``
-    in the mix. Nothing but the plan moves if it has few sources. The seed must be the plan's."""
-    plan = plan.withColumnRenamed("source", "_source")
+    in the mix. Nothing but the plan moves if it has few sources. The seed must be the plan's. These
+    three columns replace columns of ``docs`` with their names; all others pass through."""
+    plan = plan.select(F.col("source").alias("_source"), F.struct("source_size", "target", "whole", "cut").alias("_plan"))
+    docs = docs.drop("source_size", "target", "repetitions")
     joined = docs.join(F.broadcast(plan) if _few(plan) else plan, docs["source"].eqNullSafe(plan["_source"]))
-    extra = (random_order(seed) <= F.col("cut")).cast("int")
-    return joined.withColumn("repetitions", F.col("whole") + extra).drop("_source", "whole", "cut")
+    planned = F.col("_plan")
+    repetitions = planned["whole"] + (random_order(seed) <= planned["cut"]).cast("int")
+    return joined.select(
+        *docs.columns, planned["source_size"].alias("source_size"), planned["target"].alias("target"), repetitions.alias("repetitions")
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
