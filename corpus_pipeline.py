@@ -17,32 +17,41 @@ from warbler.llm.tables import read_documents, written
 from warbler.sources.tables import read_table
 
 
+def _packed(docs: DataFrame, *used: str) -> DataFrame:
+    """The ``used`` columns, and all columns as they came in the struct ``_row``. Extra columns of any
+    name then pass through an operator without meeting its own."""
+    return docs.select(*used, F.struct("*").alias("_row"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that a classifier trained on the table ``labels`` does not reject."""
     model = quality.fit(docs, read_table(spark, data_dir, "labels"))
-    scored = quality.with_score(docs, model)
-    return scored.where(F.col("score") >= quality.THRESHOLD).select(*docs.columns)
+    scored = quality.with_score(_packed(docs, "text"), model)
+    return scored.where(F.col("score") >= quality.THRESHOLD).select("_row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the lines that a document with a smaller id has too."""
-    left = line_dedup.drop_repeated_lines(docs, line_dedup.LineIndex.empty(spark).with_documents(docs))
+    index = line_dedup.LineIndex.empty(spark).with_documents(docs)
+    left = line_dedup.drop_repeated_lines(_packed(docs, "doc_id", "text"), index)
     text = F.when(F.col("text").isNotNull(), F.array_join("kept_lines", "\n"))
-    return left.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    changed = {"text": text, "n_chars": F.char_length(text).cast("long")}
+    return left.select(*[changed.get(name, F.col("_row")[name]).alias(name) for name in docs.columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word shingles."""
     groups = near_duplicates.near_duplicates(docs)
-    copies = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("not kept")
+    copies = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("_kept")).where("not _kept")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix takes them, with source weights 1, 2, 3 in turn."""
     sized = mixing.sized_documents(docs)
-    mixed = mixing.with_repetitions(docs, mixing.plan_mix(sized, mixing.rotating_weights(sized)))
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("repetitions")))).select(*docs.columns)
+    plan = mixing.plan_mix(sized, mixing.rotating_weights(sized))
+    mixed = mixing.with_repetitions(_packed(docs, "doc_id", "source"), plan)
+    return mixed.select("_row", F.explode(F.array_repeat(F.lit(0), F.col("repetitions")))).select("_row.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
