@@ -1,10 +1,13 @@
-"""Removal of passages that an earlier document has too, exact to the byte.
+"""Removal of passages that an earlier document has too, with borders exact to the byte.
 
 Every string of 50 bytes inside a text is a window. The smallest hash among a window's 20-byte
 pieces is its anchor, so equal windows have equal anchors wherever they stand. Neighbouring windows
 mostly share their anchor and form one run. Runs are a sixteenth of the bytes; they are all that is
 exchanged first. A run whose whole content an earlier document has is repeated. Where documents
 share an anchor in different surroundings, the hashes of single windows decide.
+
+Texts are compared by hashes: runs by 80 bits, single windows by 64. Two different strings are taken
+for equal only if these collide.
 """
 
 from __future__ import annotations
