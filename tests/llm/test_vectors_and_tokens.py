@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 import random
 import uuid
+import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from warbler.llm import byte_bpe, embedding_duplicates, range_coder, token_files
+from warbler.llm import byte_bpe, embedding_duplicates, range_coder, text_arrays, token_files
 from warbler.llm.cuckoo import CuckooFilter
 
 TEXTS = [None, "", "It's a test,  isn't it?\n\n  Yes", "é漢字🎉 " * 20, "x" * 3000, "<|endoftext|> is text", "a b a b a b"]
@@ -84,11 +87,47 @@ def test_bpe_equals_the_library_and_decodes(spark, docs):
 def test_coded_blocks_decode_alone(n):
     ids = np.random.default_rng(n).integers(0, range_coder.MAX_ID, n).astype(np.uint32)
     ids[n // 2 :] = 7
-    payloads = range_coder.encode_blocks(ids)
-    assert np.array_equal(range_coder.decode_blocks(payloads)[:n], ids)
+    frequency = range_coder.frequencies(ids)
+    payloads = range_coder.encode_blocks(ids, frequency)
+    assert np.array_equal(range_coder.decode_blocks(payloads, frequency)[:n], ids)
     for i, payload in enumerate(payloads[:2]):
         own = ids[i * range_coder.BLOCK_TOKENS : (i + 1) * range_coder.BLOCK_TOKENS]
-        assert np.array_equal(range_coder.decode_blocks([payload])[: len(own)], own)
+        assert np.array_equal(range_coder.decode_blocks([payload], frequency)[: len(own)], own)
+
+
+@pytest.mark.parametrize("kinds", [1, 2, 300, 60_000])
+def test_coded_blocks_hold_likely_and_rare_ids(kinds):
+    """Long runs of one id with single others drive the coder to its narrowest intervals."""
+    rng = np.random.default_rng(kinds)
+    ids = np.where(rng.random(400_000) < 0.002, rng.integers(0, kinds, 400_000), 0).astype(np.uint32)
+    ids[::2][:100_000] = rng.integers(0, kinds, 100_000)
+    frequency = range_coder.frequencies(ids)
+    payloads = range_coder.encode_blocks(ids, frequency)
+    assert np.array_equal(range_coder.decode_blocks(payloads, frequency)[: len(ids)], ids)
+
+
+def test_coded_blocks_are_smaller_than_deflated_ones(data_root):
+    library = Tokenizer.from_file(_file("byte_bpe_50k.json"))
+    texts = pq.read_table(data_root / "sf0.001" / "documents.parquet", columns=["text"])["text"].to_pylist()
+    ids = np.concatenate([library.encode(text or "", add_special_tokens=False).ids for text in texts]).astype(np.uint32)
+    frequency = range_coder.frequencies(ids)
+    coded = sum(map(len, range_coder.encode_blocks(ids, frequency))) + len(zlib.compress(frequency.tobytes()))
+    blocks = [ids[i : i + range_coder.BLOCK_TOKENS] for i in range(0, len(ids), range_coder.BLOCK_TOKENS)]
+    assert coded < sum(len(zlib.compress(block.astype("<u2").tobytes())) for block in blocks)
+
+
+def test_joined_pieces_are_encoded_as_the_library_encodes_texts():
+    """Made-up texts with blanks, quotes and letters at the borders of pre-tokens."""
+    rng = random.Random(4)
+    parts = [" ", "  ", "\n", "a", "É", "'s", "'", "don't", "12", "½", "漢", "🎉", "\x1c", "\x85", "\u3000", "!?", "word"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 60))) for _ in range(300)]
+    with open(_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = token_files.PieceTokenizer(file.read())
+    for _ in range(2):
+        (_, _, data, at), = text_arrays.slices(pa.array(texts))
+        ids, bounds = tokenizer.encode(data, at)
+        for text, i, j in zip(texts, bounds, bounds[1:], strict=False):
+            assert ids[i:j].tolist() == tokenizer.library.encode(text, add_special_tokens=False).ids
 
 
 def test_token_files_hold_all_documents_in_order(spark, docs, tmp_path):

@@ -1,190 +1,166 @@
 """A context-mixing range coder for token ids, run over many blocks in step.
 
-Each block starts from the same fresh state, so every block can be decoded alone. At each token
-the model mixes three predictions of the id: the successor last seen after the two ids before, the
-one last seen after the id before, and the frequency of ids of that size in the block so far. The
-weights follow how often each has been right. One numpy operation serves a token of every block.
+At each token the model mixes three predictions: the id last seen after the two ids before (order
+2), the one last seen after the id before (order 1), and how frequent every id is (order 0). Orders
+1 and 2 and the mix adapt within a block, by how often each guess has been right. Each block starts
+from the same fresh state and the frequencies that its file states, so it can be decoded alone. One
+numpy operation serves a token of every block.
 """
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import numpy as np
 
 BLOCK_TOKENS = 2048
 MAX_ID = (1 << 17) - 2
+#: Contexts of each order that a block remembers.
+CONTEXTS = 1024
 
 _U = np.uint64
-_CLASSES = 17
-#: Ids of class c are those from 2**c - 1 on.
-_CLASS = np.repeat(np.arange(_CLASSES), 1 << np.arange(_CLASSES)).astype(np.int64)
-_BELOW = (1 << np.arange(_CLASSES)) - 1
-_SHIFT = np.arange(_CLASSES, dtype=_U)[:, None]
-_BY_SIZE = 1 << 26
-_REFRESH = 16
-#: Weight of a prediction that is right with probability (i + 1/2) / 1024, against _BY_SIZE.
-_ODDS = ((np.arange(1024) + 0.5) / (1023.5 - np.arange(1024)).clip(8) * _BY_SIZE).astype(_U)
-_TOP, _BOTTOM, _WORD, _NONE = _U(1 << 48), _U(1 << 40), _U(16), _U(0)
+_WORD, _SHARE = _U(32), _U(12)
+_NARROW = _U(1 << 32)
+_LEVELS = 64
+
+
+def _mix() -> tuple[np.ndarray, np.ndarray]:
+    """Shares of 4096 for the guess of order 1 and for both guesses, by the levels of their rates of
+    success. Level 0 stands for no guess. The rest is left to order 0."""
+    rate = np.clip((np.arange(_LEVELS + 1) - 0.5) / _LEVELS, 0, None)
+    odds = rate / (1 - rate)
+    parts = np.stack(np.broadcast_arrays(odds[:, None], odds[None, :]))
+    shares = np.where(parts > 0, np.maximum(1, parts * 4096 // (1 + parts.sum(axis=0))), 0).astype(_U)
+    return shares[0].ravel(), shares.sum(axis=0).ravel()
+
+
+_FIRST_SHARE, _BOTH_SHARE = _mix()
+
+
+def frequencies(ids: np.ndarray) -> np.ndarray:
+    """How frequent each id is, scaled to a power of two as their sum; 0 for ids that don't occur."""
+    counts = np.bincount(ids).astype(np.int64)
+    distinct = int(np.count_nonzero(counts))
+    total = 1 << max(12, distinct.bit_length() + 3)
+    scaled = np.where(counts > 0, counts * (total - distinct) // max(1, len(ids)) + 1, 0)
+    if distinct:
+        scaled[scaled.argmax()] += total - scaled.sum()
+    return scaled.astype(np.uint32)
 
 
 class _Model:
-    """The state of all blocks. Tables with a row for each size class are kept flat, so that one
-    index serves all of them."""
-
-    def __init__(self, n_blocks: int) -> None:
-        self.n_blocks = n_blocks
-        self.lane = np.arange(n_blocks)
-        self.slots = self.lane * BLOCK_TOKENS
-        self.after_one = np.full(n_blocks * BLOCK_TOKENS, -1, np.int32)
-        self.after_two = np.full(n_blocks * BLOCK_TOKENS, -1, np.int32)
-        self.counts = np.ones(_CLASSES * n_blocks)
-        self.right_one = np.full(n_blocks, 1 << 13, np.int64)
-        self.right_two = np.full(n_blocks, 1 << 15, np.int64)
-        self.last = self.before_last = np.zeros(n_blocks, np.int64)
-        self.step = 0
+    """The state of all blocks. The first half of each array of guesses is of order 1, the other of
+    order 2. Guesses are ids plus 1, or 0 where a context is new."""
+
+    def __init__(self, n_blocks: int, frequency: np.ndarray) -> None:
+        self.n = n_blocks
+        self.room = frequency.astype(_U)
+        self.start = np.cumsum(self.room) - self.room
+        self.bits = _U(int(frequency.sum()).bit_length() - 1)
+        self.slots = np.arange(2 * n_blocks) * CONTEXTS
+        # Two bytes are enough for most vocabularies, and reading from a small table is quicker.
+        self.after = np.zeros(2 * n_blocks * CONTEXTS, np.min_scalar_type(len(frequency)))
+        self.right = np.repeat(np.array([1 << 13, 1 << 15], np.int32), n_blocks)
+        self.context = np.zeros(2 * n_blocks, np.int64)
+        self.width = np.full(n_blocks, (1 << 64) - 1, _U)
 
     def predict(self) -> None:
-        if self.step % _REFRESH == 0:
-            counts = self.counts.reshape(_CLASSES, -1)
-            unit = ((counts * (_BY_SIZE / counts.sum(axis=0))).astype(_U) >> _SHIFT) + _U(1)
-            widths = unit << _SHIFT
-            self.starts = np.cumsum(widths, axis=0) - widths
-            self.sized = self.starts[-1] + widths[-1]
-            self.unit, self.start = unit.ravel(), self.starts.ravel()
-        self.step += 1
-        hashed = self.last * 40503
-        self.at_one = self.slots + (hashed >> 5 & BLOCK_TOKENS - 1)
-        self.at_two = self.slots + (hashed + self.before_last * 30011 >> 4 & BLOCK_TOKENS - 1)
-        self.one = self.after_one.take(self.at_one).astype(np.int64)
-        self.two = self.after_two.take(self.at_two).astype(np.int64)
-        self.weight_one = np.where(self.one >= 0, _ODDS.take(self.right_one >> 6), _NONE)
-        self.weight_two = np.where(self.two >= 0, _ODDS.take(self.right_two >> 6), _NONE)
-        # Where both name the same id, the first has the weight of both.
-        same = self.one == self.two
-        self.weight_one += np.where(same, self.weight_two, _NONE)
-        self.weight_two = np.where(same, _NONE, self.weight_two)
-        self.named = self.weight_one + self.weight_two
-        self.total = self.sized + self.named
-
-    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the ids begin and how much room they have: the two named ids come first, then all
-        ids by size."""
-        size = _CLASS.take(ids)
-        self.of_class = size * self.n_blocks + self.lane
-        unit = self.unit.take(self.of_class)
-        begin = self.named + self.start.take(self.of_class) + (ids - _BELOW.take(size)).astype(_U) * unit
-        self.hit_one, self.hit_two = self.one == ids, self.two == ids
-        return self._among_named(self.hit_one, self.hit_two, begin, unit)
-
-    def find(self, value: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids whose intervals hold the values, and what ``interval`` says of them."""
-        is_one, is_named = value < self.weight_one, value < self.named
-        rest = np.where(is_named, _NONE, value - self.named)
-        size = (self.starts <= rest).sum(axis=0, dtype=np.int8).astype(np.int64) - 1
-        at = size * self.n_blocks + self.lane
-        unit, start = self.unit.take(at), self.start.take(at)
-        nth = (rest - start) // unit
-        ids = np.where(is_one, self.one, np.where(is_named, self.two, _BELOW.take(size) + nth.astype(np.int64)))
-        self.of_class = _CLASS.take(ids) * self.n_blocks + self.lane
-        self.hit_one, self.hit_two = self.one == ids, self.two == ids
-        return ids, *self._among_named(is_one, is_named, self.named + start + nth * unit, unit)
-
-    def _among_named(
-        self, is_one: np.ndarray, is_two: np.ndarray, begin: np.ndarray, room: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        begin = np.where(is_one, _NONE, np.where(is_two, self.weight_one, begin))
-        return begin, np.where(is_one, self.weight_one, np.where(is_two, self.weight_two, room))
-
-    def learn(self, ids: np.ndarray) -> None:
-        """Take in the ids that ``interval`` or ``find`` last dealt with."""
-        self.counts[self.of_class] += 4
-        for right, guess, hit in ((self.right_one, self.one, self.hit_one), (self.right_two, self.two, self.hit_two)):
-            right += np.where(guess >= 0, np.where(hit, (1 << 16) - 64, 0) - right >> 5, 0)
-        self.after_one[self.at_one] = ids
-        self.after_two[self.at_two] = ids
-        self.before_last, self.last = self.last, ids
-
-
-def _settled(low: np.ndarray, width: np.ndarray, among: np.ndarray | None = None) -> np.ndarray:
-    """Blocks whose top word is settled. Those with too little width left give it up to settle theirs."""
-    some_low, some_width = (low, width) if among is None else (low[among], width[among])
-    differs = (some_low ^ (some_low + some_width)) >= _TOP
-    out = np.flatnonzero(~differs | (some_width < _BOTTOM))
-    forced = out[differs[out]]
-    if among is not None:
-        out, forced = among[out], among[forced]
-    if len(forced):
-        width[forced] = (~low[forced] + _U(1)) & (_BOTTOM - _U(1))
-    return out
-
-
-def encode_blocks(ids: np.ndarray) -> list[bytes]:
-    """A payload for every ``BLOCK_TOKENS`` ids; the last block is filled up with zeros."""
+        """Divide the width: the guess of order 1 ends at ``first``, that of order 2 at ``both``, and
+        each unit of frequency has ``unit`` of what follows."""
+        self.at = self.slots + (self.context >> 5 & CONTEXTS - 1)
+        self.guess = self.after.take(self.at)
+        self.known = self.guess > 0
+        level = ((self.right >> 10) + 1) * self.known
+        one, two = self.guess[: self.n], self.guess[self.n :]
+        levels = level[: self.n] * (_LEVELS + 1) + level[self.n :]
+        both = _BOTH_SHARE.take(levels)
+        # Where both name the same id, the first has the share of both.
+        first = np.where(one == two, both, _FIRST_SHARE.take(levels))
+        share = self.width >> _SHARE
+        self.first, self.both = share * first, share * both
+        self.unit = (self.width - self.both) >> self.bits
+
+    def take(self, ids: np.ndarray, is_one: np.ndarray, is_two: np.ndarray) -> np.ndarray:
+        """Narrow the width to the ids' intervals, and return where these begin."""
+        begin = np.where(is_two, self.first, self.both + self.start.take(ids) * self.unit)
+        begin[is_one] = 0
+        self.width = np.where(is_two, self.both - self.first, self.room.take(ids) * self.unit)
+        np.copyto(self.width, self.first, where=is_one)
+        return begin
+
+    def learn(self, ids: np.ndarray, hits: np.ndarray) -> None:
+        self.right += ((hits * np.int32((1 << 16) - 64)) - self.right >> 5) * self.known
+        marks = (ids + 1).astype(self.after.dtype)
+        self.after[self.at[: self.n]] = marks
+        self.after[self.at[self.n :]] = marks
+        hashed = ids * 40503
+        self.context[self.n :] = hashed + (self.context[: self.n] * 7 >> 2)
+        self.context[: self.n] = hashed
+
+
+def encode_blocks(ids: np.ndarray, frequency: np.ndarray) -> list[bytes]:
+    """A payload for every ``BLOCK_TOKENS`` ids, which all have a ``frequency``. The last block is
+    filled up with its last id."""
     n_blocks = -(-len(ids) // BLOCK_TOKENS)
     if not n_blocks:
         return []
     if ids.max() > MAX_ID:
         raise ValueError(f"ids over {MAX_ID} can't be coded")
-    steps = np.zeros(n_blocks * BLOCK_TOKENS, np.int64)
+    steps = np.full(n_blocks * BLOCK_TOKENS, ids[-1], np.int64)
     steps[: len(ids)] = ids
-    model = _Model(n_blocks)
-    low, width = np.zeros(n_blocks, _U), np.full(n_blocks, (1 << 64) - 1, _U)
-    number = np.min_scalar_type(n_blocks)
-    # Settled words with their blocks, in the order in which they come up.
-    words, blocks = [], []
-    for now in np.ascontiguousarray(steps.reshape(n_blocks, BLOCK_TOKENS).T):
+    model = _Model(n_blocks, frequency)
+    low = np.zeros(n_blocks, _U)
+    # At each token a block has at most one word to write. The last two rows end the blocks.
+    words = np.empty((BLOCK_TOKENS + 2, n_blocks), np.uint32)
+    written = np.ones(words.shape, bool)
+    carried = np.zeros(words.shape, bool)
+    for step, now in enumerate(np.ascontiguousarray(steps.reshape(n_blocks, BLOCK_TOKENS).T)):
         model.predict()
-        begin, room = model.interval(now)
-        width //= model.total
-        low += begin * width
-        width *= room
-        model.learn(now)
-        out = _settled(low, width)
-        while len(out):
-            words.append((low[out] >> _U(48)).astype("<u2"))
-            blocks.append(out.astype(number))
-            low[out] <<= _WORD
-            width[out] <<= _WORD
-            out = _settled(low, width, out)
-    for _ in range(4):
-        words.append((low >> _U(48)).astype("<u2"))
-        blocks.append(model.lane.astype(number))
-        low <<= _WORD
-    of_block = np.concatenate(blocks)
-    data = np.concatenate(words)[np.argsort(of_block, kind="stable")].tobytes()
-    ends = 2 * np.cumsum(np.bincount(of_block, minlength=n_blocks))
-    return [data[i:j] for i, j in pairwise([0, *ends.tolist()])]
-
-
-def decode_blocks(payloads: list[bytes]) -> np.ndarray:
+        hits = model.guess.reshape(2, -1) == now + 1
+        begin = model.take(now, *hits)
+        model.learn(now, hits.ravel())
+        low += begin
+        np.less(low, begin, out=carried[step])
+        words[step] = low >> _WORD
+        np.less(model.width, _NARROW, out=written[step])
+        shift = written[step] * _WORD
+        low <<= shift
+        model.width <<= shift
+    words[-2], words[-1] = low >> _WORD, low & (_NARROW - _U(1))
+    written, carried = written.T, np.flatnonzero(carried.T)
+    data = words.T[written].astype(_U)
+    # A sum that ran over adds one to the word written before it.
+    np.add.at(data, np.searchsorted(np.flatnonzero(written), carried) - 1, _U(1))
+    while len(over := np.flatnonzero(data >= _NARROW)):
+        data[over] -= _NARROW
+        data[over - 1] += _U(1)
+    return [part.astype("<u4").tobytes() for part in np.split(data, np.cumsum(written.sum(axis=1))[:-1])]
+
+
+def decode_blocks(payloads: list[bytes], frequency: np.ndarray) -> np.ndarray:
     """The ids of payloads of ``encode_blocks``, ``BLOCK_TOKENS`` for each."""
     n_blocks = len(payloads)
     if not n_blocks:
         return np.zeros(0, np.uint32)
-    data = np.frombuffer(b"".join([*payloads, bytes(16)]), "<u2").astype(_U)
-    sizes = np.array([len(p) // 2 for p in payloads])
+    data = np.frombuffer(b"".join([*payloads, bytes(8)]), "<u4").astype(_U)
+    sizes = np.array([len(p) // 4 for p in payloads])
     at = np.cumsum(sizes) - sizes
-    model = _Model(n_blocks)
-    low, width = np.zeros(n_blocks, _U), np.full(n_blocks, (1 << 64) - 1, _U)
-    code = np.zeros(n_blocks, _U)
-    for _ in range(4):
-        code = (code << _WORD) | data[at]
-        at += 1
+    model = _Model(n_blocks, frequency)
+    of_slot = np.repeat(np.arange(len(frequency)), frequency)
+    code = data[at] << _WORD | data[at + 1]
+    at += 2
     steps = np.empty((BLOCK_TOKENS, n_blocks), np.uint32)
     for step in range(BLOCK_TOKENS):
         model.predict()
-        width //= model.total
-        now, begin, room = model.find(np.minimum((code - low) // width, model.total - _U(1)))
-        low += begin * width
-        width *= room
-        model.learn(now)
+        is_one, is_two = code < model.first, code < model.both
+        # Where a guess is right, the slot has no meaning and is not used.
+        now = of_slot.take(((code - model.both) // model.unit).view(np.int64), mode="clip")
+        np.copyto(now, model.guess[n_blocks:] - model.after.dtype.type(1), where=is_two)
+        np.copyto(now, model.guess[:n_blocks] - model.after.dtype.type(1), where=is_one)
+        code -= model.take(now, is_one, is_two)
+        model.learn(now, (model.guess.reshape(2, -1) == now + 1).ravel())
         steps[step] = now
-        out = _settled(low, width)
-        while len(out):
-            code[out] = (code[out] << _WORD) | data[at[out]]
-            at[out] += 1
-            low[out] <<= _WORD
-            width[out] <<= _WORD
-            out = _settled(low, width, out)
+        narrow = model.width < _NARROW
+        shift = narrow * _WORD
+        code = code << shift | data.take(at, mode="clip") * narrow
+        model.width <<= shift
+        at += narrow
     return steps.T.ravel()

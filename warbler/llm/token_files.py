@@ -1,8 +1,8 @@
 """Tokenised corpora as files of independently coded blocks.
 
 A token file set is a Parquet folder. Each row is a segment: consecutive documents in ascending
-``doc_id`` order, their lengths, and their ids in blocks, each with its own range-coder state and
-CRC-32. A damaged or wanted block can be found and decoded alone. Segments are numbered within
+``doc_id`` order, their lengths, how frequent each id is, and the ids in blocks, each with its own
+range-coder state and CRC-32. A damaged or wanted block can be found and decoded alone. Segments are numbered within
 parts, and parts are ranges of ``doc_id``.
 """
 
@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from warbler.llm import text_arrays
 from warbler.llm.byte_bpe import MEMORY_ENTRIES
 from warbler.llm.pretokens import distinct_pieces, spread
-from warbler.llm.range_coder import BLOCK_TOKENS, decode_blocks, encode_blocks
+from warbler.llm.range_coder import BLOCK_TOKENS, decode_blocks, encode_blocks, frequencies
 from warbler.llm.tables import read_documents
 from warbler.session import work_dir
 
@@ -34,9 +34,12 @@ SEGMENT_TOKENS = 4_000_000
 
 SEGMENTS = (
     "part int, segment int, n_tokens long, doc_ids array<long>, lengths array<long>, "
-    "checksums array<long>, blocks array<binary>"
+    "checksums array<long>, frequencies array<long>, blocks array<binary>"
 )
 
+#: New pre-tokens that the library gets as one text, since each call for a text has a price.
+JOINED_PIECES = 100
+
 
 class PieceTokenizer:
     """Encodes texts with a byte-level tokenizer whose split pattern is known, asking the library
@@ -48,6 +51,10 @@ class PieceTokenizer:
         self.library = Tokenizer.from_str(definition)
         self.special = [t.content.encode() for t in self.library.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        vocabulary = self.library.get_vocab()
+        # Byte-level tokens are spelt with one character for each byte.
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def __reduce__(self) -> tuple:
         return PieceTokenizer, (self.definition,)
@@ -60,11 +67,26 @@ class PieceTokenizer:
             texts = [whole[i:j].decode() for i, j in pairwise(at.tolist())]
             return spread(self._ask(texts), np.arange(len(texts)), np.ones(len(texts), np.int64))
         pieces, which, counts = distinct_pieces(data, at)
-        missing = [piece for piece in pieces if piece not in self.known]
-        if len(self.known) + len(missing) > 2 * MEMORY_ENTRIES:
-            self.known, missing = {}, pieces
-        self.known.update(zip(missing, self._ask(missing), strict=True))
-        return spread(list(map(self.known.__getitem__, pieces)), which, counts)
+        encoded = list(map(self.known.get, pieces))
+        missing = [i for i, ids in enumerate(encoded) if ids is None]
+        for i, ids in zip(missing, self._ask_pieces([pieces[i] for i in missing]), strict=True):
+            encoded[i] = self.known[pieces[i]] = ids
+        if len(self.known) > 2 * MEMORY_ENTRIES:
+            self.known = dict(zip(pieces, encoded, strict=True))
+        return spread(encoded, which, counts)
+
+    def _ask_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each pre-token. One that begins with a blank and a letter stays apart from any
+        text before it, so many are encoded as one text and told apart by the bytes of their ids."""
+        begins = [i for i, p in enumerate(pieces) if i % JOINED_PIECES == 0 or p[0] != " " or not p[1:2].isalpha()]
+        data = b"".join(self._ask(["".join(pieces[i:j]) for i, j in pairwise([*begins, len(pieces)])]))
+        covered = np.concatenate(([0], np.cumsum(self.n_bytes[np.frombuffer(data, "<u4")])))
+        ends = np.cumsum([0, *(len(piece.encode()) for piece in pieces)])
+        bounds = np.searchsorted(covered, ends)
+        if bounds[-1] == len(covered) or (covered[bounds] != ends).any():
+            # A vocabulary without some bytes leaves them out.
+            return self._ask(pieces)
+        return [data[4 * i : 4 * j] for i, j in pairwise(bounds.tolist())]
 
     def _ask(self, texts: list[str]) -> list[bytes]:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
@@ -138,9 +160,10 @@ def _wide(data: bytes) -> np.ndarray:
 def _segment(part: int, segment: int, doc_ids: list, texts: list[np.ndarray]) -> pa.RecordBatch:
     ids = np.concatenate(texts)
     sums = [zlib.crc32(ids[i : i + BLOCK_TOKENS].astype("<u4")) for i in range(0, len(ids), BLOCK_TOKENS)]
-    row = [part, segment, len(ids), doc_ids, list(map(len, texts)), sums, encode_blocks(ids)]
-    kinds = [pa.int32(), pa.int32(), pa.int64(), *[pa.list_(pa.int64())] * 3, pa.list_(pa.binary())]
-    names = ["part", "segment", "n_tokens", "doc_ids", "lengths", "checksums", "blocks"]
+    frequency = frequencies(ids)
+    row = [part, segment, len(ids), doc_ids, list(map(len, texts)), sums, frequency, encode_blocks(ids, frequency)]
+    kinds = [pa.int32(), pa.int32(), pa.int64(), *[pa.list_(pa.int64())] * 4, pa.list_(pa.binary())]
+    names = ["part", "segment", "n_tokens", "doc_ids", "lengths", "checksums", "frequencies", "blocks"]
     return pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(row, kinds, strict=True)], names)
 
 
@@ -159,7 +182,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in (row for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist()):
-                ids = decode_blocks(row["blocks"])[: row["n_tokens"]].astype("<u4")
+                ids = decode_blocks(row["blocks"], np.array(row["frequencies"]))[: row["n_tokens"]].astype("<u4")
                 for i, checksum in enumerate(row["checksums"]):
                     if zlib.crc32(ids[i * BLOCK_TOKENS : (i + 1) * BLOCK_TOKENS]) != checksum:
                         raise ValueError(f"part {row['part']}, segment {row['segment']}, block {i} is damaged")
