@@ -130,6 +130,15 @@ def test_repeated_lines_go_and_come_back(spark, docs, texts):
     )
 
 
+def test_long_texts_lose_their_lines_quickly(spark):
+    """Comparing each line with each lost one would take ten billion steps."""
+    text = "\n".join(f"line number {i}" for i in range(100_000))
+    docs = spark.createDataFrame([(1, text), (2, text + "\nand one more line")], "doc_id bigint, text string")
+    left = line_dedup.drop_repeated_lines(docs, line_dedup.LineIndex.empty(spark).with_documents(docs))
+    sizes = {r.doc_id: (r.n, r.last) for r in left.select("doc_id", F.size("kept_lines").alias("n"), F.element_at("kept_lines", -1).alias("last")).collect()}
+    assert sizes == {1: (100_000, "line number 99999"), 2: (1, "and one more line")}
+
+
 def test_repeated_passages_match_every_window(docs, texts):
     seen: set[bytes] = set()
     expected = {}

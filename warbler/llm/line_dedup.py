@@ -8,6 +8,7 @@ first copy is deleted. The filters spare the many lines that occur once the exac
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from warbler.llm.cuckoo import CuckooFilter, ShardedFilters
 from warbler.llm.tables import read_documents, written
@@ -35,16 +37,18 @@ def lines(text: Column) -> Column:
 
 
 def line_key(line: Column) -> Column:
-    """16 bytes that name a line by its text without outer white space and in lower case; null
-    for lines that are too short to count."""
+    """The MD5 of a line's text without outer white space and in lower case, as hexadecimal text;
+    null for lines that are too short to count."""
     plain = F.translate(F.btrim(line, F.lit(_SPACE)), _UPPER, _LOWER)
-    return F.when(F.char_length(plain) >= MIN_CHARS, F.unhex(F.md5(plain)))
+    return F.when(F.char_length(plain) >= MIN_CHARS, F.md5(plain))
 
 
 def _references(docs: DataFrame) -> DataFrame:
-    """``shard``, ``key``, ``doc_id``: each line key of each document once."""
+    """``shard``, ``key``, ``doc_id``: each line key of each document once. Keys are bytes here, but
+    only text goes through a hash set in ``array_distinct``; bytes are compared pair by pair."""
     keys = F.array_distinct(F.filter(F.transform(lines(F.col("text")), line_key), lambda k: k.isNotNull()))
     held = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.explode(keys).alias("key"))
+    held = held.withColumn("key", F.unhex("key"))
     return held.select(F.pmod(F.xxhash64("key"), F.lit(SHARDS)).cast("int").alias("shard"), "key", "doc_id")
 
 
@@ -153,13 +157,25 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
         .agg(F.collect_set("key").alias("_lost_keys"))
     )
     joined = docs.join(lost, docs["doc_id"] == lost["_line_doc"], "left")
-    # A line without a key yields null, not true, and stays.
-    stays = F.filter(
-        lines(F.col("text")), lambda line: ~F.coalesce(F.array_contains("_lost_keys", line_key(line)), F.lit(False))
-    )
-    return joined.withColumn(
-        "kept_lines", F.when(F.col("_lost_keys").isNull(), lines(F.col("text"))).otherwise(stays)
-    ).drop("_line_doc", "_lost_keys")
+    # Only texts that lose lines go to Python.
+    changed = _without_lines(F.when(F.col("_lost_keys").isNotNull(), F.col("text").cast("string")), F.col("_lost_keys"))
+    return joined.withColumn("kept_lines", F.coalesce(changed, lines(F.col("text")))).drop("_line_doc", "_lost_keys")
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def _without_lines(texts: pd.Series, lost_keys: pd.Series) -> pd.Series:
+    """The lines of each text without those of the lost keys, in time that grows with the text alone;
+    null for a null text. Keys are those of ``line_key`` as bytes."""
+
+    def stays(line: str, lost: set[bytes]) -> bool:
+        plain = line.strip(_SPACE)
+        return len(plain) < MIN_CHARS or hashlib.md5(plain.encode().lower()).digest() not in lost
+
+    kept = []
+    for text, keys in zip(texts, lost_keys, strict=True):
+        lost = set() if text is None else set(map(bytes, keys))
+        kept.append(None if text is None else [line for line in text.split("\n") if stays(line, lost)])
+    return pd.Series(kept, dtype=object)
 
 
 def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
