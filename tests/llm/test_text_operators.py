@@ -107,7 +107,13 @@ def test_near_duplicates_join_when_the_largest_component_changes(spark):
     assert joined.select("component").distinct().count() == 1
 
 
-def test_repeated_lines_go_and_come_back(spark, docs, texts):
+@pytest.mark.parametrize("group", [100_000, 7])
+def test_repeated_lines_go_and_come_back(spark, docs, texts, monkeypatch, group):
+    """With groups of 7 keys and references, shards are many, grow and are cut into parts."""
+    monkeypatch.setattr(line_dedup, "SHARD_KEYS", group)
+    monkeypatch.setattr(line_dedup, "PART_REFERENCES", group)
+    monkeypatch.setattr(line_dedup, "COMMON_KEYS", 1 if group == 7 else 1000)
+
     def expected(ids):
         seen, out = {}, {}
         for i in sorted(ids):

@@ -10,7 +10,7 @@ SLOTS = 4
 MAX_MOVES = 500
 
 
-def places(keys: np.ndarray, n_buckets: np.ndarray | int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def places(keys: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The two possible buckets and the fingerprint (never 0) of each 16-byte key."""
     halves = keys.view(np.uint64).reshape(-1, 2)
     mask = np.asarray(n_buckets, np.uint64) - np.uint64(1)
@@ -81,21 +81,10 @@ class CuckooFilter:
                     self.table[bucket, slots[0]] = 0
                     break
 
-    def __contains__(self, key: bytes) -> bool:
-        first, second, mark = next(self._rows([key]))
-        return bool((self.table[[first, second]] == mark).any())
-
-
-class ShardedFilters:
-    """Filters by shard in one array, to look up many keys at once."""
+    def contain(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each of the 16-byte keys, given as one array of bytes, may be there."""
+        first, second, mark = places(keys, len(self.table))
+        return (self.table[first] == mark[:, None]).any(axis=1) | (self.table[second] == mark[:, None]).any(axis=1)
 
-    def __init__(self, filters: dict[int, bytes], n_shards: int) -> None:
-        tables = [np.frombuffer(filters.get(i, bytes(2 * SLOTS)), np.uint16).reshape(-1, SLOTS) for i in range(n_shards)]
-        self.sizes = np.array([len(t) for t in tables], np.uint64)
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.table = np.concatenate(tables)
-
-    def contain(self, shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        first, second, mark = places(keys, self.sizes[shards])
-        rows = self.table[self.starts[shards] + first], self.table[self.starts[shards] + second]
-        return (rows[0] == mark[:, None]).any(axis=1) | (rows[1] == mark[:, None]).any(axis=1)
+    def __contains__(self, key: bytes) -> bool:
+        return bool(self.contain(np.frombuffer(key, np.uint8))[0])

@@ -1,15 +1,16 @@
 """Reversible removal of lines that repeat across documents.
 
-``LineIndex`` remembers which documents hold which line. It consists of an exact reference table
-and, for each shard of keys, a cuckoo filter of the keys that two or more documents hold. Both
-take new documents and let documents go, so lines come back when the document that held their
-first copy is deleted. The filters spare the many lines that occur once the exact lookup.
+``LineIndex`` remembers which documents hold which line. It consists of exact tables of references
+and their counts and, for each shard of keys, a cuckoo filter of the keys that two or more
+documents hold. They take new documents and let documents go, so lines come back when the document
+that held their first copy is deleted. The filters spare the many lines that occur once the exact
+lookup. The number of shards follows the number of repeated keys.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,14 +20,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from warbler.llm.cuckoo import CuckooFilter, ShardedFilters
+from warbler.llm.cuckoo import CuckooFilter
 from warbler.llm.tables import read_documents, written
 
 MIN_CHARS = 10
-SHARDS = 256
-#: Filters are sent to all tasks if they take at most this; else every line is looked up by a join.
-FILTER_BYTES = 64 << 20
-
+#: Repeated keys of a shard, at most about this many.
+SHARD_KEYS = 100_000
+#: References that are looked up in a filter at a time, about.
+PART_REFERENCES = 100_000
+#: There are fewer common keys than this.
+COMMON_KEYS = 1000
+
+_FILTERS = "shard int, filter binary"
 _SPACE = " \t\n\x0b\f\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -44,102 +49,136 @@ def line_key(line: Column) -> Column:
 
 
 def _references(docs: DataFrame) -> DataFrame:
-    """``shard``, ``key``, ``doc_id``: each line key of each document once. Keys are bytes here, but
+    """``key``, ``doc_id``: each line key of each document once. Keys are bytes here, but
     only text goes through a hash set in ``array_distinct``; bytes are compared pair by pair."""
     keys = F.array_distinct(F.filter(F.transform(lines(F.col("text")), line_key), lambda k: k.isNotNull()))
     held = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.explode(keys).alias("key"))
-    held = held.withColumn("key", F.unhex("key"))
-    return held.select(F.pmod(F.xxhash64("key"), F.lit(SHARDS)).cast("int").alias("shard"), "key", "doc_id")
+    return held.select(F.unhex("key").alias("key"), "doc_id")
+
+
+def _counts(references: DataFrame) -> DataFrame:
+    """``key``, ``first_doc``, ``holders`` of the keys of two or more documents."""
+    held = references.groupBy("key").agg(
+        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.count("*").alias("holders")
+    )
+    return held.where("first_doc < last_doc").drop("last_doc")
 
 
 @dataclass(frozen=True)
 class LineIndex:
-    """``references``: ``shard``, ``key``, ``doc_id``. ``filters``: ``shard``, ``filter``, one row
-    for each shard with keys that two or more documents hold."""
+    """``references``: ``key``, ``doc_id``. ``counts``: ``key``, ``first_doc``, ``holders`` of each
+    key that two or more documents hold. ``filters``: ``shard``, ``filter``, one row for each of
+    the ``shards`` that has such keys."""
 
     references: DataFrame
+    counts: DataFrame
     filters: DataFrame
+    shards: int
 
     @classmethod
     def empty(cls, spark: SparkSession) -> LineIndex:
         return cls(
-            spark.createDataFrame([], "shard int, key binary, doc_id long"),
-            spark.createDataFrame([], "shard int, filter binary"),
+            spark.createDataFrame([], "key binary, doc_id long"),
+            spark.createDataFrame([], "key binary, first_doc long, holders long"),
+            spark.createDataFrame([], _FILTERS),
+            0,
         )
 
     def with_documents(self, docs: DataFrame) -> LineIndex:
         """The index after ``docs`` have come in. A document that is already there stays as it is."""
-        new = written(_references(docs), "line-references")
-        return self._after(self.references.union(new), new)
+        return self._after(self.references.union(written(_references(docs), "line-references")))
 
     def without_documents(self, doc_ids: DataFrame) -> LineIndex:
         """The index after the documents named by the column ``doc_id`` have gone."""
-        gone = doc_ids.select("doc_id").distinct()
-        left = written(self.references.join(gone, "doc_id", "left_anti").select("shard", "key", "doc_id"), "line-references")
-        return self._after(left, self.references.join(gone, "doc_id", "left_semi"))
-
-    def repeated(self) -> DataFrame:
-        """``key``, ``first_doc`` of the lines that two or more documents hold."""
-        return _shared(self.references).select("key", "first_doc")
-
-    def _after(self, references: DataFrame, touched: DataFrame) -> LineIndex:
-        """Bring the filters of the touched keys in line with the new references."""
-        keys = touched.select("key").distinct()
-        before = _shared(self.references.join(keys, "key", "left_semi")).select("shard", "key", F.lit(-1).alias("change"))
-        after = _shared(references.join(keys, "key", "left_semi")).select("shard", "key", F.lit(1).alias("change"))
-        changes = before.union(after).groupBy("shard", "key").agg(F.sum("change").alias("change")).where("change <> 0")
-        shared = _shared(references).select("shard", "key")
+        left = self.references.join(doc_ids.select("doc_id").distinct(), "doc_id", "left_anti")
+        return self._after(written(left.select("key", "doc_id"), "line-references"))
+
+    def _after(self, references: DataFrame) -> LineIndex:
+        counts = written(_counts(references), "line-counts")
+        needed = math.ceil(counts.count() / SHARD_KEYS)
+        if needed > self.shards:
+            # Twice the shards needed now, so that a growing index is seldom dealt anew.
+            return LineIndex(references, counts, written(_built(counts, 2 * needed), "line-filters"), 2 * needed)
+        return LineIndex(references, counts, self._updated_filters(counts), self.shards)
+
+    def _updated_filters(self, counts: DataFrame) -> DataFrame:
+        """The filters after keys that only one of the two count tables has have come or gone."""
+        if not self.shards:
+            return self.filters
+        added = counts.join(self.counts, "key", "left_anti").select("key", F.lit(True).alias("added"))
+        gone = self.counts.join(counts, "key", "left_anti").select("key", F.lit(False))
+        changes = added.union(gone).withColumn("shard", _shard(self.shards))
 
         def update(shard: tuple, old: pd.DataFrame, change: pd.DataFrame) -> pd.DataFrame:
-            add, drop = change.key[change.change > 0], change.key[change.change < 0]
-            built = CuckooFilter.from_bytes(old["filter"].iloc[0]) if len(old) else CuckooFilter.for_keys(len(add))
-            built.discard(drop)
-            full = not built.add(add)
-            return pd.DataFrame({"shard": [shard[0]], "filter": [None if full else built.to_bytes()]})
-
-        def build(shard: tuple, keys: pd.DataFrame) -> pd.DataFrame:
-            room = len(keys)
-            while not (built := CuckooFilter.for_keys(room)).add(keys.key):
-                room *= 2
-            return pd.DataFrame({"shard": [shard[0]], "filter": [built.to_bytes()]})
-
-        kind = "shard int, filter binary"
-        filters = written(
-            self.filters.groupBy("shard").cogroup(changes.groupBy("shard")).applyInPandas(update, kind), "line-filters"
-        )
+            add, drop = change.key[change.added], change.key[~change.added]
+            changed = CuckooFilter.from_bytes(old["filter"].iloc[0]) if len(old) else CuckooFilter.for_keys(len(add))
+            changed.discard(drop)
+            full = not changed.add(add)
+            return pd.DataFrame({"shard": [shard[0]], "filter": [None if full else changed.to_bytes()]})
+
+        filters = self.filters.groupBy("shard").cogroup(changes.groupBy("shard")).applyInPandas(update, _FILTERS)
+        filters = written(filters, "line-filters")
         full = filters.where("filter is null").select("shard")
-        if not full.isEmpty():
-            rebuilt = shared.join(full, "shard", "left_semi").groupBy("shard").applyInPandas(build, kind)
-            filters = written(filters.where("filter is not null").union(rebuilt), "line-filters")
-        return LineIndex(references, filters)
-
-
-def _shared(references: DataFrame) -> DataFrame:
-    """``shard``, ``key``, ``first_doc`` of the keys of two or more documents."""
-    return (
-        references.groupBy("shard", "key")
-        .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-        .where("first_doc < last_doc")
-        .drop("last_doc")
-    )
+        if full.isEmpty():
+            return filters
+        return written(filters.where("filter is not null").union(_built(counts, self.shards, full)), "line-filters")
+
+
+def _shard(shards: int) -> Column:
+    return F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int")
 
 
-def _possibly_repeated(references: DataFrame, filters: DataFrame) -> DataFrame:
-    """The references whose key passes its filter."""
-    size = filters.agg(F.sum(F.length("filter"))).first()[0] or 0
-    if size > FILTER_BYTES:
-        return references
-    tables = {row["shard"]: bytes(row["filter"]) for row in filters.collect()}
-    shared = references.sparkSession.sparkContext.broadcast(tables)
+def _built(counts: DataFrame, shards: int, only: DataFrame | None = None) -> DataFrame:
+    """New filters of the keys in ``counts``, of the shards in ``only`` if it is given."""
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = ShardedFilters(shared.value, SHARDS)
-        for batch in batches:
-            if batch.num_rows:
-                keys = np.frombuffer(b"".join(batch["key"].to_pylist()), np.uint8)
-                yield batch.filter(pa.array(filters.contain(batch["shard"].to_numpy(), keys)))
+    def build(shard: tuple, keys: pd.DataFrame) -> pd.DataFrame:
+        room = len(keys)
+        while not (built := CuckooFilter.for_keys(room)).add(keys.key):
+            room *= 2
+        return pd.DataFrame({"shard": [shard[0]], "filter": [built.to_bytes()]})
 
-    return references.mapInArrow(probe, references.schema)
+    keys = counts.select("key", _shard(shards).alias("shard"))
+    if only is not None:
+        keys = keys.join(only, "shard", "left_semi")
+    return keys.groupBy("shard").applyInPandas(build, _FILTERS)
+
+
+def _possibly_repeated(index: LineIndex) -> DataFrame:
+    """The references whose key passes its filter.
+
+    References meet the filter of their shard. A shard with many references, such as that of a
+    banner in every document, is cut into parts by document, and each part gets a copy of the filter.
+    """
+    placed = index.references.withColumn("shard", _shard(max(1, index.shards)))
+    parts = placed.groupBy("shard").agg(F.ceil(F.count("*") / PART_REFERENCES).cast("int").alias("parts"))
+    parts = written(parts.join(index.filters, "shard"), "placed-filters")
+    placed = placed.join(parts.select("shard", "parts"), "shard")
+    placed = placed.select("shard", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int").alias("part"), "key", "doc_id")
+    filters = parts.select("shard", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "filter")
+
+    def probe(references: pa.Table, filters: pa.Table) -> pa.Table:
+        found = references.select(["key", "doc_id"])
+        if not found.num_rows:
+            return found
+        keys = np.frombuffer(b"".join(found["key"].to_pylist()), np.uint8)
+        return found.filter(pa.array(CuckooFilter.from_bytes(filters["filter"][0].as_py()).contain(keys)))
+
+    group = ["shard", "part"]
+    return placed.groupBy(*group).cogroup(filters.groupBy(*group)).applyInArrow(probe, "key binary, doc_id long")
+
+
+def _lost_lines(index: LineIndex) -> DataFrame:
+    """``key``, ``doc_id`` of the lines that a document with a smaller id holds too.
+
+    A key with more than a thousandth of all these references would burden one task of a join by
+    key. There are fewer than a thousand such keys, so they go to every task instead.
+    """
+    found = written(_possibly_repeated(index), "possible-repeats")
+    common = F.col("holders") > found.count() / COMMON_KEYS
+    frequent = F.broadcast(index.counts.where(common).select("key", F.col("first_doc").alias("common_first")))
+    placed = found.join(frequent, "key", "left")
+    rest = placed.where("common_first is null").join(index.counts.where(~common), "key").where("doc_id > first_doc")
+    return placed.where("doc_id > common_first").select("key", "doc_id").union(rest.select("key", "doc_id"))
 
 
 def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
@@ -149,13 +188,7 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     Short lines and the lines of rows without ``doc_id`` always stay. Rows with the same ``doc_id``
     count as one document. A null or empty text has one empty line. Other columns pass through.
     """
-    found = _possibly_repeated(index.references, index.filters)
-    lost = (
-        found.join(written(index.repeated(), "repeated-lines"), "key")
-        .where("doc_id > first_doc")
-        .groupBy(F.col("doc_id").alias("_line_doc"))
-        .agg(F.collect_set("key").alias("_lost_keys"))
-    )
+    lost = _lost_lines(index).groupBy(F.col("doc_id").alias("_line_doc")).agg(F.collect_set("key").alias("_lost_keys"))
     joined = docs.join(lost, docs["doc_id"] == lost["_line_doc"], "left")
     # Only texts that lose lines go to Python.
     changed = _without_lines(F.when(F.col("_lost_keys").isNotNull(), F.col("text").cast("string")), F.col("_lost_keys"))
