@@ -55,6 +55,9 @@ CASES = [
     (TQ.hashtag_counts, TQ.HASHTAG_COUNTS_SQL),
     (RQ.tweet_reach, RQ.TWEET_REACH_SQL),
     (RQ.audience_overlap, RQ.AUDIENCE_OVERLAP_SQL),
+    (TQ.user_directory, TQ.USER_DIRECTORY_SQL),
+    (TQ.reply_threads, TQ.REPLY_THREADS_SQL),
+    (XQ.distinctive_words, XQ.DISTINCTIVE_WORDS_SQL),
     (ST.tweet_store_merge, ST.TWEET_STORE_SQL),
 ]
 

@@ -55,6 +55,27 @@ TWEET_WITH_HASHTAGS = StructType(
     ]
 )
 
+# The same with the tweet that a reply answers.
+TWEET_WITH_PARENT = StructType([*RAW_TWEET.fields, StructField("in_reply_to_status_id", StringType())])
+
+# The same with the whole profile of the user and of a retweeted author.
+_PROFILE = StructType(
+    [StructField(name, StringType()) for name in ("id", "name", "screen_name", "followers_count")]
+)
+TWEET_WITH_PROFILES = StructType(
+    [
+        StructField("id", StringType()),
+        StructField("text", StringType()),
+        StructField("user", _PROFILE),
+        StructField("lang", StringType()),
+        StructField("timestamp_ms", StringType()),
+        StructField(
+            "retweeted_status",
+            StructType([StructField("id", StringType()), StructField("user", _PROFILE)]),
+        ),
+    ]
+)
+
 # Output keys of an exported tweet, in order, and the table column each one holds.
 EXPORT_KEYS = (
     ("tweetId", "tweet_id"),

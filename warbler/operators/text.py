@@ -165,3 +165,19 @@ def top_bigrams_by_hour(tweets_ext: DataFrame, k: int = 10) -> DataFrame:
     ranked = top_k_per_group(counts, k, group=["language", "hour_start"], order=order, rank_col="rank")
     rank = F.col("rank").cast("int").alias("rank")
     return ranked.select("language", "hour_start", rank, "bigram", "bigram_count")
+
+
+def distinctive_words(counts: DataFrame, k: int = 10) -> DataFrame:
+    """``(file_name, rank, word, word_count, score)``: the ``k`` highest scores of each file.
+
+    ``counts`` holds ``file_name``, ``word`` and ``word_count``. A word scores its count times the
+    logarithm of the share of files that have it, inverted, so a word of every file scores 0.
+    Scores are rounded to six decimals, and equal ones are ordered by word.
+    """
+    counts = written(counts, "file-words")
+    files = counts.select("file_name").distinct().count()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    score = F.round(F.col("word_count") * F.log(F.lit(files) / F.col("files")), 6)
+    scored = counts.join(spread, "word").withColumn("score", score)
+    best = top_k_per_group(scored, k, ["file_name"], [F.desc("score"), F.asc("word")], rank_col="rank")
+    return best.select("file_name", "rank", "word", "word_count", "score")

@@ -23,6 +23,11 @@ def word_count_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("word_count"))
 
 
+def distinctive_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k words that most set each file apart from the others, to tell what a book is about."""
+    return X.distinctive_words(word_count_per_file(spark, data_dir), k)
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, such as banners and licence notes, that recur across files."""
     return X.repeated_lines(read_text_lines(spark, data_dir))
@@ -79,3 +84,19 @@ REPEATED_LINES_SQL = f"""
 SELECT line, count(DISTINCT file_name) AS files, count(*) AS occurrences
 FROM (SELECT file_name, {S.NORMALIZE.format('value')} AS line FROM text_lines)
 WHERE line <> '' GROUP BY line HAVING count(DISTINCT file_name) >= 2"""
+
+DISTINCTIVE_WORDS_SQL = S.with_ctes(
+    S.WORDS,
+    """
+counts AS (SELECT file_name, word, count(*) AS word_count FROM words GROUP BY file_name, word),
+scores AS (
+  SELECT file_name, word, word_count,
+         round(word_count * ln((SELECT count(DISTINCT file_name) FROM counts)
+                               / count(*) OVER (PARTITION BY word)), 6) AS score
+  FROM counts
+)""",
+    body="""
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word)::INTEGER AS rank,
+       word, word_count, score
+FROM scores QUALIFY rank <= 10""",
+)

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from warbler.functions.json import export_json
 from warbler.operators import capture as C
+from warbler.operators import conversations
 from warbler.operators import deletions as D
+from warbler.operators import profiles
 from warbler.operators import text as X
 from warbler.operators import topics
 from warbler.operators import tweets as W
@@ -67,6 +69,16 @@ def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.hashtag_counts(topics.tweet_hashtags(read_capture(spark, data_dir)))
 
 
+def user_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone seen in the capture with their latest profile, to read rankings of user ids."""
+    return profiles.user_directory(read_capture(spark, data_dir))
+
+
+def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversations in the capture: how long, how deep and how widely shared each one is."""
+    return conversations.reply_threads(conversations.tweets_with_parents(read_capture(spark, data_dir)))
+
+
 def original_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-column tweets that are not retweets, every language."""
     return W.original_tweets(ingest_tweets_ext(spark, data_dir))
@@ -258,3 +270,51 @@ hashtags AS (
 SELECT language, hashtag, count(DISTINCT tweet_id) AS tweets, count(DISTINCT user_id) AS users
 FROM hashtags WHERE hashtag IS NOT NULL GROUP BY language, hashtag""",
 )
+
+USER_DIRECTORY_SQL = S.with_ctes(
+    S.PARSED,
+    body=f"""
+SELECT user_id, user_name, screen_name, followers_count
+FROM (
+  SELECT user_id, user_name, json_extract_string(value, '$.user.screen_name') AS screen_name,
+         followers_count, timestamp_ms, received_at, file_name, line_no, true AS own
+  FROM parsed WHERE {S.VALID_TWEET_EXT}
+  UNION ALL
+  SELECT rt_user_id, json_extract_string(value, '$.retweeted_status.user.name'),
+         json_extract_string(value, '$.retweeted_status.user.screen_name'),
+         TRY_CAST(json_extract_string(value, '$.retweeted_status.user.followers_count') AS BIGINT),
+         timestamp_ms, received_at, file_name, line_no, false
+  FROM parsed WHERE {S.VALID_TWEET_EXT} AND rt_tweet_id IS NOT NULL AND rt_user_id IS NOT NULL
+)
+QUALIFY row_number() OVER (PARTITION BY user_id
+  ORDER BY timestamp_ms DESC, received_at DESC, file_name DESC, line_no DESC, own DESC) = 1""",
+)
+
+# Walks from the roots down, so replies in a loop are never reached.
+REPLY_THREADS_SQL = S.with_ctes(
+    S.PARSED,
+    f"""
+kept AS (
+  SELECT tweet_id, user_id,
+         TRY_CAST(json_extract_string(value, '$.in_reply_to_status_id') AS BIGINT) AS parent_id
+  FROM parsed WHERE {S.VALID_TWEET_EXT}
+  QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY received_at, file_name, line_no) = 1
+),
+replies AS (SELECT * FROM kept WHERE parent_id IS NOT NULL)""",
+    body="""
+SELECT root_id, count(*) FILTER (depth > 0) AS replies, max(depth) AS depth,
+       count(DISTINCT user_id) AS users
+FROM (
+  WITH RECURSIVE below AS (
+    SELECT parent_id AS root_id, tweet_id, user_id, 1::BIGINT AS depth
+    FROM replies WHERE parent_id NOT IN (SELECT tweet_id FROM replies)
+    UNION ALL
+    SELECT root_id, r.tweet_id, r.user_id, depth + 1
+    FROM below b JOIN replies r ON r.parent_id = b.tweet_id
+  )
+  SELECT root_id, user_id, depth FROM below
+  UNION ALL
+  SELECT tweet_id, user_id, 0 FROM kept WHERE tweet_id IN (SELECT root_id FROM below)
+)
+GROUP BY root_id""",
+)
