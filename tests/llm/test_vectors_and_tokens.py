@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from warbler.llm import byte_bpe, embedding_duplicates, range_coder, text_arrays, token_files
 from warbler.llm.cuckoo import CuckooFilter
@@ -130,6 +130,45 @@ def test_joined_pieces_are_encoded_as_the_library_encodes_texts():
             assert ids[i:j].tolist() == tokenizer.library.encode(text, add_special_tokens=False).ids
 
 
+def _encoded(tokenizer, texts):
+    (_, _, data, at), = text_arrays.slices(pa.array(texts))
+    ids, bounds = tokenizer.encode(data, at)
+    return [ids[i:j].tolist() for i, j in zip(bounds, bounds[1:], strict=False)]
+
+
+def test_known_pieces_stay_right_when_old_ones_are_overwritten(monkeypatch):
+    """Made-up words, more than the memory holds, of which many share a slot."""
+    monkeypatch.setattr(token_files.PieceMemory, "SLOT_BITS", 7)
+    monkeypatch.setattr(token_files.PieceMemory, "RING", 500)
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdeé漢", k=rng.randint(1, 9))) for _ in range(400)]
+    with open(_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = token_files.PieceTokenizer(file.read())
+    for n in [5, 20, 20, 60, 3, 900, 5] * 5:
+        texts = [" ".join(rng.choices(words[: 2 * n], k=n)) for _ in range(3)]
+        assert _encoded(tokenizer, texts) == [tokenizer.library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_pieces_are_encoded_once_while_remembered():
+    with open(_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = token_files.PieceTokenizer(file.read())
+    first = _encoded(tokenizer, ["some words, and others"])
+    tokenizer.model = None
+    assert _encoded(tokenizer, ["some words, and others"]) == first
+
+
+@pytest.mark.parametrize("change", ["prefix", "lower"])
+def test_tokenizers_that_change_texts_get_whole_texts(change):
+    library = Tokenizer.from_file(_file("byte_bpe_50k.json"))
+    if change == "prefix":
+        library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
+    else:
+        library.normalizer = normalizers.Lowercase()
+    texts = ["Some words", "", "others, İ and MORE"]
+    got = _encoded(token_files.PieceTokenizer(library.to_str()), texts)
+    assert got == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_token_files_hold_all_documents_in_order(spark, docs, tmp_path):
     library = Tokenizer.from_file(_file("byte_bpe_50k.json"))
     token_files.write_token_files(docs, _file("byte_bpe_50k.json"), str(tmp_path / "files"))
@@ -142,3 +181,18 @@ def test_token_files_hold_all_documents_in_order(spark, docs, tmp_path):
         start += len(ids)
     token_files.write_token_files(docs.limit(0), _file("byte_bpe_50k.json"), str(tmp_path / "none"))
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_no_small_segment_is_left_at_the_end_of_a_part(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(token_files, "SEGMENT_TOKENS", 100)
+    texts = [" a" * n for n in [9] * 11 + [700, 300] + [9] * 24]
+    table = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id bigint, text string")
+    token_files.write_token_files(table, _file("byte_bpe_50k.json"), str(tmp_path / "files"))
+    segments = spark.read.parquet(str(tmp_path / "files")).orderBy("part", "segment").collect()
+    assert [i for s in segments for i in s.doc_ids] == list(range(len(texts)))
+    assert all(s.n_tokens >= 50 or s.segment == 0 for s in segments)
+    # Without its last document and a small rest, a segment is not yet full.
+    assert all(s.n_tokens - max(s.lengths) < 150 for s in segments)
+    rows = token_files.read_token_files(spark, str(tmp_path / "files")).orderBy("doc_id").collect()
+    assert [len(r.token_ids) // 4 for r in rows] == [text.count(" ") + 1 for text in texts]
+    assert [r.start for r in rows] == [sum(text.count(" ") + 1 for text in texts[:i]) for i in range(len(texts))]

@@ -8,6 +8,7 @@ pre-tokens of a slice are then encoded once.
 from __future__ import annotations
 
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -63,11 +64,28 @@ def piece_starts(points: np.ndarray, at: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def distinct_pieces(data: np.ndarray, at: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The distinct pre-tokens of a slice of texts, the number of the one at each place, and how
-    many places each text has."""
+class Pieces(NamedTuple):
+    """The pre-tokens of a slice of texts. Those that are equal have one number."""
+
+    text: str
+    begins: np.ndarray
+    ends: np.ndarray
+    hashes: np.ndarray
+    #: The number of the pre-token at each place, and how many places each text has.
+    which: np.ndarray
+    counts: np.ndarray
+
+    def strings(self, numbers: np.ndarray | slice = slice(None)) -> list[str]:
+        """The pre-tokens with these numbers."""
+        text = self.text
+        return [text[i:j] for i, j in zip(self.begins[numbers].tolist(), self.ends[numbers].tolist(), strict=True)]
+
+
+def find_pieces(data: np.ndarray, at: np.ndarray) -> Pieces:
+    """The pre-tokens of texts that lie end to end as UTF-8."""
     if not len(data):
-        return [], np.zeros(0, np.int64), np.zeros(len(at) - 1, np.int64)
+        none = np.zeros(0, np.int64)
+        return Pieces("", none, none, np.zeros(0, np.uint64), none, np.zeros(len(at) - 1, np.int64))
     text = data.tobytes().decode()
     points = np.frombuffer(text.encode("utf-32-le"), "<u4")
     if len(points) < len(data):
@@ -79,8 +97,14 @@ def distinct_pieces(data: np.ndarray, at: np.ndarray) -> tuple[list[str], np.nda
     place = np.empty(len(distinct), np.int64)
     place[which] = np.arange(len(which))
     ends = np.append(starts[1:], len(points))
-    pieces = [text[i:j] for i, j in zip(starts[place].tolist(), ends[place].tolist(), strict=True)]
-    return pieces, which, np.diff(np.searchsorted(starts, at))
+    return Pieces(text, starts[place], ends[place], distinct, which, np.diff(np.searchsorted(starts, at)))
+
+
+def distinct_pieces(data: np.ndarray, at: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct pre-tokens of a slice of texts, the number of the one at each place, and how
+    many places each text has."""
+    pieces = find_pieces(data, at)
+    return pieces.strings(), pieces.which, pieces.counts
 
 
 def runs(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -92,6 +116,13 @@ def spread(encoded: list[bytes], which: np.ndarray, counts: np.ndarray) -> tuple
     """The ids of all texts end to end, and the bounds of each text's, from the ids of the distinct
     pre-tokens as little-endian unsigned 32-bit integers."""
     sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-    ids = np.frombuffer(b"".join(encoded), "<u4")[runs((np.cumsum(sizes) - sizes)[which], sizes[which])]
-    ends = np.concatenate(([0], np.cumsum(sizes[which])))
-    return ids, ends[np.concatenate(([0], np.cumsum(counts)))]
+    return spread_runs(np.frombuffer(b"".join(encoded), "<u4"), np.cumsum(sizes) - sizes, sizes, which, counts)
+
+
+def spread_runs(
+    ids: np.ndarray, begins: np.ndarray, sizes: np.ndarray, which: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``spread``, for distinct pre-tokens whose ids are runs of ``ids``."""
+    sizes = sizes[which]
+    ends = np.concatenate(([0], np.cumsum(sizes)))
+    return ids[runs(begins[which], sizes)], ends[np.concatenate(([0], np.cumsum(counts)))]

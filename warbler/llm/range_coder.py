@@ -104,7 +104,7 @@ def encode_blocks(ids: np.ndarray, frequency: np.ndarray) -> list[bytes]:
         return []
     if ids.max() > MAX_ID:
         raise ValueError(f"ids over {MAX_ID} can't be coded")
-    steps = np.full(n_blocks * BLOCK_TOKENS, ids[-1], np.int64)
+    steps = np.full(n_blocks * BLOCK_TOKENS, ids[-1], np.uint32)
     steps[: len(ids)] = ids
     model = _Model(n_blocks, frequency)
     low = np.zeros(n_blocks, _U)
@@ -113,6 +113,7 @@ def encode_blocks(ids: np.ndarray, frequency: np.ndarray) -> list[bytes]:
     written = np.ones(words.shape, bool)
     carried = np.zeros(words.shape, bool)
     for step, now in enumerate(np.ascontiguousarray(steps.reshape(n_blocks, BLOCK_TOKENS).T)):
+        now = now.astype(np.int64)
         model.predict()
         hits = model.guess.reshape(2, -1) == now + 1
         begin = model.take(now, *hits)

@@ -9,27 +9,27 @@ parts, and parts are ranges of ``doc_id``.
 from __future__ import annotations
 
 import os
-import struct
 import zlib
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from warbler.llm import text_arrays
-from warbler.llm.byte_bpe import MEMORY_ENTRIES
-from warbler.llm.pretokens import distinct_pieces, spread
+from warbler.llm.pretokens import find_pieces, runs, spread_runs
 from warbler.llm.range_coder import BLOCK_TOKENS, decode_blocks, encode_blocks, frequencies
 from warbler.llm.tables import read_documents
 from warbler.session import work_dir
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 END_ID = 2
-#: A segment ends with the document that brings it to this many ids.
+#: A segment ends with the document that brings it to this many ids. The last one of a part takes
+#: along a rest of less than half as many, since a small segment costs nearly as many steps as a large one.
 SEGMENT_TOKENS = 4_000_000
 
 SEGMENTS = (
@@ -37,24 +37,64 @@ SEGMENTS = (
     "checksums array<long>, frequencies array<long>, blocks array<binary>"
 )
 
-#: New pre-tokens that the library gets as one text, since each call for a text has a price.
-JOINED_PIECES = 100
+class PieceMemory:
+    """The ids of the latest pre-tokens, found by hash without a step in Python for each.
+
+    The ids lie in a ring, so the oldest are overwritten. A hash has one slot, which says where its
+    ids begin, counted from the first id ever written, and which a later hash may take over.
+    """
+
+    SLOT_BITS = 21
+    RING = 1 << 22
+
+    def __init__(self) -> None:
+        self.hashes = np.zeros(1 << self.SLOT_BITS, np.uint64)
+        self.begins = np.zeros(1 << self.SLOT_BITS, np.int64)
+        self.sizes = np.zeros(1 << self.SLOT_BITS, np.int32)
+        self.ring = np.zeros(self.RING, np.uint32)
+        # Slots that were never used point to ids that are overwritten.
+        self.written = self.RING + 1
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(64 - self.SLOT_BITS)).view(np.int64)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which hashes are known, and the ids of those: end to end, and how many each has."""
+        slots = self._slots(hashes)
+        begins = self.begins[slots]
+        known = (self.hashes[slots] == hashes) & (begins >= self.written - self.RING)
+        sizes = self.sizes[slots[known]].astype(np.int64)
+        return known, self.ring[runs(begins[known], sizes) % self.RING], sizes
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        if len(ids) > self.RING:
+            return
+        slots = self._slots(hashes)
+        self.ring[np.arange(self.written, self.written + len(ids)) % self.RING] = ids
+        self.hashes[slots], self.sizes[slots] = hashes, sizes
+        self.begins[slots] = self.written + np.cumsum(sizes) - sizes
+        self.written += len(ids)
 
 
 class PieceTokenizer:
-    """Encodes texts with a byte-level tokenizer whose split pattern is known, asking the library
-    only for pre-tokens that it has not seen lately."""
+    """Encodes texts with a byte-level tokenizer whose split pattern is known, asking the library's
+    model only for pre-tokens that it has not seen lately. Any other tokenizer gets whole texts."""
 
     def __init__(self, definition: str) -> None:
         self.definition = definition
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.library = Tokenizer.from_str(definition)
+        self.model = self.library.model
         self.special = [t.content.encode() for t in self.library.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-        vocabulary = self.library.get_vocab()
-        # Byte-level tokens are spelt with one character for each byte.
-        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        split = self.library.pre_tokenizer
+        by_pattern = isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space
+        self.by_piece = by_pattern and self.library.normalizer is None
+        self.memory = PieceMemory()
+        # The model reads one character for each byte. These texts hold every byte of UTF-8.
+        every = "".join(map(chr, [*range(0x800), *range(0x800, 0xD800, 0x800), *range(0xE000, 0x110000, 0x1000)]))
+        (spelt, _), = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(every)
+        self.spelling = np.zeros(256, "<u4")
+        self.spelling[np.frombuffer(every.encode(), np.uint8)] = np.frombuffer(spelt.encode("utf-32-le"), "<u4")
 
     def __reduce__(self) -> tuple:
         return PieceTokenizer, (self.definition,)
@@ -62,35 +102,32 @@ class PieceTokenizer:
     def encode(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts that lie end to end as UTF-8, and the bounds of each text's ids."""
         whole = data.tobytes()
-        if any(name in whole for name in self.special):
+        if not self.by_piece or any(name in whole for name in self.special):
             # A special token's name inside a text is one id, which crosses the split pattern.
             texts = [whole[i:j].decode() for i, j in pairwise(at.tolist())]
-            return spread(self._ask(texts), np.arange(len(texts)), np.ones(len(texts), np.int64))
-        pieces, which, counts = distinct_pieces(data, at)
-        encoded = list(map(self.known.get, pieces))
-        missing = [i for i, ids in enumerate(encoded) if ids is None]
-        for i, ids in zip(missing, self._ask_pieces([pieces[i] for i in missing]), strict=True):
-            encoded[i] = self.known[pieces[i]] = ids
-        if len(self.known) > 2 * MEMORY_ENTRIES:
-            self.known = dict(zip(pieces, encoded, strict=True))
-        return spread(encoded, which, counts)
-
-    def _ask_pieces(self, pieces: list[str]) -> list[bytes]:
-        """The ids of each pre-token. One that begins with a blank and a letter stays apart from any
-        text before it, so many are encoded as one text and told apart by the bytes of their ids."""
-        begins = [i for i, p in enumerate(pieces) if i % JOINED_PIECES == 0 or p[0] != " " or not p[1:2].isalpha()]
-        data = b"".join(self._ask(["".join(pieces[i:j]) for i, j in pairwise([*begins, len(pieces)])]))
-        covered = np.concatenate(([0], np.cumsum(self.n_bytes[np.frombuffer(data, "<u4")])))
-        ends = np.cumsum([0, *(len(piece.encode()) for piece in pieces)])
-        bounds = np.searchsorted(covered, ends)
-        if bounds[-1] == len(covered) or (covered[bounds] != ends).any():
-            # A vocabulary without some bytes leaves them out.
-            return self._ask(pieces)
-        return [data[4 * i : 4 * j] for i, j in pairwise(bounds.tolist())]
-
-    def _ask(self, texts: list[str]) -> list[bytes]:
-        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(x)}I", *x) for x in (encoding.ids for encoding in found)]
+            ids, sizes = _joined([x.ids for x in self.library.encode_batch_fast(texts, add_special_tokens=False)])
+            return ids, np.concatenate(([0], np.cumsum(sizes)))
+        pieces = find_pieces(data, at)
+        known, known_ids, known_sizes = self.memory.find(pieces.hashes)
+        new_ids, new_sizes = self._encode_pieces(pieces.strings(~known))
+        self.memory.add(pieces.hashes[~known], new_ids, new_sizes)
+        sizes, begins = np.empty((2, len(known)), np.int64)
+        sizes[known], sizes[~known] = known_sizes, new_sizes
+        begins[known] = np.cumsum(known_sizes) - known_sizes
+        begins[~known] = len(known_ids) + np.cumsum(new_sizes) - new_sizes
+        return spread_runs(np.concatenate((known_ids, new_ids)), begins, sizes, pieces.which, pieces.counts)
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of pre-tokens, end to end, and how many each has."""
+        data = [piece.encode() for piece in pieces]
+        spelt = self.spelling[np.frombuffer(b"".join(data), np.uint8)].tobytes().decode("utf-32-le")
+        ends = accumulate(map(len, data), initial=0)
+        return _joined([[token.id for token in self.model.tokenize(spelt[i:j])] for i, j in pairwise(ends)])
+
+
+def _joined(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.fromiter(map(len, found), np.int64, len(found))
+    return np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum()), sizes
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = END_ID) -> None:
@@ -123,19 +160,26 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
                     ],
                     ["part", "doc_id", "ids"],
                 )
+        # The worker lives on, and would keep the memory of its batches.
+        pa.default_memory_pool().release_unused()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, segment, doc_ids, texts, size = None, 0, [], [], 0
+        part, segment, doc_ids, texts, size, full, rest = None, 0, [], [], 0, 0, 0
         for batch in batches:
             for here, doc_id, data in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                if doc_ids and (here != part or size >= SEGMENT_TOKENS):
+                if doc_ids and here != part:
                     yield _segment(part, segment, doc_ids, texts)
-                    segment, doc_ids, texts, size = segment + 1, [], [], 0
-                if here != part:
-                    part, segment = here, 0
+                    segment, doc_ids, texts, size, full = 0, [], [], 0, 0
+                part = here
                 doc_ids.append(doc_id)
                 texts.append(_wide(data))
                 size += len(texts[-1])
+                rest += len(texts[-1])
+                if full and rest >= SEGMENT_TOKENS // 2:
+                    yield _segment(part, segment, doc_ids[:full], texts[:full])
+                    segment, doc_ids, texts, size, full = segment + 1, doc_ids[full:], texts[full:], rest, 0
+                if not full and size >= SEGMENT_TOKENS:
+                    full, rest = len(texts), 0
         if doc_ids:
             yield _segment(part, segment, doc_ids, texts)
 
@@ -182,7 +226,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in (row for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist()):
-                ids = decode_blocks(row["blocks"], np.array(row["frequencies"]))[: row["n_tokens"]].astype("<u4")
+                ids = decode_blocks(row["blocks"], np.array(row["frequencies"]))[: row["n_tokens"]].astype("<u4", copy=False)
                 for i, checksum in enumerate(row["checksums"]):
                     if zlib.crc32(ids[i * BLOCK_TOKENS : (i + 1) * BLOCK_TOKENS]) != checksum:
                         raise ValueError(f"part {row['part']}, segment {row['segment']}, block {i} is damaged")
